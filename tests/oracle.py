@@ -25,12 +25,12 @@ def canon(value, digits: int = 9):
         if math.isnan(value):
             return "nan"
         return round(value, digits)
+    if hasattr(value, "asDict"):
+        return canon(value.asDict(), digits)
     if isinstance(value, (list, tuple)):
         return tuple(canon(v, digits) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, canon(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return canon(value.asDict(), digits)
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
         return value.replace(tzinfo=None)
     return value
@@ -49,4 +49,4 @@ def assert_same(df, tables_dir: str, sql: str, ordered: bool = False, digits: in
         got, want = sorted(got, key=repr), sorted(want, key=repr)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert g == w, (repr(g)[:600], repr(w)[:600])
