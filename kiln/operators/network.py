@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -314,6 +315,19 @@ class TrainingData:
     loss: str = "softmax"
     extra: dict = field(default_factory=dict)
 
+    def spec(self) -> "InputSpec":
+        """The column settings tasks need, without the DataFrame."""
+        return InputSpec(self.input_col, self.target_col, self.width, self.divisor, self.loss)
+
+
+@dataclass(frozen=True)
+class InputSpec:
+    input_col: str
+    target_col: str
+    width: int
+    divisor: float | None
+    loss: str
+
 
 def _batch_xy(batch: pa.RecordBatch, data_input: str, target: str, width: int, divisor, loss):
     x, ok = _inputs(batch, data_input, width, divisor)
@@ -345,9 +359,11 @@ def full_batch_pass(data: TrainingData, net: DenseNet, with_grad: bool = True):
     shared = spark.sparkContext.broadcast(net)
     n_weights = net.n_weights
     cols = [data.input_col, data.target_col]
+    spec = data.spec()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: DenseNet = shared.value
+        data = spec
         loss_sum, n_correct, n_rows = 0.0, 0, 0
         grad = np.zeros(n_weights) if with_grad else None
         for batch in batches:
@@ -396,3 +412,142 @@ def sync_steps(data: TrainingData, net: DenseNet, steps: int, adam: AdamState):
             w = adam.step(w, grad)
             current = net.with_flat(w)
     return current, history
+
+
+# ---------------------------------------------------------------- shard-averaged training
+
+@dataclass
+class AveragedConfig:
+    """Settings of shard-local mini-batch Adam with averaging after each epoch."""
+
+    epochs: int = 5
+    shards: int = 4
+    batch_size: int = 32
+    lr: float = 0.001
+    dropout: float = 0.0
+    seed: int = 12345
+    steps_per_epoch: int | None = None
+    shuffle: bool = True
+
+
+def _shard_epoch(batches: Iterator[pa.RecordBatch], state: dict, data: TrainingData, cfg: AveragedConfig,
+                 epoch: int) -> Iterator[pa.RecordBatch]:
+    """Run one epoch of mini-batch Adam per shard over rows sorted by (shard, order)."""
+    base: DenseNet = state["net"]
+    n_w = base.n_weights
+    results = []
+    current = None  # (shard, weights, adam, rng, carry_x, carry_y, rows, loss_sum, steps)
+
+    def finish(cur):
+        shard, w, adam, _, cx, cy, rows, loss_sum, steps = cur
+        if len(cy) and (cfg.steps_per_epoch is None or steps < cfg.steps_per_epoch):
+            w, adam, rows, loss_sum, steps = _apply_batch(base, w, adam, cur[3], cx, cy, data, cfg, rows, loss_sum,
+                                                          steps)
+        results.append((shard, rows, loss_sum, steps, w, adam))
+
+    for batch in batches:
+        shard_col = batch.column(batch.schema.get_field_index("_shard")).to_numpy(zero_copy_only=False)
+        x_all, ok = _inputs(batch, data.input_col, data.width, data.divisor)
+        t = batch.column(batch.schema.get_field_index(data.target_col)).to_numpy(zero_copy_only=False)[ok]
+        y_all = t.astype(np.int64) if data.loss == "softmax" else t.astype(np.float64)
+        shards = shard_col[ok]
+        for shard in np.unique(shards):
+            sel = shards == shard
+            xs, ys = x_all[sel], y_all[sel]
+            if current is None or current[0] != shard:
+                if current is not None:
+                    finish(current)
+                adam = AdamState(state["m"].copy(), state["v"].copy(), state["t"], cfg.lr)
+                rng = np.random.default_rng([cfg.seed, epoch, int(shard)])
+                current = [int(shard), base.flat(), adam, rng, xs[:0], ys[:0], 0, 0.0, 0]
+            cx = np.concatenate([current[4], xs])
+            cy = np.concatenate([current[5], ys])
+            while len(cy) >= cfg.batch_size:
+                if cfg.steps_per_epoch is not None and current[8] >= cfg.steps_per_epoch:
+                    cx, cy = cx[:0], cy[:0]
+                    break
+                bx, by = cx[: cfg.batch_size], cy[: cfg.batch_size]
+                cx, cy = cx[cfg.batch_size:], cy[cfg.batch_size:]
+                w, adam, rows, loss_sum, steps = _apply_batch(base, current[1], current[2], current[3], bx, by, data,
+                                                              cfg, current[6], current[7], current[8])
+                current[1], current[2], current[6], current[7], current[8] = w, adam, rows, loss_sum, steps
+            current[4], current[5] = cx, cy
+    if current is not None:
+        finish(current)
+    for shard, rows, loss_sum, steps, w, adam in results:
+        values = [w, adam.m, adam.v]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([shard] * 3, pa.int32()), pa.array(["w", "m", "v"]),
+             pa.array([rows] * 3, pa.int64()), pa.array([loss_sum] * 3, pa.float64()),
+             pa.array([steps] * 3, pa.int64()), pa.array([adam.t] * 3, pa.int64()),
+             pa.array([v.tolist() for v in values], pa.list_(pa.float64()))],
+            names=["shard", "kind", "rows", "loss_sum", "steps", "t", "values"])
+    del n_w
+
+
+def _apply_batch(base, w, adam, rng, bx, by, data, cfg, rows, loss_sum, steps):
+    net = base.with_flat(w)
+    total, grad, _ = loss_and_grad(net, bx, by, data.loss, cfg.dropout, rng)
+    w = adam.step(w, grad / len(by))
+    return w, adam, rows + len(by), loss_sum + total / len(by), steps + 1
+
+
+_RESULT_SCHEMA = "shard int, kind string, rows bigint, loss_sum double, steps bigint, t bigint, values array<double>"
+
+
+def train_averaged(data: TrainingData, key: str, init: DenseNet, cfg: AveragedConfig,
+                   on_epoch=None) -> tuple[DenseNet, list[tuple[int, float]]]:
+    """Shard-local mini-batch Adam epochs, averaged across shards by row count.
+
+    Rows go to ``cfg.shards`` shards by a seeded md5 of ``key``; each epoch
+    orders every shard by the md5 of ``'<seed>:<epoch>:<key>'`` and streams it
+    through one task in Arrow batches, so memory stays bounded by the batch
+    size.  After each epoch, weights and Adam moments are averaged by shard
+    row count on the Spark driver (shard count x model size).  Results depend
+    on the shard count and seed, not on the cluster size.  ``on_epoch(epoch,
+    net, train_loss)`` runs after each epoch, e.g. for validation.
+    """
+    from kiln.functions.hashing import md5_prefix_int, seeded_text
+
+    df = data.df
+    spark = df.sparkSession
+    ship_package(spark)
+    shard = F.pmod(md5_prefix_int(seeded_text(cfg.seed, F.lit("shard"), key)), F.lit(cfg.shards)).cast("int")
+    base = df.select(key, data.input_col, data.target_col).withColumn("_shard", shard)
+    base = base.repartitionByRange(cfg.shards, "_shard").persist(StorageLevel.MEMORY_AND_DISK)
+    net = init
+    m, v, t = np.zeros(init.n_weights), np.zeros(init.n_weights), 0
+    history = []
+    for epoch in range(1, cfg.epochs + 1):
+        if cfg.shuffle:
+            order = F.md5(seeded_text(cfg.seed, F.lit(epoch), key))
+            epoch_rows = base.sortWithinPartitions("_shard", order, key)
+        else:
+            epoch_rows = base.sortWithinPartitions("_shard", key)
+        shared = spark.sparkContext.broadcast({"net": net, "m": m, "v": v, "t": t})
+
+        def run(batches, shared=shared, epoch=epoch, spec=data.spec()):
+            yield from _shard_epoch(batches, shared.value, spec, cfg, epoch)
+
+        out = epoch_rows.drop(key).mapInArrow(run, _RESULT_SCHEMA).toPandas()
+        shared.unpersist()
+        if len(out) == 0:
+            raise ValueError("no training rows")
+        rows = out[out["kind"] == "w"]
+        weights = rows["rows"].to_numpy(np.float64)
+        total = weights.sum()
+        avg = {}
+        for kind in ("w", "m", "v"):
+            part = out[out["kind"] == kind].sort_values("shard")
+            mat = np.vstack([np.asarray(x) for x in part["values"]])
+            avg[kind] = (mat * part["rows"].to_numpy(np.float64)[:, None]).sum(axis=0) / max(total, 1.0)
+        net = init.with_flat(avg["w"])
+        m, v = avg["m"], avg["v"]
+        t = int(round(float((rows["t"] * rows["rows"]).sum() / max(total, 1.0))))
+        steps = rows["steps"].to_numpy(np.float64)
+        train_loss = float(rows["loss_sum"].sum() / max(steps.sum(), 1.0))
+        history.append((epoch, train_loss))
+        if on_epoch is not None:
+            on_epoch(epoch, net, train_loss)
+    base.unpersist()
+    return net, history
