@@ -393,7 +393,7 @@ def full_batch_pass(data: TrainingData, net: DenseNet, with_grad: bool = True):
     loss_sum, n_correct, n_rows = vec[:3]
     n_rows = int(n_rows)
     mean_grad = vec[3:] / n_rows if with_grad else None
-    return loss_sum / n_rows, n_correct / n_rows, n_rows, mean_grad
+    return float(loss_sum / n_rows), float(n_correct / n_rows), n_rows, mean_grad
 
 
 def sync_steps(data: TrainingData, net: DenseNet, steps: int, adam: AdamState):
@@ -492,11 +492,28 @@ def _apply_batch(base, w, adam, rng, bx, by, data, cfg, rows, loss_sum, steps):
     return w, adam, rows + len(by), loss_sum + total / len(by), steps + 1
 
 
+def shards_for(n_rows: int, rows_per_shard: int = 20000, max_shards: int = 256) -> int:
+    """Shard count for shard-averaged training: one shard per ``rows_per_shard`` rows.
+
+    Small inputs train as one sequential stream; large inputs are spread over
+    more shards so each task's epoch stays short.
+    """
+    return int(min(max_shards, max(1, -(-n_rows // rows_per_shard))))
+
+
 _RESULT_SCHEMA = "shard int, kind string, rows bigint, loss_sum double, steps bigint, t bigint, values array<double>"
 
 
 def train_averaged(data: TrainingData, key: str, init: DenseNet, cfg: AveragedConfig,
                    on_epoch=None) -> tuple[DenseNet, list[tuple[int, float]]]:
+    """Shard-averaged training from fresh Adam moments; see :func:`train_averaged_state`."""
+    net, _, history = train_averaged_state(data, key, init, cfg, on_epoch=on_epoch)
+    return net, history
+
+
+def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: AveragedConfig,
+                         on_epoch=None, moments: tuple[np.ndarray, np.ndarray, int] | None = None,
+                         order: list[str] | None = None):
     """Shard-local mini-batch Adam epochs, averaged across shards by row count.
 
     Rows go to ``cfg.shards`` shards by a seeded md5 of ``key``; each epoch
@@ -513,23 +530,27 @@ def train_averaged(data: TrainingData, key: str, init: DenseNet, cfg: AveragedCo
     spark = df.sparkSession
     ship_package(spark)
     shard = F.pmod(md5_prefix_int(seeded_text(cfg.seed, F.lit("shard"), key)), F.lit(cfg.shards)).cast("int")
-    base = df.select(key, data.input_col, data.target_col).withColumn("_shard", shard)
+    extra = [c for c in (order or []) if c not in (key, data.input_col, data.target_col)]
+    base = df.select(key, *extra, data.input_col, data.target_col).withColumn("_shard", shard)
     base = base.repartitionByRange(cfg.shards, "_shard").persist(StorageLevel.MEMORY_AND_DISK)
     net = init
-    m, v, t = np.zeros(init.n_weights), np.zeros(init.n_weights), 0
+    if moments is None:
+        m, v, t = np.zeros(init.n_weights), np.zeros(init.n_weights), 0
+    else:
+        m, v, t = moments
     history = []
     for epoch in range(1, cfg.epochs + 1):
         if cfg.shuffle:
             order = F.md5(seeded_text(cfg.seed, F.lit(epoch), key))
             epoch_rows = base.sortWithinPartitions("_shard", order, key)
         else:
-            epoch_rows = base.sortWithinPartitions("_shard", key)
+            epoch_rows = base.sortWithinPartitions("_shard", *(order or []), key)
         shared = spark.sparkContext.broadcast({"net": net, "m": m, "v": v, "t": t})
 
         def run(batches, shared=shared, epoch=epoch, spec=data.spec()):
             yield from _shard_epoch(batches, shared.value, spec, cfg, epoch)
 
-        out = epoch_rows.drop(key).mapInArrow(run, _RESULT_SCHEMA).toPandas()
+        out = epoch_rows.drop(key, *extra).mapInArrow(run, _RESULT_SCHEMA).toPandas()
         shared.unpersist()
         if len(out) == 0:
             raise ValueError("no training rows")
@@ -550,4 +571,4 @@ def train_averaged(data: TrainingData, key: str, init: DenseNet, cfg: AveragedCo
         if on_epoch is not None:
             on_epoch(epoch, net, train_loss)
     base.unpersist()
-    return net, history
+    return net, (m, v, t), history

@@ -74,3 +74,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("kiln", os.path.relpath(full, root)))
     sc.addPyFile(out)
     _SHIPPED.add(id(sc))
+
+
+def spread_small(df, key: str | None = None):
+    """Repartition a table read into fewer partitions than the cluster has cores.
+
+    Small tables of large payloads (archives, image files) often arrive as one
+    or two row groups; spreading them lets every core decode.  Tables that
+    already have enough partitions are returned as they are, with no shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
