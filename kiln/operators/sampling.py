@@ -2,10 +2,11 @@
 
 Anything that needs a global position (a prefix of the first k rows, an
 exact-size split, consecutive batches) is ranked with :func:`global_rank`:
-rows are range-partitioned on the sort key, each range is counted, the
-running offsets of the ranges (one number per partition) are joined back by
-broadcast, and rows are numbered within their range.  No step puts all rows
-in one task, unlike a window without ``partitionBy``.
+rows are cut into key ranges with bounds sampled once, each range is
+counted, the running offsets of the ranges (one number per range) are added
+as a literal, and rows are numbered within their range.  No step puts all
+rows in one task, unlike a window without ``partitionBy``, and the ranks are
+a function of the data alone.
 """
 
 from __future__ import annotations
@@ -41,27 +42,61 @@ def native_random_split(df: DataFrame, weights: tuple[float, float] = (0.8, 0.2)
     return train.unionByName(test)
 
 
+def range_bounds(df: DataFrame, order: list[str], buckets: int, n_rows: int, seed: int = 17) -> list[tuple]:
+    """Up to ``buckets - 1`` sorted key tuples cutting ``df`` into ranges of similar size.
+
+    Keys are sampled (about 40 per bucket, at most ``100 * buckets`` rows reach
+    the Spark driver) and the bounds are fixed from then on, so every
+    recomputation assigns rows to the same ranges.
+    """
+    if buckets <= 1 or n_rows == 0:
+        return []
+    fraction = min(1.0, 40.0 * buckets / n_rows)
+    sample = df.select(*order).sample(False, fraction, seed).limit(100 * buckets).collect()
+    keys = sorted(tuple(r) for r in sample)
+    if not keys:
+        return []
+    step = len(keys) / buckets
+    bounds = sorted({keys[min(len(keys) - 1, int(step * i))] for i in range(1, buckets)})
+    return bounds
+
+
+def bucket_of(df: DataFrame, order: list[str], bounds: list[tuple]) -> Column:
+    """Index of the range a row's key falls in: the number of bounds at or below it."""
+    if not bounds:
+        return F.lit(0)
+    key = F.struct(*[F.col(c) for c in order])
+    total = F.lit(0)
+    for bound in bounds:
+        lit = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order, bound)])
+        total = total + (key >= lit).cast("int")
+    return total
+
+
 def global_rank(df: DataFrame, order: list[str], rank_col: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, n_rows: int | None = None) -> DataFrame:
     """Append ``rank_col``: the 0-based position of each row in ``order``.
 
     ``order`` must be a total order (ties would make positions arbitrary).
+    Rows are cut into key ranges with fixed bounds, each range is counted,
+    the per-range offsets (one number per range) are added as a literal, and
+    rows are numbered within their range.  The result is a function of the
+    data alone, so partitioning, row order and task retries do not change it.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id())
-    ranged = ranged.sortWithinPartitions(*order)
-    counts = ranged.groupBy("_range").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+    buckets = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = df.count() if n_rows is None else n_rows
+    bounds = range_bounds(df, order, buckets, n)
+    keyed = df.withColumn("_range", bucket_of(df, order, bounds))
+    counts = {r["_range"]: r["count"] for r in keyed.groupBy("_range").count().collect()}
+    offsets, running = [], 0
+    for b in range(len(bounds) + 1):
+        offsets.append(running)
+        running += counts.get(b, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_range") + 1)
     within = Window.partitionBy("_range").orderBy(*order)
-    ranked = ranged.withColumn("_local", F.row_number().over(within) - 1)
-    # One offset row per range partition: a few hundred numbers at most.
-    ranked = ranked.join(F.broadcast(offsets), "_range")
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_range", "_local", "_offset")
+    ranked = keyed.withColumn(rank_col, offset + F.row_number().over(within) - 1)
+    return ranked.drop("_range")
 
 
 def head_count(n: Column | int, pct: float) -> int | Column:
@@ -76,7 +111,7 @@ def head_percent(df: DataFrame, key: str, pct: float) -> DataFrame:
     k = int(n * pct / 100.0 + 0.5)
     if k <= 0:
         return df.limit(0)
-    ranked = global_rank(df, [key], "_rank")
+    ranked = global_rank(df, [key], "_rank", n_rows=n)
     return ranked.where(F.col("_rank") < k).drop("_rank")
 
 
@@ -89,7 +124,7 @@ def exact_split(df: DataFrame, key: str, seed: int = DEFAULT_SEED, fraction: flo
     keyed = df.withColumn("_h", F.md5(seeded_text(seed, key)))
     n = keyed.count()
     cut = int(fraction * n)
-    ranked = global_rank(keyed, ["_h", key], "_rank")
+    ranked = global_rank(keyed, ["_h", key], "_rank", n_rows=n)
     part = F.when(F.col("_rank") < cut, F.lit(train_name)).otherwise(F.lit(rest_name))
     return ranked.withColumn("part", part).drop("_h", "_rank")
 
