@@ -480,7 +480,7 @@ def _shard_epoch(batches: Iterator[pa.RecordBatch], state: dict, data: TrainingD
             [pa.array([shard] * 3, pa.int32()), pa.array(["w", "m", "v"]),
              pa.array([rows] * 3, pa.int64()), pa.array([loss_sum] * 3, pa.float64()),
              pa.array([steps] * 3, pa.int64()), pa.array([adam.t] * 3, pa.int64()),
-             pa.array([v.tolist() for v in values], pa.list_(pa.float64()))],
+             pa.array([np.ascontiguousarray(v, dtype=np.float64).tobytes() for v in values], pa.binary())],
             names=["shard", "kind", "rows", "loss_sum", "steps", "t", "values"])
     del n_w
 
@@ -501,7 +501,8 @@ def shards_for(n_rows: int, rows_per_shard: int = 20000, max_shards: int = 256)
     return int(min(max_shards, max(1, -(-n_rows // rows_per_shard))))
 
 
-_RESULT_SCHEMA = "shard int, kind string, rows bigint, loss_sum double, steps bigint, t bigint, values array<double>"
+# Weight and moment vectors travel as raw float64 bytes: one buffer per vector.
+_RESULT_SCHEMA = "shard int, kind string, rows bigint, loss_sum double, steps bigint, t bigint, values binary"
 
 
 def train_averaged(data: TrainingData, key: str, init: DenseNet, cfg: AveragedConfig,
@@ -560,7 +561,7 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
         avg = {}
         for kind in ("w", "m", "v"):
             part = out[out["kind"] == kind].sort_values("shard")
-            mat = np.vstack([np.asarray(x) for x in part["values"]])
+            mat = np.vstack([np.frombuffer(x, dtype=np.float64) for x in part["values"]])
             avg[kind] = (mat * part["rows"].to_numpy(np.float64)[:, None]).sum(axis=0) / max(total, 1.0)
         net = init.with_flat(avg["w"])
         m, v = avg["m"], avg["v"]

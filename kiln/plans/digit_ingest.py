@@ -45,7 +45,7 @@ def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
 
 def digit_images_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean digit table (partitioned by split) and quarantine; return the clean rows."""
-    base = out_dir or job_path(spark, "tables", "digit_images")
+    base = out_dir or job_path(spark, "tables", "digit_images", source=tables_dir)
     n_clean, n_bad = ingest_digits(read_digits(spark, tables_dir), f"{base}/clean", f"{base}/quarantine")
     note(f"digit_images_ingest: {n_clean} clean scans, {n_bad} quarantined")
     return read_clean(spark, f"{base}/clean")
@@ -57,7 +57,7 @@ def read_split(spark: SparkSession, tables_dir: str, split: str = "test", out_di
     The clean table is (re)built by :func:`digit_images_ingest` first.  A split
     name that does not exist gives no rows.
     """
-    base = out_dir or job_path(spark, "tables", "digit_images")
+    base = out_dir or job_path(spark, "tables", "digit_images", source=tables_dir)
     ingest_digits(read_digits(spark, tables_dir), f"{base}/clean", f"{base}/quarantine")
     wanted = split.strip().lower()
     return read_clean(spark, f"{base}/clean").where(F.col("split") == wanted).select("image_id", "label", "pixels")

@@ -22,16 +22,23 @@ from kiln.sources.synthetic import random_labeled
 
 def _split_examples(spark: SparkSession, tables_dir: str, split: str | None,
                     head_pct: float | None = None) -> DataFrame:
+    """Clean examples with their hash-split part; pixels stay compact bytes."""
     examples = clean_digits(spark, tables_dir, split=split)
     if head_pct is not None:
         examples = head_percent(examples, "image_id", head_pct)
-    return hash_split(with_features(examples), "image_id", DEFAULT_SEED)
+    return hash_split(examples, "image_id", DEFAULT_SEED)
 
 
-def _fit_and_hold_out(parted: DataFrame, preset: str):
-    parted = parted.persist(StorageLevel.MEMORY_AND_DISK)
+def _fit_and_hold_out(parted: DataFrame, preset: str, featurize: bool = True):
+    """Fit on the train part and return the model and the featured test part.
+
+    Features (bytes / 255) are computed on the fly; MLlib caches its own
+    training instances, so no 6 KB-per-row feature array is cached here.
+    """
     train = parted.where(F.col("part") == "train")
     test = parted.where(F.col("part") == "test")
+    if featurize:
+        train, test = with_features(train), with_features(test)
     model = logistic.fit_logistic(train, preset)
     return model, test, parted
 
@@ -60,15 +67,15 @@ def digit_logistic_full(spark: SparkSession, tables_dir: str, model_path: str |
     shared folder) so that a separate scoring job can reload it.
     """
     model, test, _ = _fit_and_hold_out(_split_examples(spark, tables_dir, "train"), "lr_full")
-    path = require_shared_path(spark, model_path or default_full_model_path(spark))
+    path = require_shared_path(spark, model_path or default_full_model_path(spark, tables_dir))
     logistic.save_model(model, path)
     preds = logistic.predict(model, test, keep=["image_id", "label"])
     _report(preds)
     return preds
 
 
-def default_full_model_path(spark: SparkSession) -> str:
-    return job_path(spark, "models", "digit_logistic_full")
+def default_full_model_path(spark: SparkSession, tables_dir: str) -> str:
+    return job_path(spark, "models", "digit_logistic_full", source=tables_dir)
 
 
 def digit_logistic_reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +89,7 @@ def digit_logistic_reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
 def digit_logistic_save_reload(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """As the reduced job, but the held-out rows are scored by the saved-and-reloaded model."""
     model, test, _ = _fit_and_hold_out(_split_examples(spark, tables_dir, "train", 10.0), "lr_quick")
-    path = require_shared_path(spark, model_path or job_path(spark, "models", "digit_logistic_reduced"))
+    path = require_shared_path(spark, model_path or job_path(spark, "models", "digit_logistic_reduced", source=tables_dir))
     logistic.save_model(model, path)
     reloaded = logistic.load_model(path)
     preds = logistic.predict(reloaded, test, keep=["image_id", "label"])
@@ -98,7 +105,7 @@ def model_reload_score(spark: SparkSession, tables_dir: str, model_path: str | N
     """
     path = model_path
     if path is None:
-        path = default_full_model_path(spark)
+        path = default_full_model_path(spark, tables_dir)
         if not _exists(spark, path):
             digit_logistic_full(spark, tables_dir, path)
     model = logistic.load_model(require_shared_path(spark, path))
@@ -116,8 +123,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def logistic_presets_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out accuracy of the three logistic presets on one clean train-split division."""
     parted = _split_examples(spark, tables_dir, "train").persist(StorageLevel.MEMORY_AND_DISK)
-    train = parted.where(F.col("part") == "train")
-    test = parted.where(F.col("part") == "test")
+    train = with_features(parted.where(F.col("part") == "train"))
+    test = with_features(parted.where(F.col("part") == "test"))
     rows = []
     for name in ("lr_strong", "lr_full", "lr_quick"):
         model = logistic.fit_logistic(train, name)
@@ -130,13 +137,13 @@ def logistic_presets_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kfold_logistic_cv(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
     """Five-fold cross-validation of ``lr_quick`` on clean train rows, folds by seeded md5."""
-    examples = with_features(clean_digits(spark, tables_dir, split="train"))
+    examples = clean_digits(spark, tables_dir, split="train")
     fold = F.pmod(md5_prefix_int(seeded_text(DEFAULT_SEED, "image_id")), F.lit(folds)).cast("int")
     data = examples.withColumn("fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     for f in range(folds):
-        model = logistic.fit_logistic(data.where(F.col("fold") != f), "lr_quick")
-        preds = logistic.predict(model, data.where(F.col("fold") == f), keep=["image_id", "label"])
+        model = logistic.fit_logistic(with_features(data.where(F.col("fold") != f)), "lr_quick")
+        preds = logistic.predict(model, with_features(data.where(F.col("fold") == f)), keep=["image_id", "label"])
         agg = preds.agg(F.count("*").alias("n"), F.avg(metrics.correct().cast("double")).alias("a")).first()
         rows.append((f, int(agg["n"]), float(agg["a"]) if agg["a"] is not None else None))
     data.unpersist()
@@ -150,7 +157,7 @@ def noise_logistic_control(spark: SparkSession, tables_dir: str, seed: int = 7)
     """
     noise = random_labeled(read_digits(spark, tables_dir), "image_id", seed=seed)
     parted = hash_split(noise, "id", DEFAULT_SEED)
-    model, test, _ = _fit_and_hold_out(parted, "lr_strong")
+    model, test, _ = _fit_and_hold_out(parted, "lr_strong", featurize=False)
     preds = logistic.predict(model, test, keep=["id", "label"])
     _report(preds, 5, key="id")
     return preds

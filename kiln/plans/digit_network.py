@@ -29,11 +29,18 @@ def digit_network(spark: SparkSession, tables_dir: str, model: str = DIGIT_MODEL
 def scored_digits(spark: SparkSession, tables_dir: str, labels: str | None = "digit",
                   splits: tuple[str, ...] | None = None, columns: tuple[str, ...] = ("image_id", "label"),
                   outputs: tuple[str, ...] = ("prediction",)) -> DataFrame:
-    """Clean 28x28 scans scored by ``digit_mlp``: ``columns`` plus ``outputs``."""
+    """Clean 28x28 scans scored by ``digit_mlp``: ``columns`` plus ``outputs``, one row per image_id.
+
+    When only the integer prediction is wanted, rows are scored where they are
+    read and repeats are dropped afterwards on the narrow scored rows, so no
+    pixel payload crosses a shuffle.  Otherwise repeats are dropped first.
+    """
+    narrow = tuple(outputs) == ("prediction",)
     ex = digit_examples(read_digits(spark, tables_dir), labels=labels, splits=splits,
-                        columns=tuple(dict.fromkeys(columns + ("pixels",))))
+                        columns=tuple(dict.fromkeys(columns + ("pixels",))), dedupe=not narrow)
     net = digit_network(spark, tables_dir)
-    return network.score(ex, net, "pixels", list(columns), divisor=255.0, outputs=outputs)
+    scored = network.score(ex, net, "pixels", list(columns), divisor=255.0, outputs=outputs)
+    return scored.dropDuplicates(["image_id"]) if narrow else scored
 
 
 def mlp_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +117,7 @@ def mlp_sync_steps(spark: SparkSession, tables_dir: str, steps: int = 3, lr: flo
     data = network.TrainingData(ex, "pixels", "label", divisor=255.0, width=784)
     adam = network.AdamState.zeros(net.n_weights, lr=lr, eps=1e-7)
     final, history = network.sync_steps(data, net, steps, adam)
-    path = weights_path or job_path(spark, "weights", "mlp_sync_steps")
+    path = weights_path or job_path(spark, "weights", "mlp_sync_steps", source=tables_dir)
     network.write_weights(network.weights_frame(spark, final, DIGIT_MODEL), path)
     note(f"mlp_sync_steps: weights after step {steps} written to {path}")
     ex.unpersist()
@@ -121,7 +128,7 @@ def weights_save_reload(spark: SparkSession, tables_dir: str, path: str | None =
                         model: str = DIGIT_MODEL) -> DataFrame:
     """Write one model's weights once (overwriting) and return them as read back."""
     rows = read_table(spark, tables_dir, "net_weights").where(F.col("model_name") == model)
-    target = path or job_path(spark, "weights", f"{model}_copy")
+    target = path or job_path(spark, "weights", f"{model}_copy", source=tables_dir)
     network.write_weights(rows.select("model_name", "layer", "kind", "row", "col", "value"), target)
     return network.read_weights(spark, target)
 

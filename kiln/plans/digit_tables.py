@@ -8,7 +8,6 @@ DuckDB SQL over the stored tables; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -329,20 +328,23 @@ def pixel_columns(width: int = IMAGE_BYTES) -> list[str]:
     return [f"x_{j}" for j in range(width)]
 
 
-def assemble(wide: DataFrame, inputs: list[str], id_col: str = "id") -> DataFrame:
+def assemble(wide: DataFrame, inputs: list[str], id_col: str = "id", keep: list[str] | None = None) -> DataFrame:
     """Pack the named numeric columns into ``features`` (an array), refusing label columns.
 
-    A NULL in any input fails the job, naming the first such id.
+    Label columns among the inputs fail the job before any data is read.  A
+    NULL in any input fails the job while the row is packed, naming its id,
+    so no separate checking pass is needed.  ``keep`` names further columns
+    carried along (for example the label columns).
     """
     labels = [c for c in inputs if c.startswith("y_") or c == "label"]
     if labels:
         raise ValueError(f"label columns may not be features: {labels}")
-    any_null = F.exists(F.array(*[F.col(c).cast("double") for c in inputs]), lambda v: v.isNull())
-    bad = wide.where(any_null).select(id_col).limit(1).collect()
-    if bad:
-        raise ValueError(f"row {id_col}={bad[0][0]} has a NULL among the feature columns")
-    assembler = VectorAssembler(inputCols=inputs, outputCol="_vector", handleInvalid="error")
-    return assembler.transform(wide).select(id_col, from_vector(F.col("_vector")).alias("features"))
+    values = F.array(*[F.col(c).cast("double") for c in inputs])
+    has_null = F.exists(values, lambda v: v.isNull())
+    message = F.concat(F.lit(f"row {id_col}="), F.col(id_col).cast("string"),
+                       F.lit(" has a NULL among the feature columns"))
+    features = F.when(has_null, F.raise_error(message).cast("array<double>")).otherwise(values)
+    return wide.select(id_col, *(keep or []), features.alias("features"))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,3 +373,30 @@ def random_labeled(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataF
 def scaled_examples(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
     return with_features(clean_digits(spark, tables_dir, split=split))
 
+
+
+def writer_split_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per writer, clean scans in the train and test splits, flagging writers found in both.
+
+    A writer whose scans sit in both splits lets a model be tested on
+    handwriting it has seen; writer-independent evaluation needs them apart.
+    One writer may hold a large share of the scans: the counts are partial
+    aggregates combined map-side before the shuffle.
+    """
+    ex = digit_examples(read_digits(spark, tables_dir), labels="digit_or_null", splits=("train", "test"),
+                        columns=("image_id", "writer_id", "split"))
+    per_writer = ex.groupBy("writer_id").agg(
+        F.count(F.when(F.col("split") == "train", True)).alias("n_train"),
+        F.count(F.when(F.col("split") == "test", True)).alias("n_test"))
+    return per_writer.withColumn("in_both", (F.col("n_train") > 0) & (F.col("n_test") > 0))
+
+
+WRITER_SPLIT_OVERLAP_SQL = """
+WITH ex AS (
+  SELECT DISTINCT image_id, writer_id, lower(trim(split)) AS split FROM digit_images
+  WHERE pixels IS NOT NULL AND octet_length(pixels) = 784 AND height = 28 AND width = 28
+    AND (label IS NULL OR label BETWEEN 0 AND 9) AND lower(trim(split)) IN ('train', 'test'))
+SELECT writer_id, count(*) FILTER (WHERE split = 'train') AS n_train, count(*) FILTER (WHERE split = 'test') AS n_test,
+       count(*) FILTER (WHERE split = 'train') > 0 AND count(*) FILTER (WHERE split = 'test') > 0 AS in_both
+FROM ex GROUP BY writer_id
+"""

@@ -94,7 +94,7 @@ def photo_tensor_prep(spark: SparkSession, tables_dir: str, out_path: str | None
     _report_undecodable(out, "photo_tensor_prep")
     tensors = out.where(F.col("error").isNull()).select(
         "path", path_label().alias("label"), F.array(F.lit(3), F.lit(TARGET), F.lit(TARGET)).alias("shape"), "values")
-    target = out_path or job_path(spark, "tables", "photo_tensors")
+    target = out_path or job_path(spark, "tables", "photo_tensors", source=tables_dir)
     tensors.write.mode("overwrite").parquet(target)
     out.unpersist()
     return spark.read.parquet(target)
@@ -146,7 +146,7 @@ def backbone_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train_head(spark: SparkSession, examples: DataFrame, n_classes: int, job: str, epochs: int,
-                weights_path: str | None):
+                weights_path: str | None, tables_dir: str):
     parted = sampling.exact_split(examples, "path", sampling.DEFAULT_SEED, 0.8, "train", "val")
     parted = parted.persist(StorageLevel.MEMORY_AND_DISK)
     train = network.TrainingData(parted.where(F.col("part") == "train"), "features", "label", width=32)
@@ -162,7 +162,7 @@ def _train_head(spark: SparkSession, examples: DataFrame, n_classes: int, job: s
 
     init = network.init_network([32, n_classes], cfg.seed)
     head, _ = network.train_averaged(train, "path", init, cfg, on_epoch=validate)
-    target = weights_path or job_path(spark, "weights", job)
+    target = weights_path or job_path(spark, "weights", job, source=tables_dir)
     network.write_weights(network.weights_frame(spark, head, f"{job}_head"), target)
     note(f"{job}: head weights written to {target}")
     return head, parted, history
@@ -181,7 +181,7 @@ def photo_head_train(spark: SparkSession, tables_dir: str, epochs: int = 10,
     # The species table is a fixed list of species, so it is broadcast.
     examples = feats.join(F.broadcast(species.select(F.col("species_id").alias("label"))), "label", "left_semi")
     head, parted, _ = _train_head(spark, examples.select("path", "label", "features"), n_classes,
-                                  "photo_head_train", epochs, weights_path)
+                                  "photo_head_train", epochs, weights_path, tables_dir)
     val = parted.where(F.col("part") == "val")
     return network.score(val, head, "features", ["path", "label"], outputs=("prediction",))
 
@@ -197,5 +197,6 @@ def plant_transfer_train(spark: SparkSession, tables_dir: str, epochs: int = 10,
     feats = photo_features(spark, tables_dir).where(F.col("error").isNull() & F.col("label").isNotNull())
     feats = feats.select("path", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     n_classes = int(feats.agg(F.max("label")).first()[0]) + 1
-    _, _, history = _train_head(spark, feats, n_classes, "plant_transfer_train", epochs, weights_path)
+    _, _, history = _train_head(spark, feats, n_classes, "plant_transfer_train", epochs, weights_path,
+                                  tables_dir)
     return spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, val_accuracy double")

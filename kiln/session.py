@@ -35,9 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_DIRS[key]
 
 
-def job_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder for one job's output."""
-    return "/".join([shared_dir(spark), "kiln", *parts])
+def job_path(spark: SparkSession, *parts: str, source: str | None = None) -> str:
+    """A path below the shared folder for one job's output.
+
+    With ``source`` (the input tables folder) the path also carries a short
+    digest of it, so reruns over the same input reuse their output and
+    checkpoints while different inputs never collide.
+    """
+    tail = list(parts)
+    if source is not None:
+        import hashlib
+
+        tail.append("src-" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12])
+    return "/".join([shared_dir(spark), "kiln", *tail])
 
 
 def require_shared_path(spark: SparkSession, path: str) -> str:

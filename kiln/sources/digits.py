@@ -58,6 +58,7 @@ def digit_examples(
     labels: str | None = "digit",
     splits: tuple[str, ...] | None = None,
     columns: tuple[str, ...] = ("image_id", "label", "pixels"),
+    dedupe: bool = True,
 ) -> DataFrame:
     """One row per ``image_id`` of the scans that pass the chosen checks.
 
@@ -82,7 +83,19 @@ def digit_examples(
     if splits is not None:
         cond = cond & normalized_split().isin(*splits)
     cols = [normalized_split().alias("split") if c == "split" else F.col(c) for c in columns]
-    return raw.where(cond).select(*cols).dropDuplicates(["image_id"])
+    rows = raw.where(cond).select(*cols)
+    return one_row_per_copy(rows) if dedupe else rows
+
+
+def one_row_per_copy(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows.
+
+    Repeated rows of an image_id are identical copies, so ``distinct`` over the
+    projected columns keeps one per id.  It runs as a hash aggregation whose
+    map-side partial step folds local copies before the shuffle, so an id
+    repeated in a third of all rows still costs one row per task.
+    """
+    return rows.distinct()
 
 
 def clean_digits(spark: SparkSession, tables_dir: str, split: str | None = None,

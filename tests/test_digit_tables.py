@@ -27,6 +27,7 @@ CASES = [
     ("mean_image_by_class", dt.mean_image_by_class, dt.MEAN_IMAGE_BY_CLASS_SQL),
     ("assemble_features", dt.assemble_features, dt.ASSEMBLE_FEATURES_SQL),
     ("range_row_count", dt.range_row_count, dt.RANGE_ROW_COUNT_SQL),
+    ("writer_split_overlap", dt.writer_split_overlap, dt.WRITER_SPLIT_OVERLAP_SQL),
 ]
 
 
