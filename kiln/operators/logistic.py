@@ -1,7 +1,7 @@
 """Multinomial logistic regression presets on MLlib.
 
 MLlib fits on executors (gradients are tree-aggregated), so only the
-coefficient matrix reaches the driver.  Features arrive as arrays of doubles
+coefficient matrix reaches the Spark driver.  Features arrive as arrays of doubles
 and are converted to ML vectors at this boundary.
 """
 

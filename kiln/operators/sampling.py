@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.hashing import md5_prefix_int, seeded_text, split_bucket
+from kiln.functions.hashing import seeded_text, split_bucket
+from kiln.session import shared_dir
 
 DEFAULT_SEED = 12345
 
@@ -85,6 +86,11 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "rank",
     """
     spark = df.sparkSession
     buckets = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The rows are read several times below (count, sample, range counts,
+    # numbering); a reliable checkpoint in the shared folder computes the
+    # upstream plan once and survives the loss of an executor.
+    shared_dir(spark)
+    df = df.checkpoint(eager=True)
     n = df.count() if n_rows is None else n_rows
     bounds = range_bounds(df, order, buckets, n)
     keyed = df.withColumn("_range", bucket_of(df, order, bounds))

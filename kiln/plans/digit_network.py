@@ -108,7 +108,7 @@ def mlp_sync_steps(spark: SparkSession, tables_dir: str, steps: int = 3, lr: flo
     """Three synchronous full-batch Adam steps on ``digit_mlp`` over the clean train split.
 
     Each step is one distributed pass: partitions sum exact gradients, the sums
-    are reduced by index, and the driver applies one Adam update to the
+    are reduced by index, and the Spark driver applies one Adam update to the
     model-sized vector.  Loss and accuracy are reported after 0..steps steps;
     the final weights are written as a weights table.
     """

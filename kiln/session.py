@@ -64,7 +64,7 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``kiln`` importable in executor Python workers (once per context).
 
-    The package is zipped on the driver and handed to ``addPyFile``, which
+    The package is zipped on the Spark driver and handed to ``addPyFile``, which
     serves it to every executor, as ``--py-files`` would.
     """
     import zipfile

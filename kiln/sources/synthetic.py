@@ -1,7 +1,7 @@
 """Seeded stand-in tables built from the ids of a stored table.
 
 Values come from hashes of ``(seed, id, position)``, so the same seed and ids
-give the same rows on any partitioning, and no value is drawn on the driver.
+give the same rows on any partitioning, and no value is drawn on the Spark driver.
 """
 
 from __future__ import annotations
