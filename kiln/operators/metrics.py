@@ -7,10 +7,14 @@ shuffle.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.scores import log_sum_exp
+from kiln.operators.network import batch_matrix
+from kiln.session import ship_package
 
 PROB_FLOOR = 1e-7
 
@@ -63,3 +67,38 @@ def row_cross_entropy_one_hot(probs: Column, one_hot: Column) -> Column:
 def mean_squared_error(df: DataFrame, target: str = "y", prediction: str = "prediction") -> DataFrame:
     return df.agg(F.count("*").alias("n"),
                   F.avg(F.pow(F.col(target) - F.col(prediction), 2)).alias("mse"))
+
+
+def class_vector_means(df: DataFrame, label: str, values: str, width: int, divisor: float = 1.0) -> DataFrame:
+    """Per label: row count and element-wise mean of a fixed-width vector column.
+
+    Each Arrow batch is summed per label in NumPy, so a task emits at most one
+    partial row per label present; only those partial sums are exploded and
+    combined across tasks.  ``values`` holds bytes (read as 0-255) or numbers;
+    every value is divided by ``divisor``.
+    """
+    ship_package(df.sparkSession)
+
+    def run(batches):
+        for batch in batches:
+            x, ok = batch_matrix(batch, values, width, divisor)
+            labels = batch.column(batch.schema.get_field_index(label)).to_numpy(zero_copy_only=False)[ok]
+            if len(labels) == 0:
+                continue
+            keys, inverse = np.unique(labels, return_inverse=True)
+            sums = np.zeros((len(keys), width))
+            np.add.at(sums, inverse, x)
+            counts = np.bincount(inverse, minlength=len(keys))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.astype(np.int32)), pa.array(counts.astype(np.int64)),
+                 pa.array(list(sums), pa.list_(pa.float64()))], names=["label", "n", "sums"])
+
+    partial = df.select(label, values).mapInArrow(run, "label int, n bigint, sums array<double>")
+    counts = partial.groupBy("label").agg(F.sum("n").alias("n"))
+    cells = partial.select("label", F.posexplode("sums").alias("pos", "v")).groupBy("label", "pos").agg(
+        F.sum("v").alias("total"))
+    means = cells.join(counts, "label").select("label", "pos", (F.col("total") / F.col("n")).alias("mean"), "n")
+    return means.groupBy("label").agg(
+        F.first("n").alias("n"),
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "mean"))), lambda s: s["mean"]).alias("means"),
+    )

@@ -164,7 +164,8 @@ def read_weights(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def _inputs(batch: pa.RecordBatch, col: str, width: int, divisor: float | None):
+def batch_matrix(batch: pa.RecordBatch, col: str, width: int, divisor: float | None):
+    """Rows of ``col`` with exactly ``width`` values as a float64 matrix, and the row mask."""
     arr = batch.column(batch.schema.get_field_index(col))
     if pa.types.is_binary(arr.type) or pa.types.is_large_binary(arr.type):
         x, ok = fixed_width_bytes(arr, width)
@@ -205,7 +206,7 @@ def score(df: DataFrame, net: DenseNet, input_col: str, keep: list[str], divisor
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: DenseNet = shared.value
         for batch in batches:
-            x, ok = _inputs(batch, input_col, width, divisor)
+            x, ok = batch_matrix(batch, input_col, width, divisor)
             z = model.logits(x)
             out = [batch.column(batch.schema.get_field_index(c)) for c in keep]
             probs = softmax_rows(z) if z.shape[1] > 1 else None
@@ -330,7 +331,7 @@ class InputSpec:
 
 
 def _batch_xy(batch: pa.RecordBatch, data_input: str, target: str, width: int, divisor, loss):
-    x, ok = _inputs(batch, data_input, width, divisor)
+    x, ok = batch_matrix(batch, data_input, width, divisor)
     t = batch.column(batch.schema.get_field_index(target)).to_numpy(zero_copy_only=False)
     t = t[ok]
     y = t.astype(np.int64) if loss == "softmax" else t.astype(np.float64)
@@ -447,7 +448,7 @@ def _shard_epoch(batches: Iterator[pa.RecordBatch], state: dict, data: TrainingD
 
     for batch in batches:
         shard_col = batch.column(batch.schema.get_field_index("_shard")).to_numpy(zero_copy_only=False)
-        x_all, ok = _inputs(batch, data.input_col, data.width, data.divisor)
+        x_all, ok = batch_matrix(batch, data.input_col, data.width, data.divisor)
         t = batch.column(batch.schema.get_field_index(data.target_col)).to_numpy(zero_copy_only=False)[ok]
         y_all = t.astype(np.int64) if data.loss == "softmax" else t.astype(np.float64)
         shards = shard_col[ok]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.pixels import from_vector, nest_rows, to_vector, unpack_bytes
 from kiln.functions.scores import one_hot
-from kiln.operators import sampling
+from kiln.operators import metrics, sampling
 from kiln.plans.report import note
 from kiln.sources.synthetic import random_labeled as build_random_labeled
 from kiln.sources.tables import read_table
@@ -291,16 +291,12 @@ FROM ex GROUP BY pixels HAVING count(*) >= 2
 def mean_image_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label, the element-wise mean of the scaled images of its clean examples.
 
-    Pixels are exploded to ``(label, position, value)`` and summed with map-side
-    partial aggregation, so each task ships at most 10 x 784 partial sums.
+    Tasks sum scaled pixels per label in NumPy and ship one partial row per
+    label, so a class holding most of the scans costs one row per task.
     """
-    ex = with_features(clean_digits(spark, tables_dir), dst="scaled").select("label", "scaled")
-    cells = ex.select("label", F.posexplode("scaled").alias("pos", "v"))
-    sums = cells.groupBy("label", "pos").agg(F.avg("v").alias("mean"), F.count("*").alias("n"))
-    return sums.groupBy("label").agg(
-        F.max("n").alias("n"),
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "mean"))), lambda s: s["mean"]).alias("mean_pixels"),
-    )
+    ex = clean_digits(spark, tables_dir).select("label", "pixels")
+    means = metrics.class_vector_means(ex, "label", "pixels", IMAGE_BYTES, divisor=255.0)
+    return means.select("label", F.col("n").cast("bigint"), F.col("means").alias("mean_pixels"))
 
 
 MEAN_IMAGE_BY_CLASS_SQL = f"""
