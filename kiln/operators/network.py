@@ -429,6 +429,10 @@ class AveragedConfig:
     seed: int = 12345
     steps_per_epoch: int | None = None
     shuffle: bool = True
+    # Epochs each task runs before weights are averaged.  Above 1 a task holds
+    # its shard in memory, so use it only with shards of bounded size (see
+    # :func:`shards_for`).
+    local_epochs: int = 1
 
 
 def _shard_epoch(batches: Iterator[pa.RecordBatch], state: dict, data: TrainingData, cfg: AveragedConfig,
@@ -486,6 +490,55 @@ def _shard_epoch(batches: Iterator[pa.RecordBatch], state: dict, data: TrainingD
     del n_w
 
 
+def _epoch_order(seed: int, epoch: int, keys: list) -> np.ndarray:
+    """Row order of one epoch: md5 hex of ``'<seed>:<epoch>:<key>'``, then key."""
+    import hashlib
+
+    digests = [hashlib.md5(f"{seed}:{epoch}:{k}".encode()).hexdigest() for k in keys]
+    return np.array(sorted(range(len(keys)), key=lambda i: (digests[i], keys[i])), dtype=np.int64)
+
+
+def _shard_local_epochs(batches: Iterator[pa.RecordBatch], state: dict, data: "InputSpec", cfg: "AveragedConfig",
+                        first_epoch: int, n_epochs: int, key: str) -> Iterator[pa.RecordBatch]:
+    """Run ``n_epochs`` epochs per shard on shards held in memory (bounded by shard sizing)."""
+    base: DenseNet = state["net"]
+    parts: dict[int, list] = {}
+    for batch in batches:
+        shard_col = batch.column(batch.schema.get_field_index("_shard")).to_numpy(zero_copy_only=False)
+        x_all, ok = batch_matrix(batch, data.input_col, data.width, data.divisor)
+        t = batch.column(batch.schema.get_field_index(data.target_col)).to_numpy(zero_copy_only=False)[ok]
+        y_all = t.astype(np.int64) if data.loss == "softmax" else t.astype(np.float64)
+        keys = [k for k, good in zip(batch.column(batch.schema.get_field_index(key)).to_pylist(), ok) if good]
+        shards = shard_col[ok]
+        for shard in np.unique(shards):
+            sel = np.flatnonzero(shards == shard)
+            parts.setdefault(int(shard), []).append((x_all[sel], y_all[sel], [keys[i] for i in sel]))
+    for shard in sorted(parts):
+        x = np.concatenate([p[0] for p in parts[shard]])
+        y = np.concatenate([p[1] for p in parts[shard]])
+        keys = [k for p in parts[shard] for k in p[2]]
+        w = base.flat()
+        adam = AdamState(state["m"].copy(), state["v"].copy(), state["t"], cfg.lr)
+        rows, loss_sum, steps = 0, 0.0, 0
+        for epoch in range(first_epoch, first_epoch + n_epochs):
+            rng = np.random.default_rng([cfg.seed, epoch, shard])
+            order = _epoch_order(cfg.seed, epoch, keys) if cfg.shuffle else np.argsort(np.array(keys), kind="stable")
+            rows, loss_sum, steps = 0, 0.0, 0
+            for start in range(0, len(order), cfg.batch_size):
+                if cfg.steps_per_epoch is not None and steps >= cfg.steps_per_epoch:
+                    break
+                idx = order[start: start + cfg.batch_size]
+                w, adam, rows, loss_sum, steps = _apply_batch(base, w, adam, rng, x[idx], y[idx], data, cfg, rows,
+                                                              loss_sum, steps)
+        values = [w, adam.m, adam.v]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([shard] * 3, pa.int32()), pa.array(["w", "m", "v"]),
+             pa.array([rows] * 3, pa.int64()), pa.array([loss_sum] * 3, pa.float64()),
+             pa.array([steps] * 3, pa.int64()), pa.array([adam.t] * 3, pa.int64()),
+             pa.array([np.ascontiguousarray(v, dtype=np.float64).tobytes() for v in values], pa.binary())],
+            names=["shard", "kind", "rows", "loss_sum", "steps", "t", "values"])
+
+
 def _apply_batch(base, w, adam, rng, bx, by, data, cfg, rows, loss_sum, steps):
     net = base.with_flat(w)
     total, grad, _ = loss_and_grad(net, bx, by, data.loss, cfg.dropout, rng)
@@ -541,18 +594,27 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
     else:
         m, v, t = moments
     history = []
-    for epoch in range(1, cfg.epochs + 1):
-        if cfg.shuffle:
-            order = F.md5(seeded_text(cfg.seed, F.lit(epoch), key))
-            epoch_rows = base.sortWithinPartitions("_shard", order, key)
-        else:
-            epoch_rows = base.sortWithinPartitions("_shard", *(order or []), key)
+    epoch = 1
+    while epoch <= cfg.epochs:
+        n_local = max(1, min(cfg.local_epochs, cfg.epochs - epoch + 1))
         shared = spark.sparkContext.broadcast({"net": net, "m": m, "v": v, "t": t})
+        if n_local > 1:
+            def run(batches, shared=shared, first=epoch, n_local=n_local, spec=data.spec()):
+                yield from _shard_local_epochs(batches, shared.value, spec, cfg, first, n_local, key)
+
+            epoch_rows = base.drop(*extra)
+        else:
+            if cfg.shuffle:
+                order_col = F.md5(seeded_text(cfg.seed, F.lit(epoch), key))
+                epoch_rows = base.sortWithinPartitions("_shard", order_col, key)
+            else:
+                epoch_rows = base.sortWithinPartitions("_shard", *(order or []), key)
 
-        def run(batches, shared=shared, epoch=epoch, spec=data.spec()):
-            yield from _shard_epoch(batches, shared.value, spec, cfg, epoch)
+            def run(batches, shared=shared, epoch=epoch, spec=data.spec()):
+                yield from _shard_epoch(batches, shared.value, spec, cfg, epoch)
 
-        out = epoch_rows.drop(key, *extra).mapInArrow(run, _RESULT_SCHEMA).toPandas()
+            epoch_rows = epoch_rows.drop(key, *extra)
+        out = epoch_rows.mapInArrow(run, _RESULT_SCHEMA).toPandas()
         shared.unpersist()
         if len(out) == 0:
             raise ValueError("no training rows")
@@ -569,8 +631,10 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
         t = int(round(float((rows["t"] * rows["rows"]).sum() / max(total, 1.0))))
         steps = rows["steps"].to_numpy(np.float64)
         train_loss = float(rows["loss_sum"].sum() / max(steps.sum(), 1.0))
-        history.append((epoch, train_loss))
+        last = epoch + n_local - 1
+        history.append((last, train_loss))
         if on_epoch is not None:
-            on_epoch(epoch, net, train_loss)
+            on_epoch(last, net, train_loss)
+        epoch += n_local
     base.unpersist()
     return net, (m, v, t), history

@@ -8,11 +8,13 @@ the rows whose seeded md5 bucket is 8000 or more.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.hashing import md5_prefix_int, seeded_text
 from kiln.operators import logistic, metrics
+from kiln.operators.stages import LabelCaster, PixelScaler
 from kiln.operators.sampling import DEFAULT_SEED, hash_split, head_percent
 from kiln.plans.report import note, preview
 from kiln.session import job_path, require_shared_path
@@ -87,12 +89,23 @@ def digit_logistic_reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def digit_logistic_save_reload(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """As the reduced job, but the held-out rows are scored by the saved-and-reloaded model."""
-    model, test, _ = _fit_and_hold_out(_split_examples(spark, tables_dir, "train", 10.0), "lr_quick")
+    """As the reduced job, but the fitted pipeline is saved, reloaded, and the reload scores.
+
+    The pipeline holds the pixel scaling stage and the logistic model, so the
+    reloaded unit scores raw pixel bytes exactly as the fitted one did.
+    """
+    parted = _split_examples(spark, tables_dir, "train", 10.0)
+    pipeline = Pipeline(stages=[
+        PixelScaler(inputCol="pixels", outputCol="features"),
+        LabelCaster(inputCol="label", outputCol="label_value"),
+        logistic.estimator("lr_quick", features="features", label="label_value"),
+    ])
+    fitted = pipeline.fit(parted.where(F.col("part") == "train"))
     path = require_shared_path(spark, model_path or job_path(spark, "models", "digit_logistic_reduced", source=tables_dir))
-    logistic.save_model(model, path)
-    reloaded = logistic.load_model(path)
-    preds = logistic.predict(reloaded, test, keep=["image_id", "label"])
+    fitted.write().overwrite().save(path)
+    reloaded = PipelineModel.load(path)
+    scored = reloaded.transform(parted.where(F.col("part") == "test"))
+    preds = scored.select("image_id", "label", F.col("prediction").cast("int").alias("prediction"))
     _report(preds)
     return preds
 

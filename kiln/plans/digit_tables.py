@@ -8,6 +8,7 @@ DuckDB SQL over the stored tables; tests compare the two.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,13 +147,18 @@ FROM (SELECT DISTINCT image_id, label FROM digit_images WHERE label IS NULL OR l
 
 
 def fit_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-hot codes whose width is learned: the largest label present plus one, none dropped."""
+    """One-hot codes whose width is learned: the largest label present plus one, none dropped.
+
+    MLlib's ``OneHotEncoder`` (keeping the last class) learns the width in one
+    aggregation pass; codes are returned as arrays of doubles.
+    """
     ex = digit_examples(read_digits(spark, tables_dir), size=False, dims=False, labels="non_negative",
                         columns=("image_id", "label"))
-    width = ex.agg(F.max("label")).first()[0]
-    if width is None:
+    if ex.isEmpty():
         return ex.select("image_id", "label", F.lit(None).cast("array<double>").alias("encoded"))
-    return ex.select("image_id", "label", one_hot(F.col("label"), int(width) + 1).alias("encoded"))
+    encoder = OneHotEncoder(inputCols=["label"], outputCols=["_code"], dropLast=False, handleInvalid="error")
+    coded = encoder.fit(ex).transform(ex)
+    return coded.select("image_id", "label", from_vector(F.col("_code")).alias("encoded"))
 
 
 FIT_ONE_HOT_SQL = """

@@ -20,15 +20,17 @@ def test_flagship_counts_and_accuracy(spark, sf_small):
 
 
 def test_reloaded_model_predicts_identically(spark, sf_small, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from kiln.operators.sampling import hash_split, head_percent
+    from kiln.sources.digits import clean_digits
+
     path = str(tmp_path / "model")
     reloaded = {r.image_id: r.prediction for r in dl.digit_logistic_save_reload(spark, sf_small, path).collect()}
-    from kiln.operators import logistic
-    from kiln.sources.digits import clean_digits, with_features
-    from kiln.operators.sampling import hash_split, head_percent
-    model = logistic.load_model(path)
-    ex = hash_split(with_features(head_percent(clean_digits(spark, sf_small, "train"), "image_id", 10.0)), "image_id")
-    again = logistic.predict(model, ex.where("part = 'test'"), keep=["image_id", "label"]).collect()
-    assert {r.image_id: r.prediction for r in again} == reloaded
+    ex = hash_split(head_percent(clean_digits(spark, sf_small, "train"), "image_id", 10.0), "image_id")
+    again = PipelineModel.load(path).transform(ex.where("part = 'test'")).collect()
+    assert {r.image_id: int(r.prediction) for r in again} == reloaded
+    assert len(reloaded) > 0
 
 
 def test_missing_model_path_fails_clearly(spark, sf_tiny, tmp_path):

@@ -80,3 +80,15 @@ def test_weights_round_trip(spark, sf_tiny, tmp_path):
     back = network.read_network(network.read_weights(spark, path), "digit_mlp")
     assert all(np.array_equal(a, b) for a, b in zip(net.kernels + net.biases, back.kernels + back.biases))
     assert network.read_weights(spark, path).where(F.col("kind") == "bias").count() == 138
+
+
+def test_local_epochs_match_per_epoch_jobs_on_one_shard(spark, sf_tiny):
+    ex = clean_digits(spark, sf_tiny, split="train")
+    data = network.TrainingData(ex.repartition(3), "pixels", "label", divisor=255.0)
+    init = network.init_network([784, 8, 10], 3)
+    nets = []
+    for local in (1, 3):
+        cfg = network.AveragedConfig(epochs=3, shards=1, dropout=0.5, seed=9, local_epochs=local)
+        net, _ = network.train_averaged(data, "image_id", init, cfg)
+        nets.append(net.flat())
+    assert np.allclose(nets[0], nets[1], atol=1e-12)
