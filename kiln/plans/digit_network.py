@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kiln.operators import metrics, network, sampling
 from kiln.plans.report import note
 from kiln.session import job_path
-from kiln.sources.digits import digit_examples, read_digits
+from kiln.sources.digits import digit_examples, one_row_per_copy, read_digits
 from kiln.sources.tables import read_table
 
 DIGIT_MODEL = "digit_mlp"
@@ -70,11 +70,16 @@ def writer_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` clean test scans by image_id with their ``digit_mlp`` prediction.
 
-    The top-n is taken before scoring, so only ``n`` images are scored.
+    The ``n`` smallest ids are found on a narrow projection (ids only), then
+    only their pixels are fetched, through a broadcast of at most ``n`` ids,
+    and scored.
     """
-    ex = digit_examples(read_digits(spark, tables_dir), splits=("test",)).orderBy("image_id").limit(n)
+    raw = read_digits(spark, tables_dir)
+    checked = digit_examples(raw, splits=("test",), dedupe=False)
+    first = checked.select("image_id").distinct().orderBy("image_id").limit(n)
+    rows = one_row_per_copy(checked.join(F.broadcast(first), "image_id"))
     net = digit_network(spark, tables_dir)
-    return network.score(ex, net, "pixels", ["image_id", "label"], divisor=255.0, outputs=("prediction",))
+    return network.score(rows, net, "pixels", ["image_id", "label"], divisor=255.0, outputs=("prediction",))
 
 
 def epoch_metrics(spark: SparkSession, tables_dir: str, batch_size: int = 32) -> DataFrame:
