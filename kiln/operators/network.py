@@ -119,7 +119,7 @@ def read_network(weights: DataFrame, model_name: str) -> DenseNet:
         raise ValueError(f"no weights for model {model_name!r}")
     if n > MAX_WEIGHTS:
         raise ValueError(f"model {model_name!r} has {n} weights, more than {MAX_WEIGHTS} may be broadcast")
-    pdf = rows.toPandas()
+    pdf = rows.toArrow().to_pandas()
     kernels, biases = [], []
     for layer in sorted(pdf["layer"].unique()):
         part = pdf[pdf["layer"] == layer]
@@ -387,7 +387,7 @@ def full_batch_pass(data: TrainingData, net: DenseNet, with_grad: bool = True):
         yield pa.RecordBatch.from_arrays([pa.array(index), pa.array(values)], names=["index", "value"])
 
     partial = df.select(*cols).mapInArrow(run, "index bigint, value double")
-    summed = partial.groupBy("index").agg(F.sum("value").alias("value")).toPandas()
+    summed = partial.groupBy("index").agg(F.sum("value").alias("value")).toArrow().to_pandas()
     if len(summed) == 0:
         raise ValueError("no training rows")
     vec = summed.sort_values("index")["value"].to_numpy()
@@ -614,7 +614,7 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
                 yield from _shard_epoch(batches, shared.value, spec, cfg, epoch)
 
             epoch_rows = epoch_rows.drop(key, *extra)
-        out = epoch_rows.mapInArrow(run, _RESULT_SCHEMA).toPandas()
+        out = epoch_rows.mapInArrow(run, _RESULT_SCHEMA).toArrow().to_pandas()
         shared.unpersist()
         if len(out) == 0:
             raise ValueError("no training rows")
