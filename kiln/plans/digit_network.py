@@ -31,16 +31,16 @@ def scored_digits(spark: SparkSession, tables_dir: str, labels: str | None = "di
                   outputs: tuple[str, ...] = ("prediction",)) -> DataFrame:
     """Clean 28x28 scans scored by ``digit_mlp``: ``columns`` plus ``outputs``, one row per image_id.
 
-    When only the integer prediction is wanted, rows are scored where they are
-    read and repeats are dropped afterwards on the narrow scored rows, so no
-    pixel payload crosses a shuffle.  Otherwise repeats are dropped first.
+    Rows are scored where they are read and repeats are dropped afterwards on
+    the narrow scored rows (ids, labels, at most ten probabilities), so no
+    pixel payload crosses a shuffle.  Copies of a scan score identically up
+    to the last bits of the floating-point sums; either copy may be kept.
     """
-    narrow = tuple(outputs) == ("prediction",)
     ex = digit_examples(read_digits(spark, tables_dir), labels=labels, splits=splits,
-                        columns=tuple(dict.fromkeys(columns + ("pixels",))), dedupe=not narrow)
+                        columns=tuple(dict.fromkeys(columns + ("pixels",))), dedupe=False)
     net = digit_network(spark, tables_dir)
     scored = network.score(ex, net, "pixels", list(columns), divisor=255.0, outputs=outputs)
-    return scored.dropDuplicates(["image_id"]) if narrow else scored
+    return scored.dropDuplicates(["image_id"])
 
 
 def mlp_score(spark: SparkSession, tables_dir: str) -> DataFrame:
