@@ -108,6 +108,23 @@ def epoch_metrics(spark: SparkSession, tables_dir: str, batch_size: int = 32) ->
     ).select(F.lit(1).alias("epoch"), "part", "n_rows", "n_batches", "loss_batch_mean", "loss_row_mean", "accuracy")
 
 
+def label_review_candidates(spark: SparkSession, tables_dir: str, min_ratio: float = 10.0) -> DataFrame:
+    """Clean labelled scans whose ``digit_mlp`` prediction strongly contradicts the label.
+
+    A scan is listed when the network finds another digit at least
+    ``min_ratio`` times as likely as the stored label; such scans are the
+    first to send for relabelling.  Scoring happens where rows are read; only
+    the narrow scored rows shuffle.
+    """
+    scored = scored_digits(spark, tables_dir, outputs=("probabilities", "prediction"))
+    label_p = F.element_at("probabilities", F.col("label") + 1)
+    confidence = F.element_at("probabilities", F.col("prediction") + 1)
+    rows = scored.select("image_id", "label", "prediction", confidence.alias("confidence"),
+                         label_p.alias("label_probability"))
+    return rows.where((F.col("prediction") != F.col("label"))
+                      & (F.col("confidence") >= F.lit(float(min_ratio)) * F.col("label_probability")))
+
+
 def mlp_sync_steps(spark: SparkSession, tables_dir: str, steps: int = 3, lr: float = 0.001,
                    weights_path: str | None = None) -> DataFrame:
     """Three synchronous full-batch Adam steps on ``digit_mlp`` over the clean train split.
@@ -216,6 +233,12 @@ SELECT 1 AS epoch, part, sum(n)::BIGINT AS n_rows, count(*) AS n_batches, avg(ba
 FROM b GROUP BY part
 """
 
+LABEL_REVIEW_CANDIDATES_SQL = _SCORED_SQL.format(where=_CLEAN_LABEL) + """
+SELECT image_id, label, prediction, probabilities[prediction + 1] AS confidence,
+       probabilities[label + 1] AS label_probability
+FROM scored WHERE prediction <> label AND probabilities[prediction + 1] >= 10.0 * probabilities[label + 1]
+"""
+
 WEIGHTS_SAVE_RELOAD_SQL = """
 SELECT model_name, layer, kind, row, col, value FROM net_weights WHERE model_name = 'digit_mlp'
 """

@@ -17,6 +17,7 @@ CASES = [
     ("writer_accuracy", dn.writer_accuracy, dn.WRITER_ACCURACY_SQL),
     ("prediction_preview", dn.prediction_preview, dn.PREDICTION_PREVIEW_SQL),
     ("epoch_metrics", dn.epoch_metrics, dn.EPOCH_METRICS_SQL),
+    ("label_review_candidates", dn.label_review_candidates, dn.LABEL_REVIEW_CANDIDATES_SQL),
     ("weights_save_reload", dn.weights_save_reload, dn.WEIGHTS_SAVE_RELOAD_SQL),
     ("softmax_scores", st.softmax_scores, st.SOFTMAX_SCORES_SQL),
     ("argmax_scores", st.argmax_scores, st.ARGMAX_SCORES_SQL),
