@@ -64,9 +64,12 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``kiln`` importable in executor Python workers (once per context).
 
-    The package is zipped on the Spark driver and handed to ``addPyFile``, which
-    serves it to every executor, as ``--py-files`` would.
+    The package is zipped in memory on the Spark driver, written below the
+    shared folder through the Hadoop file system, and handed to ``addPyFile``,
+    as ``--py-files`` would; no machine-local folder is involved.
     """
+    import hashlib
+    import io
     import zipfile
 
     import kiln
@@ -75,14 +78,23 @@ def ship_package(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(kiln.__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="kiln-pyfiles-"), "kiln.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("kiln", os.path.relpath(full, root)))
-    sc.addPyFile(out)
+    data = buf.getvalue()
+    target = job_path(spark, "pyfiles", f"kiln-{hashlib.sha1(data).hexdigest()[:16]}.zip")
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        out = fs.create(hpath, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(id(sc))
 
 
