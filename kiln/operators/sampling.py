@@ -151,6 +151,7 @@ def epoch_shuffle(df: DataFrame, key: str, epochs: int, seed: int = DEFAULT_SEED
     keyed = per_epoch.withColumn("_h", epoch_order_key(seed, F.col("epoch"), key))
     ranked = global_rank(keyed, ["epoch", "_h", key], "_rank")
     first = ranked.groupBy("epoch").agg(F.min("_rank").alias("_first"))
+    # One row per epoch (a parameter), so it is broadcast.
     return ranked.join(F.broadcast(first), "epoch").select(
         "epoch", key, (F.col("_rank") - F.col("_first") + 1).alias("position"))
 

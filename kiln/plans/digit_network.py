@@ -77,6 +77,7 @@ def prediction_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
     raw = read_digits(spark, tables_dir)
     checked = digit_examples(raw, splits=("test",), dedupe=False)
     first = checked.select("image_id").distinct().orderBy("image_id").limit(n)
+    # ``first`` holds at most n ids (a limit), so it is broadcast.
     rows = one_row_per_copy(checked.join(F.broadcast(first), "image_id"))
     net = digit_network(spark, tables_dir)
     return network.score(rows, net, "pixels", ["image_id", "label"], divisor=255.0, outputs=("prediction",))
@@ -95,6 +96,7 @@ def epoch_metrics(spark: SparkSession, tables_dir: str, batch_size: int = 32) ->
         metrics.row_cross_entropy_probs(F.col("probabilities"), F.col("label")).alias("loss"))
     ranked = sampling.global_rank(rows, ["part", "image_id"], "_rank")
     first = ranked.groupBy("part").agg(F.min("_rank").alias("_first"))
+    # One row per part (train, test), so it is broadcast.
     ranked = ranked.join(F.broadcast(first), "part").withColumn(
         "batch_id", F.floor((F.col("_rank") - F.col("_first")) / batch_size))
     batches = ranked.groupBy("part", "batch_id").agg(

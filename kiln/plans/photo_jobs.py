@@ -19,7 +19,7 @@ from kiln.functions.pixels import normalize
 from kiln.functions.resize import block_mean, resize
 from kiln.operators import network, sampling
 from kiln.plans.report import note
-from kiln.session import job_path, spread_small
+from kiln.session import job_path, small_side, spread_small
 from kiln.sources.photos import decode_photos, path_label, photo_images, read_photos, read_species
 from kiln.sources.tables import read_table
 
@@ -114,8 +114,7 @@ def photo_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decoded_photos(spark, tables_dir)
     counts = decoded.groupBy("label").agg(F.count("*").alias("n_files"),
                                           F.count(F.when(F.col("error").isNull(), True)).alias("n_decodable"))
-    # The species table is a fixed list of species, so it is broadcast.
-    species = F.broadcast(read_species(spark, tables_dir).select(F.col("species_id").alias("label"), "name"))
+    species = small_side(read_species(spark, tables_dir).select(F.col("species_id").alias("label"), "name"))
     return counts.join(species, "label", "left").select("label", "name", "n_files", "n_decodable")
 
 
@@ -178,8 +177,7 @@ def photo_head_train(spark: SparkSession, tables_dir: str, epochs: int = 10,
     species = read_species(spark, tables_dir)
     n_classes = int(species.agg(F.max("species_id")).first()[0]) + 1
     feats = photo_features(spark, tables_dir).where(F.col("error").isNull())
-    # The species table is a fixed list of species, so it is broadcast.
-    examples = feats.join(F.broadcast(species.select(F.col("species_id").alias("label"))), "label", "left_semi")
+    examples = feats.join(small_side(species.select(F.col("species_id").alias("label"))), "label", "left_semi")
     head, parted, _ = _train_head(spark, examples.select("path", "label", "features"), n_classes,
                                   "photo_head_train", epochs, weights_path, tables_dir)
     val = parted.where(F.col("part") == "val")
