@@ -82,16 +82,6 @@ def list_array(matrix: np.ndarray, ok: np.ndarray, value_type: pa.DataType) -> p
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=pa.array(~ok))
 
 
-def ragged_list_array(rows: list[np.ndarray | None], value_type: pa.DataType) -> pa.Array:
-    """A list column from per-row NumPy vectors of any length; None gives NULL."""
-    lengths = np.array([0 if r is None else len(r) for r in rows], np.int64)
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    parts = [np.asarray(r).reshape(-1) for r in rows if r is not None]
-    flat = np.concatenate(parts) if parts else np.zeros(0)
-    mask = pa.array([r is None for r in rows], pa.bool_())
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, type=value_type), mask=mask)
-
-
 def spread(values: np.ndarray, ok: np.ndarray, fill=None) -> list:
     """Python list with ``values`` at the true positions of ``ok`` and ``fill`` elsewhere."""
     out = [fill] * len(ok)

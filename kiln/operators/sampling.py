@@ -105,12 +105,6 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "rank",
     return ranked.drop("_range")
 
 
-def head_count(n: Column | int, pct: float) -> int | Column:
-    """``round(n * pct / 100)`` with halves rounded up."""
-    return F.floor(F.lit(n) * F.lit(pct) / F.lit(100.0) + F.lit(0.5)) if isinstance(n, Column) else int(
-        (n * pct / 100.0) + 0.5)
-
-
 def head_percent(df: DataFrame, key: str, pct: float) -> DataFrame:
     """The ``round(n * pct / 100)`` rows (halves up) with the smallest ``key``."""
     n = df.count()

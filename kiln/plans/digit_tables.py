@@ -17,6 +17,7 @@ from kiln.functions.scores import one_hot
 from kiln.operators import metrics, sampling
 from kiln.plans.report import note
 from kiln.sources.synthetic import random_labeled as build_random_labeled
+from kiln.sources.synthetic import with_parity
 from kiln.sources.tables import read_table
 from kiln.sources.digits import (
     IMAGE_BYTES, SIDE, clean_digits, digit_examples, quality_report, read_digits, with_features,
@@ -214,7 +215,7 @@ SELECT image_id, writer_id, split, label FROM digit_images ORDER BY image_id LIM
 def range_parity_preview(spark: SparkSession, tables_dir: str, take: int = 10, modulus: int = 2) -> DataFrame:
     """Smoke job: any ``take`` raw rows with ``image_id mod modulus``, stopping early."""
     rows = read_digits(spark, tables_dir).select("image_id").limit(take)
-    return rows.select("image_id", F.pmod(F.col("image_id"), F.lit(modulus).cast("bigint")).alias("parity"))
+    return with_parity(rows, "image_id", modulus)
 
 
 def mini_batches(spark: SparkSession, tables_dir: str, size: int = 32) -> DataFrame:

@@ -60,3 +60,25 @@ def test_hash_split_is_row_order_free(spark):
     a = sampling.hash_split(df.repartition(1), "k").select("k", "part").collect()
     b = sampling.hash_split(df.repartition(6).orderBy(F.rand(1)), "k").select("k", "part").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_column_operators_invert_and_normalise(spark):
+    from kiln.functions.pixels import flatten_rows, nest_rows, normalize_channels
+    from kiln.functions.scores import one_hot, softmax
+    from kiln.operators.metrics import row_cross_entropy_one_hot, row_cross_entropy_probs
+
+    df = spark.createDataFrame(
+        [(list(range(12)), [1000.0, -1000.0, 3.0], 0), (list(range(12, 24)), [0.5, 0.5, 0.5], 2)],
+        "flat array<int>, z array<double>, label int")
+    out = df.select(
+        flatten_rows(nest_rows(F.col("flat"), 3, 4)).alias("back"), "flat",
+        normalize_channels(F.col("flat").cast("array<double>"), F.lit(4), [0.0, 10.0, 20.0], [1.0, 2.0, 4.0])
+        .alias("norm"),
+        row_cross_entropy_one_hot(softmax(F.col("z")), one_hot(F.col("label"), 3)).alias("ce_hot"),
+        row_cross_entropy_probs(softmax(F.col("z")), F.col("label")).alias("ce_index"),
+    ).collect()
+    for r in out:
+        assert r.back == r.flat
+        expect = [(v - [0.0, 10.0, 20.0][i // 4]) / [1.0, 2.0, 4.0][i // 4] for i, v in enumerate(r.flat)]
+        assert r.norm == expect
+        assert abs(r.ce_hot - r.ce_index) < 1e-12
