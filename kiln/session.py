@@ -61,6 +61,27 @@ def require_shared_path(spark: SparkSession, path: str) -> str:
 _SHIPPED: set[int] = set()
 
 
+# Thread-pool settings of the BLAS libraries NumPy may load.
+BLAS_THREAD_VARIABLES = ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS")
+
+
+def single_threaded_blas(spark: SparkSession) -> None:
+    """Give executor Python workers one BLAS thread each, unless already configured.
+
+    Spark runs one task per core; a BLAS library that also starts one thread
+    per core in every task oversubscribes the machine (outside Spark, four
+    concurrent processes ran small matrix products 20 times slower).  Spark
+    sets ``OMP_NUM_THREADS`` for Python workers from the task's cores; the
+    library-specific variables, which take precedence, are set the same way
+    here.  Python workers take them from the context's executor environment.
+    """
+    env = spark.sparkContext.environment
+    conf = spark.sparkContext.getConf()
+    for name in BLAS_THREAD_VARIABLES:
+        if name not in env and not conf.contains(f"spark.executorEnv.{name}"):
+            env[name] = "1"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``kiln`` importable in executor Python workers (once per context).
 
@@ -77,6 +98,7 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
+    single_threaded_blas(spark)
     root = os.path.dirname(os.path.abspath(kiln.__file__))
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
