@@ -31,3 +31,15 @@ def test_read_split_prunes_partitions(spark, sf_small):
     plan = test_rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(split" in plan and "(split#" in plan
     assert di.read_split(spark, sf_small, "valid", out).count() == 0
+
+
+def test_ingest_ignores_partitioning_and_row_order(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/digit_images.parquet")
+    outs = []
+    for shaped in (raw.repartition(1), raw.repartition(7).orderBy(F.rand(3))):
+        out = tempfile.mkdtemp(prefix="kiln-ingest-")
+        di.ingest_digits(shaped, f"{out}/clean", f"{out}/quarantine")
+        clean = sorted((r.image_id, r.split, r.label) for r in di.read_clean(spark, f"{out}/clean").collect())
+        bad = sorted(map(tuple, spark.read.parquet(f"{out}/quarantine").collect()))
+        outs.append((clean, bad))
+    assert outs[0] == outs[1]
