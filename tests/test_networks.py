@@ -92,3 +92,13 @@ def test_local_epochs_match_per_epoch_jobs_on_one_shard(spark, sf_tiny):
         net, _ = network.train_averaged(data, "image_id", init, cfg)
         nets.append(net.flat())
     assert np.allclose(nets[0], nets[1], atol=1e-12)
+
+
+def test_validated_network_laws(spark, sf_small, tmp_path):
+    import math
+
+    rows = sorted(digit_training.digit_mlp_validated(spark, sf_small, str(tmp_path / "w")).collect())
+    assert [r.epoch for r in rows] == [1, 2, 3, 4, 5]
+    assert all(0 < r.train_loss < math.inf and 0 < r.val_loss < math.inf for r in rows)
+    assert rows[-1].val_accuracy >= 0.6
+    assert network.read_weights(spark, str(tmp_path / "w")).count() == 784 * 128 + 128 + 128 * 10 + 10

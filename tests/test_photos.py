@@ -139,3 +139,12 @@ def test_tensor_prep_is_normalised(spark, sf_tiny):
     for r in rows:
         assert r.shape == [3, 128, 128] and len(r["values"]) == 3 * 128 * 128
         assert -1.0 <= min(r["values"]) and max(r["values"]) <= 1.0
+
+
+def test_photo_head_uses_species_labels_only(spark, sf_small, tmp_path):
+    species = {r.species_id for r in spark.read.parquet(f"{sf_small}/plant_species.parquet").collect()}
+    rows = pj.photo_head_train(spark, sf_small, epochs=2, weights_path=str(tmp_path / "head")).collect()
+    assert rows
+    assert all(r.label in species and 0 <= r.prediction <= max(species) for r in rows)
+    labelled = [r for r in pj.backbone_features(spark, sf_small).collect() if r.label in species]
+    assert len(rows) == len(labelled) - math.floor(0.8 * len(labelled))
