@@ -35,3 +35,13 @@ CASES = [
 def test_matches_duckdb(spark, sf_small, odd_dir, name, job, sql):
     for tables in (sf_small, odd_dir):
         assert_same(job(spark, tables), tables, sql, digits=9)
+
+
+def test_assemble_refuses_labels_and_names_null_rows(spark):
+    df = spark.createDataFrame([(1, 1.0, 0.5, 0.25), (2, 0.0, None, 0.75)], "id long, y_0 double, x_0 double, x_1 double")
+    with pytest.raises(ValueError, match="label columns"):
+        dt.assemble(df, ["x_0", "y_0"])
+    good = dt.assemble(df.where("id = 1"), ["x_1", "x_0"]).collect()
+    assert good[0].features == [0.25, 0.5]
+    with pytest.raises(Exception, match="id=2"):
+        dt.assemble(df, ["x_0", "x_1"]).collect()
