@@ -45,3 +45,20 @@ def test_assemble_refuses_labels_and_names_null_rows(spark):
     assert good[0].features == [0.25, 0.5]
     with pytest.raises(Exception, match="id=2"):
         dt.assemble(df, ["x_0", "x_1"]).collect()
+
+
+def test_jobs_report_what_they_leave_out(spark, odd_dir, capsys):
+    from kiln.plans import feed_tables, line_network
+
+    dt.one_hot_labels(spark, odd_dir)
+    dt.flatten_image(spark, odd_dir)
+    line_network.regression_pairs_clean(spark, odd_dir)
+    feed_tables.reshape_tensor(spark, odd_dir)
+    out = capsys.readouterr().out
+    bad_labels = duck(odd_dir, "SELECT count(DISTINCT image_id) FROM digit_images WHERE label NOT BETWEEN 0 AND 9")[1][0][0]
+    left_out = duck(odd_dir, """SELECT count(DISTINCT image_id) FROM digit_images
+        WHERE NOT coalesce(octet_length(pixels) = 784 AND height = 28 AND width = 28, false)""")[1][0][0]
+    assert f"one_hot_labels: {bad_labels} scans have labels outside 0-9" in out
+    assert f"flatten_image: {left_out} scans left out for size" in out
+    assert "regression_pairs_clean:" in out and "pairs dropped as malformed" in out
+    assert "reshape_tensor:" in out and "do not fit shape" in out
