@@ -148,3 +148,17 @@ def test_photo_head_uses_species_labels_only(spark, sf_small, tmp_path):
     assert all(r.label in species and 0 <= r.prediction <= max(species) for r in rows)
     labelled = [r for r in pj.backbone_features(spark, sf_small).collect() if r.label in species]
     assert len(rows) == len(labelled) - math.floor(0.8 * len(labelled))
+
+
+def test_undecodable_files_are_reported_by_path(spark, sf_small, capsys):
+    bad = []
+    for row in spark.read.parquet(f"{sf_small}/photo_files.parquet").collect():
+        try:
+            decode_png(row.content)
+        except PngError:
+            bad.append(row.path)
+    assert bad
+    pj.photo_decode(spark, sf_small)
+    out = capsys.readouterr().out
+    assert f"photo_decode: {len(bad)} files cannot be decoded" in out
+    assert all(path in out for path in bad)
