@@ -1,6 +1,6 @@
 """Remove byte strings that occur more than once in a corpus, found by suffix arrays.
 
-Every string of ``width`` bytes has an anchor: the 16 bytes in it whose hash is
+Every string of ``width`` bytes has an anchor: the 40 bytes in it whose hash is
 lowest.  Equal strings have equal anchors, so strings are compared only with those
 of the same anchor.  Neighbouring strings with the same anchor make one stretch of
 text; stretches whose anchor occurs once in the corpus, as counted by a sketch,
@@ -31,11 +31,13 @@ from kiln.session import ship_package
 from kiln.sources.tables import read_table
 
 WIDTH = 200
-ANCHOR = 16
+ANCHOR = 40
 BLOCK = 32
 CODES = byte_codes(2)
 # Bytes of stretches in one suffix array, unless one anchor has more.
-ARRAY_BYTES = 1 << 24
+ARRAY_BYTES = 1 << 22
+# Bytes of text that are searched for anchors at once.
+TEXT_BYTES = 1 << 21
 
 
 def _window_minima(values: np.ndarray, size: int) -> np.ndarray:
@@ -146,7 +148,7 @@ def repeated_bytes(rows: DataFrame, width: int) -> DataFrame:
     """Spans of bytes, per ``id`` and ``digest``, covered by strings that also start elsewhere."""
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", TEXT_BYTES):
             yield stretches(*text_bytes(batch.column("text")), width)[0]
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -154,7 +156,7 @@ def repeated_bytes(rows: DataFrame, width: int) -> DataFrame:
     names = ["anchor", "at", "stretch", "id", DIGEST, "first", "spans"]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             hash, anchor, first, stop, content = stretches(data, offsets, width)
             maybe = np.flatnonzero(repeated.value(hash))

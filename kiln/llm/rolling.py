@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, ``size`` of each."""
-    result = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        factors = np.full(size, base, np.uint64)
-        factors[:1] = 1
-        result.append(np.cumprod(factors, dtype=np.uint64))
-    return result[0], result[1]
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """At least ``size`` powers of the base and of its inverse; the longest so far are kept."""
+    if len(_POWERS[0]) < size:
+        for i, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
+            factors = np.full(-(-size // (1 << 16)) << 16, base, np.uint64)
+            factors[0] = 1
+            _POWERS[i] = np.cumprod(factors, dtype=np.uint64)
+    return _POWERS
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -34,8 +34,7 @@ class Stretches:
     """Hashes of stretches of ``values`` (64-bit, well mixed)."""
 
     def __init__(self, values: np.ndarray):
-        size = 1 << max(len(values), 1).bit_length()
-        powers, self.inverse = _powers(size)
+        powers, self.inverse = _powers(len(values) + 1)
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * powers[: len(values)], out=self.sums[1:])
 
