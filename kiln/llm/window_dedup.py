@@ -28,6 +28,8 @@ WORD_TABLE = blank_table(lower=False)
 NO_ID = np.iinfo(np.int64).max
 # Bytes of text for which one bucket of windows is made.
 BUCKET_BYTES = 1 << 20
+# Bytes of text whose windows are hashed at once.
+TEXT_BYTES = 3 << 20
 COLUMNS = ("hash", "check", "id", DIGEST, "at")
 KINDS = (np.uint64, np.uint32, np.int64, np.int64, np.int32)
 
@@ -73,14 +75,14 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
     buckets = max(size // BUCKET_BYTES, 1)
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", TEXT_BYTES):
             yield window_hashes(*text_bytes(batch.column("text")), width)[0]
 
     repeated = count_repeats(rows.select("text"), hashes, row_bits(size / 6))
     names = ["bucket", *COLUMNS, "own_id", "own_digest", "spans"]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 1 << 23):
+        for batch in pieces(batches, "text", TEXT_BYTES):
             hash, check, row, at = window_hashes(*text_bytes(batch.column("text")), width)
             maybe = np.flatnonzero(repeated.value(hash))
             if not len(maybe):
