@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from kiln.llm.count_sketch import count_repeats, row_bits
 from kiln.llm.rolling import Stretches, byte_codes
-from kiln.llm.spans import DIGEST, covered, pack, runs, text_digest, with_spans
+from kiln.llm.spans import DIGEST, covered, cut_texts, pack, runs, text_digest
 from kiln.llm.suffix_array import suffix_array
 from kiln.llm.text_batches import pieces, row_sums, text_bytes
 from kiln.session import ship_package
@@ -260,7 +260,7 @@ def cut_repeated_bytes(documents: DataFrame, id: str = "doc_id", text: str = "te
 
     counts = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
     schema = T.StructType([T.StructField(id, rows.schema["id"].dataType), *counts, T.StructField("kept", T.BinaryType())])
-    return with_spans(rows, repeated_bytes(rows, width)).select("id", "text", "spans").mapInArrow(cut, schema)
+    return cut_texts(rows, repeated_bytes(rows, width), cut, schema)
 
 
 def document_byte_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kiln.llm.places import pack_places, unpack_places
+from kiln.llm.spans import dropping_shuffles
+
 ROWS = 2
 SEGMENT_BITS = 22
 # Each row of counters takes 2**30 bits at most, 256 MB for both rows.  A corpus
@@ -30,20 +33,6 @@ def _places(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (hashes if row == 0 else hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)
 
 
-def pack_places(places: np.ndarray) -> bytes:
-    """Sorted distinct numbers as gaps in base 255; the byte 255 carries on."""
-    gaps = np.diff(places, prepend=-1)
-    ends = np.cumsum(gaps // 255 + 1)
-    packed = np.full(ends[-1] if len(ends) else 0, 255, np.uint8)
-    packed[ends - 1] = gaps % 255
-    return packed.tobytes()
-
-
-def unpack_places(packed: bytes) -> np.ndarray:
-    gaps = np.frombuffer(packed, np.uint8)
-    return np.cumsum(gaps, dtype=np.int64)[gaps < 255] - 1
-
-
 def _task_sketch(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, int, bytes, bytes]]:
     segment = min(bits, SEGMENT_BITS)
     for row in range(ROWS):
@@ -111,7 +100,9 @@ def count_repeats(rows: DataFrame, hashes_of, bits: int):
     parts = rows.mapInArrow(sketch, "row int, part int, once binary, more binary")
     merged = parts.repartition("row", "part").sortWithinPartitions("row", "part").mapInArrow(merge, "row int, part int, bits binary")
     tables = np.zeros((ROWS, 1 << (bits - 3)), np.uint8)
-    for batch in merged.toArrow().to_batches():
+    with dropping_shuffles(rows.sparkSession):
+        found = merged.toArrow()
+    for batch in found.to_batches():
         for row, part, found in zip(*batch.columns):
             own = np.frombuffer(found.as_buffer(), np.uint8)
             tables[row.as_py(), part.as_py() * len(own) : (part.as_py() + 1) * len(own)] = own

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.llm.spans import DIGEST, covered, pack, text_digest, with_spans
+from kiln.llm.spans import DIGEST, covered, cut_texts, pack, text_digest
 from kiln.llm.text_batches import pieces
 from kiln.session import ship_package
 from kiln.sources.tables import read_table
@@ -99,7 +99,7 @@ def cut_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "te
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=[id, "n_lines", "n_removed", "text"])
 
     schema = T.StructType([T.StructField(id, rows.schema["id"].dataType), T.StructField("n_lines", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("text", T.StringType())])
-    return with_spans(rows, repeated_lines(rows, size)).select("id", "text", "spans").mapInArrow(cut, schema)
+    return cut_texts(rows, repeated_lines(rows, size), cut, schema)
 
 
 def rewrite_without_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", size: int = WINDOW_LINES) -> DataFrame:
@@ -114,7 +114,7 @@ def rewrite_without_repeats(documents: DataFrame, id: str = "doc_id", text: str
             kept, _, _ = _cut(row.field(text).to_pylist(), batch.column("spans"))
             yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()) if name == text else row.field(name) for name in names], names=names)
 
-    return with_spans(whole, repeated_lines(rows, size)).select("row", "spans").mapInArrow(cut, documents.schema)
+    return cut_texts(whole, repeated_lines(rows, size), cut, documents.schema)
 
 
 def document_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

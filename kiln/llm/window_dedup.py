@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from kiln.llm.count_sketch import count_repeats, row_bits
 from kiln.llm.rolling import Stretches, byte_codes, mix
-from kiln.llm.spans import DIGEST, covered, pack, text_digest, with_spans
+from kiln.llm.spans import DIGEST, covered, cut_texts, pack, text_digest
 from kiln.llm.text_batches import WordText, blank_table, pieces, row_sums, text_bytes
 from kiln.session import ship_package
 from kiln.sources.tables import read_table
@@ -165,7 +165,7 @@ def cut_repeated_windows(documents: DataFrame, id: str = "doc_id", text: str = "
             )
 
     schema = T.StructType([T.StructField(id, T.LongType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("text", T.StringType())])
-    return with_spans(rows, repeated_windows(rows, width)).select("id", "text", "spans").mapInArrow(cut, schema)
+    return cut_texts(rows, repeated_windows(rows, width), cut, schema)
 
 
 def document_window_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
