@@ -103,7 +103,8 @@ def count_repeats(rows: DataFrame, hashes_of, bits: int):
     with dropping_shuffles(rows.sparkSession):
         found = merged.toArrow()
     for batch in found.to_batches():
-        for row, part, found in zip(*batch.columns):
-            own = np.frombuffer(found.as_buffer(), np.uint8)
+        for row, part, packed in zip(*batch.columns):
+            own = np.frombuffer(packed.as_buffer(), np.uint8)
             tables[row.as_py(), part.as_py() * len(own) : (part.as_py() + 1) * len(own)] = own
+    found = batch = packed = own = None  # as large as the tables
     return rows.sparkSession.sparkContext.broadcast(Repeated(tables, bits))

@@ -29,7 +29,7 @@ NO_ID = np.iinfo(np.int64).max
 # Bytes of text for which one bucket of windows is made.
 BUCKET_BYTES = 1 << 20
 # Bytes of text whose windows are hashed at once.
-TEXT_BYTES = 3 << 20
+TEXT_BYTES = 1 << 21
 COLUMNS = ("hash", "check", "id", DIGEST, "at")
 KINDS = (np.uint64, np.uint32, np.int64, np.int64, np.int32)
 
@@ -80,6 +80,7 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
 
     repeated = count_repeats(rows.select("text"), hashes, row_bits(size / 6))
     names = ["bucket", *COLUMNS, "own_id", "own_digest", "spans"]
+    parts, hit_names = -(-buckets // 16), ["part", *COLUMNS[2:], "own_id", "own_digest", "spans"]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", TEXT_BYTES):
@@ -111,13 +112,20 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
             hits.append([x[hit] for x in values[2:]])
 
         def found() -> pa.RecordBatch:
+            """Windows to remove, packed by part of the documents: fewer rows than one for each document."""
             values = [np.concatenate(x) for x in zip(*hits)]
             hits.clear()
-            return pa.RecordBatch.from_arrays(_span_rows(*values, width) if len(values[0]) else [pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.binary())], names=["id", DIGEST, "spans"])
+            part = (mix(values[1].view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            edges = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(order))
+            packed = [pa.array([x[order[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()) for x in values]
+            blank = [pa.nulls(len(edges) - 1, kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+            return pa.RecordBatch.from_arrays([pa.array(part[order[edges[:-1]]]), *packed, *blank], names=hit_names)
 
         for batch in batches:
             own = batch.filter(batch.column("spans").is_valid())
-            yield pa.RecordBatch.from_arrays(own.columns[-3:], names=["id", DIGEST, "spans"])
+            part = pa.array((mix(own.column("own_digest").to_numpy().view(np.uint64)) % np.uint64(parts)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([part, *[pa.nulls(own.num_rows, pa.binary())] * 3, *own.columns[-3:]], names=hit_names)
             batch = batch.filter(batch.column("hash").is_valid())
             for number, *row in zip(*(column.to_pylist() for column in batch.columns[:6])):
                 if number != bucket and held:
@@ -132,8 +140,30 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
         if hits:
             yield found()
 
-    kind = "bucket int, hash binary, check binary, id binary, digest binary, at binary, own_id long, own_digest long, spans binary"
-    return rows.mapInArrow(send, kind).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(group, f"id long, {DIGEST} long, spans binary")
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
+
+        def found() -> pa.RecordBatch:
+            values = [np.concatenate([np.frombuffer(row[i], kind) for row in held]) for i, kind in enumerate(KINDS[2:])]
+            return pa.RecordBatch.from_arrays(_span_rows(*values, width), names=["id", DIGEST, "spans"])
+
+        for batch in batches:
+            own = batch.filter(batch.column("spans").is_valid())
+            yield pa.RecordBatch.from_arrays(own.columns[-3:], names=["id", DIGEST, "spans"])
+            batch = batch.filter(batch.column("at").is_valid())
+            for number, *row in zip(*(column.to_pylist() for column in batch.columns[:4])):
+                if number != part and held:
+                    yield found()
+                    held = []
+                part = number
+                held.append(row)
+        if held:
+            yield found()
+
+    own = "own_id long, own_digest long, spans binary"
+    sent = rows.mapInArrow(send, f"bucket int, hash binary, check binary, id binary, digest binary, at binary, {own}")
+    hits = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(group, f"part int, id binary, digest binary, at binary, {own}")
+    return hits.repartition("part").sortWithinPartitions("part").mapInArrow(unpack, f"id long, {DIGEST} long, spans binary")
 
 
 def cut_repeated_windows(documents: DataFrame, id: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
