@@ -164,7 +164,7 @@ class WordEncoder:
     kept until there are ``most`` of them.
     """
 
-    def __init__(self, tokenizer, plain: bool, most: int = 1_000_000):
+    def __init__(self, tokenizer, plain: bool, most: int = 250_000):
         from tokenizers import Tokenizer
 
         self.normalize = (lambda text: MARKER + text.replace(" ", MARKER) if text else "") if plain else tokenizer.normalizer.normalize_str

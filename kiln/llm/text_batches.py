@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that one piece holds at most, unless a single row is longer.
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 20
 SPACE, EDGE = 32, 0
 
 
