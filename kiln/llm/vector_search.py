@@ -150,7 +150,7 @@ def search(vectors: DataFrame, is_query: Column, id: str = "vec_id", vector: str
     sample = _stack(picked["vector"], size)
     forest = grow_forest(sample, count)
     leaves = _leaves_needed(items, forest, sample[:PROBES], picked["item"].to_numpy()[:PROBES], most, recall)
-    found = _search_leaves(items, asking.select("item").distinct().join(items, "item").select("item", "vector"), spark.sparkContext.broadcast(forest), leaves, count, size, most)
+    found = _search_leaves(items, asking.select("item").distinct().join(items, "item").select("item", "vector"), spark.sparkContext.broadcast((forest, sample)), leaves, count, size, most)
 
     near = found.join(items.select(F.col("item").alias("near"), "ids"), "near").select("item", "score", F.explode("ids").alias("id"))
     order = Window.partitionBy("item").orderBy(F.desc("score"), "id")
@@ -186,41 +186,47 @@ def _leaves_needed(items: DataFrame, forest: Forest, probes: np.ndarray, own: np
     return int(waits[min(int(np.ceil(recall * len(waits))), len(waits) - 1)]) + 1
 
 
-def _search_leaves(items: DataFrame, queries: DataFrame, forest, leaves: int, count: int, size: int, most: int) -> DataFrame:
+def _search_leaves(items: DataFrame, queries: DataFrame, sent, leaves: int, count: int, size: int, most: int) -> DataFrame:
     """Best items (``near``, ``score``) of each query (``item``) among the leaves it visits.
 
     A leaf's vectors and its queries are dealt into blocks of bounded size, and
-    every pair of blocks is one group.
+    every pair of blocks is one group.  A query's best scores in the sample bound
+    from below what a leaf has to return.
     """
-    asked, all_leaves = queries.count(), forest.value.cuts.shape[0] << forest.value.depth
-    vector_blocks = -(-count * forest.value.cuts.shape[0] // (all_leaves * BLOCK))
+    forest = sent.value[0]
+    asked, all_leaves = queries.count(), forest.cuts.shape[0] << forest.depth
+    vector_blocks = -(-count * forest.cuts.shape[0] // (all_leaves * BLOCK))
     query_blocks = -(-asked * leaves // (all_leaves * BLOCK))
 
     def file(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            leaf = forest.value.leaves(_stack(frame["vector"], size))
+            leaf = sent.value[0].leaves(_stack(frame["vector"], size))
             at = np.repeat(np.arange(len(frame)), leaf.shape[1])
             yield pd.DataFrame({"leaf": leaf.ravel(), "item": frame["item"].to_numpy()[at], "vector": frame["vector"].to_numpy()[at]})
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forest, sample = sent.value
         for frame in frames:
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at : at + 500]
-                queue = forest.value.queue(_stack(part["vector"], size))[:, :leaves]
+                vectors = _stack(part["vector"], size)
+                queue = forest.queue(vectors)[:, :leaves]
                 row = np.repeat(np.arange(len(part)), queue.shape[1])
-                yield pd.DataFrame({"leaf": queue.ravel(), "item": part["item"].to_numpy()[row], "vector": part["vector"].to_numpy()[row]})
+                least = np.partition(vectors @ sample.T, -most - 1, 1)[:, -most - 1] if len(sample) > most else np.full(len(part), -1e300)
+                yield pd.DataFrame({"leaf": queue.ravel(), "item": part["item"].to_numpy()[row], "vector": part["vector"].to_numpy()[row], "least": (least - 1e-9 * np.maximum(np.abs(least), 1))[row]})
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(held):
             return pd.DataFrame({"item": pd.Series(dtype="int64"), "near": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
         query, near, score = _block_best(_stack(asking["vector"], size), _stack(held["vector"], size), held["item"].to_numpy(), most + 1)
+        near, query, score = (x[score >= asking["least"].to_numpy()[query]] for x in (near, query, score))
         return pd.DataFrame({"item": asking["item"].to_numpy()[query], "near": near, "score": score})
 
     kind = "leaf long, item long, vector array<double>"
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
     part = lambda n: F.pmod(F.xxhash64("item"), F.lit(max(n, 1))).cast("int")
     held = items.select("item", "vector").mapInPandas(file, kind).withColumn("v", part(vector_blocks)).withColumn("q", every(query_blocks))
-    asking = queries.mapInPandas(visit, kind).withColumn("q", part(query_blocks)).withColumn("v", every(vector_blocks))
+    asking = queries.mapInPandas(visit, f"{kind}, least double").withColumn("q", part(query_blocks)).withColumn("v", every(vector_blocks))
     keys = ("leaf", "v", "q")
     found = asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(compare, "item long, near long, score double").distinct()
     order = Window.partitionBy("item").orderBy(F.desc("score"), "near")
