@@ -105,7 +105,7 @@ def _block_best(queries: np.ndarray, vectors: np.ndarray, items: np.ndarray, mos
         exact = np.einsum("ij,ij->i", queries[at + row], vectors[column])
         keep = _best(row, items[column], exact, most)
         found.append((row[keep] + at, items[column[keep]], exact[keep]))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
 def _stack(column: pd.Series, size: int) -> np.ndarray:
@@ -150,7 +150,7 @@ def search(vectors: DataFrame, is_query: Column, id: str = "vec_id", vector: str
     sample = _stack(picked["vector"], size)
     forest = grow_forest(sample, count)
     leaves = _leaves_needed(items, forest, sample[:PROBES], picked["item"].to_numpy()[:PROBES], most, recall)
-    found = _search_leaves(items, asking.select("item").distinct().join(items, "item").select("item", "vector"), spark.sparkContext.broadcast((forest, sample)), leaves, count, size, most)
+    found = _search_leaves(items, asking.select("item").distinct().join(items, "item").select("item", "vector"), spark.sparkContext.broadcast((forest, sample, picked["item"].to_numpy())), leaves, count, size, most)
 
     near = found.join(items.select(F.col("item").alias("near"), "ids"), "near").select("item", "score", F.explode("ids").alias("id"))
     order = Window.partitionBy("item").orderBy(F.desc("score"), "id")
@@ -191,7 +191,7 @@ def _search_leaves(items: DataFrame, queries: DataFrame, sent, leaves: int, coun
 
     A leaf's vectors and its queries are dealt into blocks of bounded size, and
     every pair of blocks is one group.  A query's best scores in the sample bound
-    from below what a leaf has to return.
+    from below what a leaf has to return, and are candidates themselves.
     """
     forest = sent.value[0]
     asked, all_leaves = queries.count(), forest.cuts.shape[0] << forest.depth
@@ -205,7 +205,7 @@ def _search_leaves(items: DataFrame, queries: DataFrame, sent, leaves: int, coun
             yield pd.DataFrame({"leaf": leaf.ravel(), "item": frame["item"].to_numpy()[at], "vector": frame["vector"].to_numpy()[at]})
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forest, sample = sent.value
+        forest, sample, _ = sent.value
         for frame in frames:
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at : at + 500]
@@ -215,6 +215,12 @@ def _search_leaves(items: DataFrame, queries: DataFrame, sent, leaves: int, coun
                 least = np.partition(vectors @ sample.T, -most - 1, 1)[:, -most - 1] if len(sample) > most else np.full(len(part), -1e300)
                 yield pd.DataFrame({"leaf": queue.ravel(), "item": part["item"].to_numpy()[row], "vector": part["vector"].to_numpy()[row], "least": (least - 1e-9 * np.maximum(np.abs(least), 1))[row]})
 
+    def sampled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _, sample, names = sent.value
+        for frame in frames:
+            query, near, score = _block_best(_stack(frame["vector"], size), sample, names, most + 1)
+            yield pd.DataFrame({"item": frame["item"].to_numpy()[query], "near": near, "score": score})
+
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(held):
             return pd.DataFrame({"item": pd.Series(dtype="int64"), "near": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
@@ -222,13 +228,14 @@ def _search_leaves(items: DataFrame, queries: DataFrame, sent, leaves: int, coun
         near, query, score = (x[score >= asking["least"].to_numpy()[query]] for x in (near, query, score))
         return pd.DataFrame({"item": asking["item"].to_numpy()[query], "near": near, "score": score})
 
-    kind = "leaf long, item long, vector array<double>"
+    kind, result = "leaf long, item long, vector array<double>", "item long, near long, score double"
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
     part = lambda n: F.pmod(F.xxhash64("item"), F.lit(max(n, 1))).cast("int")
     held = items.select("item", "vector").mapInPandas(file, kind).withColumn("v", part(vector_blocks)).withColumn("q", every(query_blocks))
     asking = queries.mapInPandas(visit, f"{kind}, least double").withColumn("q", part(query_blocks)).withColumn("v", every(vector_blocks))
     keys = ("leaf", "v", "q")
-    found = asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(compare, "item long, near long, score double").distinct()
+    found = asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(compare, result)
+    found = found.unionByName(queries.select("item", "vector").mapInPandas(sampled, result)).groupBy("item", "near").agg(F.max("score").alias("score"))
     order = Window.partitionBy("item").orderBy(F.desc("score"), "near")
     return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most + 1).drop("place")
 
