@@ -17,7 +17,7 @@ and step, so a retried task recomputes the same numbers.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -415,6 +415,27 @@ def sync_steps(data: TrainingData, net: DenseNet, steps: int, adam: AdamState):
     return current, history
 
 
+def stepped_epochs(data: TrainingData, key: str, net: DenseNet, epochs: int, steps: int, adam: AdamState):
+    """``epochs`` passes of exactly ``steps`` Adam steps each, using every row once per pass.
+
+    A hash of epoch and ``key`` deals the rows to the steps; each step's gradient
+    is summed over all tasks.  Returns the network and ``(epoch, loss)`` rows, the
+    loss being the mean over the rows as their step found them.
+    """
+    history, w = [], net.flat()
+    for epoch in range(1, epochs + 1):
+        turn = F.pmod(F.xxhash64(F.lit(epoch), F.col(key)), F.lit(steps))
+        total = count = 0.0
+        # A few rows may leave steps without any.
+        for step in sorted(row[0] for row in data.df.select(turn).distinct().collect()):
+            loss, _, n, grad = full_batch_pass(replace(data, df=data.df.where(turn == step)), net)
+            w = adam.step(w, grad)
+            net = net.with_flat(w)
+            total, count = total + loss * n, count + n
+        history.append((epoch, total / count if count else float("nan")))
+    return net, history
+
+
 # ---------------------------------------------------------------- shard-averaged training
 
 @dataclass

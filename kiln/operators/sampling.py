@@ -2,16 +2,15 @@
 
 Anything that needs a global position (a prefix of the first k rows, an
 exact-size split, consecutive batches) is ranked with :func:`global_rank`:
-rows are cut into key ranges with bounds sampled once, each range is
-counted, the running offsets of the ranges (one number per range) are added
-as a literal, and rows are numbered within their range.  No step puts all
+keys are sorted in ranges, each range is counted, and the running offsets of
+the ranges (one number per range) are added to each key's place in its range.  No step puts all
 rows in one task, unlike a window without ``partitionBy``, and the ranks are
 a function of the data alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.hashing import seeded_text, split_bucket
@@ -32,77 +31,38 @@ def hash_split(df: DataFrame, key: str | Column, seed: int = DEFAULT_SEED, train
 
 def native_random_split(df: DataFrame, weights: tuple[float, float] = (0.8, 0.2),
                         seed: int = DEFAULT_SEED) -> DataFrame:
-    """Append ``part`` from Spark's seeded ``randomSplit``; membership depends on partitioning.
+    """Append ``part`` from Spark's seeded ``rand``; membership depends on partitioning.
 
-    Both parts come from one pass over ``df`` in a fixed within-partition order,
-    so every row lands in exactly one part.
+    One seeded random number per row, drawn in a single pass, decides its part.
     """
-    parts = df.randomSplit(list(weights), seed=seed)
-    train = parts[0].withColumn("part", F.lit("train"))
-    test = parts[1].withColumn("part", F.lit("test"))
-    return train.unionByName(test)
-
-
-def range_bounds(df: DataFrame, order: list[str], buckets: int, n_rows: int, seed: int = 17) -> list[tuple]:
-    """Up to ``buckets - 1`` sorted key tuples cutting ``df`` into ranges of similar size.
-
-    Keys are sampled (about 40 per bucket, at most ``100 * buckets`` rows reach
-    the Spark driver) and the bounds are fixed from then on, so every
-    recomputation assigns rows to the same ranges.
-    """
-    if buckets <= 1 or n_rows == 0:
-        return []
-    fraction = min(1.0, 40.0 * buckets / n_rows)
-    sample = df.select(*order).sample(False, fraction, seed).limit(100 * buckets).collect()
-    keys = sorted(tuple(r) for r in sample)
-    if not keys:
-        return []
-    step = len(keys) / buckets
-    bounds = sorted({keys[min(len(keys) - 1, int(step * i))] for i in range(1, buckets)})
-    return bounds
-
-
-def bucket_of(df: DataFrame, order: list[str], bounds: list[tuple]) -> Column:
-    """Index of the range a row's key falls in: the number of bounds at or below it."""
-    if not bounds:
-        return F.lit(0)
-    key = F.struct(*[F.col(c) for c in order])
-    total = F.lit(0)
-    for bound in bounds:
-        lit = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order, bound)])
-        total = total + (key >= lit).cast("int")
-    return total
+    share = weights[0] / sum(weights)
+    return df.withColumn("part", F.when(F.rand(seed) < share, F.lit("train")).otherwise(F.lit("test")))
 
 
 def global_rank(df: DataFrame, order: list[str], rank_col: str = "rank",
-                partitions: int | None = None, n_rows: int | None = None) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Append ``rank_col``: the 0-based position of each row in ``order``.
 
-    ``order`` must be a total order (ties would make positions arbitrary).
-    Rows are cut into key ranges with fixed bounds, each range is counted,
-    the per-range offsets (one number per range) are added as a literal, and
-    rows are numbered within their range.  The result is a function of the
-    data alone, so partitioning, row order and task retries do not change it.
+    ``order`` must name columns that together are unique and not NULL.  Only
+    these columns are sorted, in key ranges that are checkpointed once; each
+    range's size gives the next one's offset (one number per range).  The ranks
+    are then joined to the rows.  The result is a function of the data alone, so
+    partitioning, row order and task retries do not change it.
     """
     spark = df.sparkSession
-    buckets = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The rows are read several times below (count, sample, range counts,
-    # numbering); a reliable checkpoint in the shared folder computes the
-    # upstream plan once and survives the loss of an executor.
     shared_dir(spark)
-    df = df.checkpoint(eager=True)
-    n = df.count() if n_rows is None else n_rows
-    bounds = range_bounds(df, order, buckets, n)
-    keyed = df.withColumn("_range", bucket_of(df, order, bounds))
-    counts = {r["_range"]: r["count"] for r in keyed.groupBy("_range").count().collect()}
+    buckets = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The running id holds the partition above bit 33 and the place in it below.
+    keys = df.select(*order).repartitionByRange(buckets, *order).sortWithinPartitions(*order).withColumn(
+        "_at", F.monotonically_increasing_id()).checkpoint()
+    keys = keys.select(*order, F.shiftright("_at", 33).alias("_range"), F.col("_at").bitwiseAND((1 << 33) - 1).alias("_at"))
     offsets, running = [], 0
-    for b in range(len(bounds) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_range") + 1)
-    within = Window.partitionBy("_range").orderBy(*order)
-    ranked = keyed.withColumn(rank_col, offset + F.row_number().over(within) - 1)
-    return ranked.drop("_range")
+    for row in keys.groupBy("_range").count().orderBy("_range").collect():
+        offsets.append((row["_range"], running))
+        running += row["count"]
+    starts = F.broadcast(spark.createDataFrame(offsets, "_range bigint, _start bigint"))
+    ranks = keys.join(starts, "_range").select(*order, (F.col("_start") + F.col("_at")).alias(rank_col))
+    return df.join(ranks, order).select(*df.columns, rank_col)
 
 
 def head_percent(df: DataFrame, key: str, pct: float) -> DataFrame:
@@ -111,8 +71,9 @@ def head_percent(df: DataFrame, key: str, pct: float) -> DataFrame:
     k = int(n * pct / 100.0 + 0.5)
     if k <= 0:
         return df.limit(0)
-    ranked = global_rank(df, [key], "_rank", n_rows=n)
-    return ranked.where(F.col("_rank") < k).drop("_rank")
+    # The last key kept is found on keys alone, so that it can filter the scan.
+    last = global_rank(df.select(key), [key], "_rank").where(F.col("_rank") == min(k, n) - 1).first()
+    return df.where(F.col(key) <= F.lit(last[key]))
 
 
 def exact_split(df: DataFrame, key: str, seed: int = DEFAULT_SEED, fraction: float = 0.8,
@@ -124,7 +85,7 @@ def exact_split(df: DataFrame, key: str, seed: int = DEFAULT_SEED, fraction: flo
     keyed = df.withColumn("_h", F.md5(seeded_text(seed, key)))
     n = keyed.count()
     cut = int(fraction * n)
-    ranked = global_rank(keyed, ["_h", key], "_rank", n_rows=n)
+    ranked = global_rank(keyed, ["_h", key], "_rank")
     part = F.when(F.col("_rank") < cut, F.lit(train_name)).otherwise(F.lit(rest_name))
     return ranked.withColumn("part", part).drop("_h", "_rank")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kiln.functions.pixels import from_vector, nest_rows, to_vector, unpack_bytes
 from kiln.functions.scores import one_hot
 from kiln.operators import metrics, sampling
-from kiln.plans.report import note
+from kiln.plans.report import note, store_rejects
 from kiln.sources.synthetic import random_labeled as build_random_labeled
 from kiln.sources.synthetic import with_parity
 from kiln.sources.tables import read_table
@@ -131,10 +131,7 @@ def one_hot_labels(spark: SparkSession, tables_dir: str, depth: int = 10) -> Dat
     raw = read_digits(spark, tables_dir)
     ex = digit_examples(raw, size=False, dims=False, labels=None, columns=("image_id", "label"))
     bad = ex.where(F.col("label").isNotNull() & ~F.col("label").between(0, depth - 1))
-    n_bad = bad.count()
-    if n_bad:
-        shown = [r.image_id for r in bad.orderBy("image_id").limit(20).collect()]
-        note(f"one_hot_labels: {n_bad} scans have labels outside 0-{depth - 1}, e.g. image_id {shown}")
+    store_rejects(bad.select("image_id", "label"), "one_hot_labels", f"scans have labels outside 0-{depth - 1}", tables_dir, "image_id")
     good = ex.where(F.col("label").isNull() | F.col("label").between(0, depth - 1))
     return good.select("image_id", "label", one_hot(F.col("label"), depth).alias("encoded"))
 

@@ -18,8 +18,8 @@ from kiln.functions.pixels import channels_first as chw_expr
 from kiln.functions.pixels import normalize
 from kiln.functions.resize import block_mean, resize
 from kiln.operators import network, sampling
-from kiln.plans.report import note
-from kiln.session import job_path, small_side, spread_small
+from kiln.plans.report import note, store_rejects
+from kiln.session import job_path, spread_small
 from kiln.sources.photos import decode_photos, path_label, photo_images, read_photos, read_species
 from kiln.sources.tables import read_table
 
@@ -32,12 +32,9 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_small(read_photos(spark, tables_dir), "path")
 
 
-def _report_undecodable(decoded: DataFrame, job: str) -> None:
+def _report_undecodable(decoded: DataFrame, job: str, tables_dir: str) -> None:
     bad = decoded.where(F.col("error").isNotNull()).select("path", "error")
-    n = bad.count()
-    note(f"{job}: {n} files cannot be decoded")
-    for row in bad.orderBy("path").limit(20).collect():
-        note(f"  {row.path}: {row.error}")
+    store_rejects(bad, job, "files cannot be decoded", tables_dir, "path")
 
 
 def decoded_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +46,7 @@ def decoded_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
 def photo_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable photos as RGB pixel arrays with the folder's species label; others reported."""
     decoded = decoded_photos(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    _report_undecodable(decoded, "photo_decode")
+    _report_undecodable(decoded, "photo_decode", tables_dir)
     return decoded.where(F.col("error").isNull()).select("path", "label", "height", "width", "pixels")
 
 
@@ -91,7 +88,7 @@ def photo_tensor_prep(spark: SparkSession, tables_dir: str, out_path: str | None
     """Decode, resize to 128x128, channel-first, normalise to [-1, 1]; write and return the tensors."""
     fields = [T.StructField("values", T.ArrayType(T.DoubleType()))]
     out = photo_images(_files(spark, tables_dir), fields, _tensor_values).persist(StorageLevel.MEMORY_AND_DISK)
-    _report_undecodable(out, "photo_tensor_prep")
+    _report_undecodable(out, "photo_tensor_prep", tables_dir)
     tensors = out.where(F.col("error").isNull()).select(
         "path", path_label().alias("label"), F.array(F.lit(3), F.lit(TARGET), F.lit(TARGET)).alias("shape"), "values")
     target = out_path or job_path(spark, "tables", "photo_tensors", source=tables_dir)
@@ -114,7 +111,7 @@ def photo_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decoded_photos(spark, tables_dir)
     counts = decoded.groupBy("label").agg(F.count("*").alias("n_files"),
                                           F.count(F.when(F.col("error").isNull(), True)).alias("n_decodable"))
-    species = small_side(read_species(spark, tables_dir).select(F.col("species_id").alias("label"), "name"))
+    species = read_species(spark, tables_dir).select(F.col("species_id").alias("label"), "name")
     return counts.join(species, "label", "left").select("label", "name", "n_files", "n_decodable")
 
 
@@ -177,7 +174,7 @@ def photo_head_train(spark: SparkSession, tables_dir: str, epochs: int = 10,
     species = read_species(spark, tables_dir)
     n_classes = int(species.agg(F.max("species_id")).first()[0]) + 1
     feats = photo_features(spark, tables_dir).where(F.col("error").isNull())
-    examples = feats.join(small_side(species.select(F.col("species_id").alias("label"))), "label", "left_semi")
+    examples = feats.join(species.select(F.col("species_id").alias("label")), "label", "left_semi")
     head, parted, _ = _train_head(spark, examples.select("path", "label", "features"), n_classes,
                                   "photo_head_train", epochs, weights_path, tables_dir)
     val = parted.where(F.col("part") == "val")

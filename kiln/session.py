@@ -132,18 +132,3 @@ def spread_small(df, key: str | None = None):
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key) if key else df.repartition(cores)
-
-
-# Largest side, in rows, that a join broadcasts after counting it.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def small_side(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unmarked, so the join falls back to a shuffle
-    join instead of sending an unbounded table to every executor.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -55,14 +55,3 @@ def test_native_split_share_is_within_bounds(spark, sf_small):
     assert len(set(ids)) == n
     share = sum(r.part == "test" for r in rows) / n
     assert abs(share - 0.2) <= 4 * math.sqrt(0.16 / n) + 1 / n
-
-
-def test_small_side_broadcasts_only_within_its_bound(spark):
-    from kiln.session import small_side
-
-    def hinted(df) -> bool:
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    table = spark.range(50)
-    assert hinted(small_side(table, max_rows=50))
-    assert not hinted(small_side(table, max_rows=49))

@@ -82,3 +82,14 @@ def test_column_operators_invert_and_normalise(spark):
         expect = [(v - [0.0, 10.0, 20.0][i // 4]) / [1.0, 2.0, 4.0][i // 4] for i, v in enumerate(r.flat)]
         assert r.norm == expect
         assert abs(r.ce_hot - r.ce_index) < 1e-12
+
+
+def test_ranks_are_the_same_over_very_many_ranges(spark):
+    df = _ids(spark)
+    few, many = (sorted(map(tuple, sampling.global_rank(df, ["k"], "r", partitions=n).select("k", "r").collect())) for n in (8, 2000))
+    assert few == many
+
+
+def test_native_split_keeps_every_row(spark):
+    df = _ids(spark)
+    assert sorted(r.k for r in sampling.native_random_split(df).collect()) == sorted(r.k for r in df.collect())
