@@ -69,8 +69,7 @@ def single_threaded_blas(spark: SparkSession) -> None:
     """Give executor Python workers one BLAS thread each, unless already configured.
 
     Spark runs one task per core; a BLAS library that also starts one thread
-    per core in every task oversubscribes the machine (outside Spark, four
-    concurrent processes ran small matrix products 20 times slower).  Spark
+    per core in every task oversubscribes the machine.  Spark
     sets ``OMP_NUM_THREADS`` for Python workers from the task's cores; the
     library-specific variables, which take precedence, are set the same way
     here.  Python workers take them from the context's executor environment.
