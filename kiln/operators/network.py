@@ -21,7 +21,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +33,7 @@ from kiln.session import ship_package
 MAX_WEIGHTS = 50_000_000
 
 WEIGHTS_SCHEMA = "model_name string, layer int, kind string, row int, col int, value double"
+STATE_SCHEMA = "epoch int, t bigint, sizes array<int>, weights binary, m binary, v binary"
 
 
 @dataclass
@@ -162,6 +163,22 @@ def read_weights(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
 
 
+def write_state(spark: SparkSession, path: str, net: DenseNet, moments: tuple[np.ndarray, np.ndarray, int], epoch: int) -> None:
+    """Store what training needs to go on after ``epoch``: layer sizes, weights, Adam moments and counts."""
+    m, v, t = moments
+    row = (epoch, t, net.sizes, *(bytearray(np.ascontiguousarray(x, np.float64).tobytes()) for x in (net.flat(), m, v)))
+    spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def read_state(spark: SparkSession, path: str) -> tuple[DenseNet, tuple[np.ndarray, np.ndarray, int], int]:
+    """Network, moments and epoch stored by :func:`write_state`."""
+    row = spark.read.schema(STATE_SCHEMA).parquet(path).first()
+    if row is None:
+        raise ValueError(f"{path} holds no training state")
+    w, m, v = (np.frombuffer(row[name], np.float64) for name in ("weights", "m", "v"))
+    return init_network(row["sizes"], 0).with_flat(w), (m, v, row["t"]), row["epoch"]
+
+
 # ---------------------------------------------------------------- scoring
 
 def batch_matrix(batch: pa.RecordBatch, col: str, width: int, divisor: float | None):
@@ -346,55 +363,69 @@ def _batch_loss(model: DenseNet, x: np.ndarray, y: np.ndarray, loss: str) -> tup
     return float(((z[:, 0] - y) ** 2).sum()), 0
 
 
-def full_batch_pass(data: TrainingData, net: DenseNet, with_grad: bool = True):
+# Values of a summed vector that travel in one row.
+PIECE = 1024
+
+
+def full_batch_pass(data: TrainingData, net: DenseNet, with_grad: bool = True, dropout: float = 0.0, seed: int = 0):
     """Mean loss, accuracy, row count and (optionally) mean gradient over all rows.
 
-    Each partition emits its sums as ``(index, value)`` rows: indexes -3..-1
-    carry the loss sum, correct count and row count, 0.. the gradient.  A
-    grouped sum over the index spreads the reduction over all shuffle
-    partitions; the Spark driver receives one model-sized vector.
+    Each task sums its rows into one vector (loss, correct rows, rows, gradient) and
+    emits it in pieces of :data:`PIECE` values.  Equal pieces are added up on
+    executors, so the Spark driver receives one model-sized vector however many tasks
+    there are.  Dropout masks derive from ``seed`` and the task's partition.
     """
     df = data.df
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(net)
-    n_weights = net.n_weights
-    cols = [data.input_col, data.target_col]
     spec = data.spec()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: DenseNet = shared.value
-        data = spec
-        loss_sum, n_correct, n_rows = 0.0, 0, 0
-        grad = np.zeros(n_weights) if with_grad else None
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        sums = np.zeros(3 + (model.n_weights if with_grad else 0))
         for batch in batches:
-            x, y = _batch_xy(batch, data.input_col, data.target_col, data.width, data.divisor, data.loss)
+            x, y = _batch_xy(batch, spec.input_col, spec.target_col, spec.width, spec.divisor, spec.loss)
             if len(y) == 0:
                 continue
             if with_grad:
-                total, g, nc = loss_and_grad(model, x, y, data.loss)
-                grad += g
+                total, grad, n_correct = loss_and_grad(model, x, y, spec.loss, dropout, rng)
+                sums[3:] += grad
             else:
-                total, nc = _batch_loss(model, x, y, data.loss)
-            loss_sum += total
-            n_correct += nc
-            n_rows += len(y)
-        if n_rows == 0:
-            return
-        head = np.array([loss_sum, n_correct, n_rows], dtype=np.float64)
-        values = np.concatenate([head, grad]) if with_grad else head
-        index = np.arange(-3, len(values) - 3, dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(index), pa.array(values)], names=["index", "value"])
-
-    partial = df.select(*cols).mapInArrow(run, "index bigint, value double")
-    summed = partial.groupBy("index").agg(F.sum("value").alias("value")).toArrow().to_pandas()
-    if len(summed) == 0:
+                total, n_correct = _batch_loss(model, x, y, spec.loss)
+            sums[:3] += total, n_correct, len(y)
+        if sums[2]:
+            yield _pieces({i: sums[at : at + PIECE] for i, at in enumerate(range(0, len(sums), PIECE))})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _summed(batches)
+        if sums:
+            yield _pieces(sums)
+
+    schema = "piece int, values binary"
+    partial = df.select(data.input_col, data.target_col).mapInArrow(run, schema)
+    sums = _summed(partial.repartition("piece").mapInArrow(add_up, schema).toArrow().to_batches())
+    if not sums:
         raise ValueError("no training rows")
-    vec = summed.sort_values("index")["value"].to_numpy()
+    vec = np.concatenate([sums[i] for i in sorted(sums)])
     loss_sum, n_correct, n_rows = vec[:3]
-    n_rows = int(n_rows)
-    mean_grad = vec[3:] / n_rows if with_grad else None
-    return float(loss_sum / n_rows), float(n_correct / n_rows), n_rows, mean_grad
+    return float(loss_sum / n_rows), float(n_correct / n_rows), int(n_rows), vec[3:] / n_rows if with_grad else None
+
+
+def _pieces(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
+        names=["piece", "values"])
+
+
+def _summed(batches) -> dict[int, np.ndarray]:
+    """Sum of all vectors of each piece."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for piece, values in zip(batch.column(0).to_pylist(), batch.column(1)):
+            sums[piece] = sums.get(piece, 0.0) + np.frombuffer(values.as_buffer())
+    return sums
 
 
 def sync_steps(data: TrainingData, net: DenseNet, steps: int, adam: AdamState):
@@ -415,24 +446,29 @@ def sync_steps(data: TrainingData, net: DenseNet, steps: int, adam: AdamState):
     return current, history
 
 
-def stepped_epochs(data: TrainingData, key: str, net: DenseNet, epochs: int, steps: int, adam: AdamState):
+def stepped_epochs(data: TrainingData, key: str, net: DenseNet, epochs: int, steps: int, adam: AdamState,
+                   dropout: float = 0.0, seed: int = 0, on_epoch=None):
     """``epochs`` passes of exactly ``steps`` Adam steps each, using every row once per pass.
 
     A hash of epoch and ``key`` deals the rows to the steps; each step's gradient
     is summed over all tasks.  Returns the network and ``(epoch, loss)`` rows, the
-    loss being the mean over the rows as their step found them.
+    loss being the mean over the epoch's steps.  ``on_epoch(epoch, net, loss)`` runs
+    after each epoch.
     """
     history, w = [], net.flat()
     for epoch in range(1, epochs + 1):
         turn = F.pmod(F.xxhash64(F.lit(epoch), F.col(key)), F.lit(steps))
-        total = count = 0.0
+        losses = []
         # A few rows may leave steps without any.
         for step in sorted(row[0] for row in data.df.select(turn).distinct().collect()):
-            loss, _, n, grad = full_batch_pass(replace(data, df=data.df.where(turn == step)), net)
+            part = replace(data, df=data.df.where(turn == step))
+            loss, _, _, grad = full_batch_pass(part, net, dropout=dropout, seed=seed + epoch * steps + step)
             w = adam.step(w, grad)
             net = net.with_flat(w)
-            total, count = total + loss * n, count + n
-        history.append((epoch, total / count if count else float("nan")))
+            losses.append(loss)
+        history.append((epoch, float(np.mean(losses)) if losses else float("nan")))
+        if on_epoch is not None:
+            on_epoch(epoch, net, history[-1][1])
     return net, history
 
 
@@ -589,7 +625,7 @@ def train_averaged(data: TrainingData, key: str, init: DenseNet, cfg: AveragedCo
 
 def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: AveragedConfig,
                          on_epoch=None, moments: tuple[np.ndarray, np.ndarray, int] | None = None,
-                         order: list[str] | None = None):
+                         order: list[str] | None = None, first_epoch: int = 1):
     """Shard-local mini-batch Adam epochs, averaged across shards by row count.
 
     Rows go to ``cfg.shards`` shards by a seeded md5 of ``key``; each epoch
@@ -598,7 +634,9 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
     size.  After each epoch, weights and Adam moments are averaged by shard
     row count on the Spark driver (shard count x model size).  Results depend
     on the shard count and seed, not on the cluster size.  ``on_epoch(epoch,
-    net, train_loss)`` runs after each epoch, e.g. for validation.
+    net, train_loss)`` runs after each epoch, e.g. for validation.  A run that
+    starts from the ``moments`` and network of epoch ``first_epoch - 1`` goes on as
+    if it had never stopped.
     """
     from kiln.functions.hashing import md5_prefix_int, seeded_text
 
@@ -615,7 +653,7 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
     else:
         m, v, t = moments
     history = []
-    epoch = 1
+    epoch = first_epoch
     while epoch <= cfg.epochs:
         n_local = max(1, min(cfg.local_epochs, cfg.epochs - epoch + 1))
         shared = spark.sparkContext.broadcast({"net": net, "m": m, "v": v, "t": t})
