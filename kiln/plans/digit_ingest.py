@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from kiln.functions.pixels import unpack_bytes
 from kiln.plans.report import note
-from kiln.session import job_path
+from kiln.session import file_stamp, job_path, path_exists
 from kiln.sources.digits import first_failed_check, normalized_split, read_digits
+from kiln.sources.tables import table_path
 
 CLEAN_COLUMNS = ("image_id", "writer_id", "split", "label", "pixels", "captured_at", "loaded_at")
 
@@ -43,9 +44,15 @@ def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
 
 
+def _table_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Default folder of the clean table; scans that were replaced or added to get a new one."""
+    source = table_path(tables_dir, "digit_images")
+    return job_path(spark, "tables", "digit_images", source=f"{source}?{file_stamp(spark, source)}")
+
+
 def digit_images_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean digit table (partitioned by split) and quarantine; return the clean rows."""
-    base = out_dir or job_path(spark, "tables", "digit_images", source=tables_dir)
+    base = out_dir or _table_dir(spark, tables_dir)
     n_clean, n_bad = ingest_digits(read_digits(spark, tables_dir), f"{base}/clean", f"{base}/quarantine")
     note(f"digit_images_ingest: {n_clean} clean scans, {n_bad} quarantined")
     return read_clean(spark, f"{base}/clean")
@@ -54,11 +61,12 @@ def digit_images_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def read_split(spark: SparkSession, tables_dir: str, split: str = "test", out_dir: str | None = None) -> DataFrame:
     """Rows of one split of the clean digit table, reading only that split's partition.
 
-    The clean table is (re)built by :func:`digit_images_ingest` first.  A split
-    name that does not exist gives no rows.
+    :func:`digit_images_ingest` writes the table; it is run first only if the table is
+    not there yet.  A split name that does not exist gives no rows.
     """
-    base = out_dir or job_path(spark, "tables", "digit_images", source=tables_dir)
-    ingest_digits(read_digits(spark, tables_dir), f"{base}/clean", f"{base}/quarantine")
+    base = out_dir or _table_dir(spark, tables_dir)
+    if not all(path_exists(spark, f"{base}/{part}/_SUCCESS") for part in ("clean", "quarantine")):
+        digit_images_ingest(spark, tables_dir, base)
     wanted = split.strip().lower()
     return read_clean(spark, f"{base}/clean").where(F.col("split") == wanted).select("image_id", "label", "pixels")
 

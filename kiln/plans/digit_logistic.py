@@ -17,7 +17,7 @@ from kiln.operators import logistic, metrics
 from kiln.operators.stages import LabelCaster, PixelScaler
 from kiln.operators.sampling import DEFAULT_SEED, hash_split, head_percent
 from kiln.plans.report import note, preview
-from kiln.session import job_path, require_shared_path
+from kiln.session import job_path, path_exists, require_shared_path
 from kiln.sources.digits import clean_digits, read_digits, with_features
 from kiln.sources.synthetic import random_labeled
 
@@ -119,18 +119,24 @@ def model_reload_score(spark: SparkSession, tables_dir: str, model_path: str | N
     path = model_path
     if path is None:
         path = default_full_model_path(spark, tables_dir)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             digit_logistic_full(spark, tables_dir, path)
     model = logistic.load_model(require_shared_path(spark, path))
     test = with_features(clean_digits(spark, tables_dir, split="test"))
     return logistic.predict(model, test, keep=["image_id", "label"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def writer_holdout_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train ``lr_quick`` with whole writers held out and predict their scans.
+
+    A writer's seeded md5 bucket decides for all their scans, so the accuracy tells how
+    well the classifier reads people it has never seen.  Returns image_id, writer_id, label, prediction.
+    """
+    examples = clean_digits(spark, tables_dir, columns=("image_id", "writer_id", "label", "pixels"))
+    model, test, _ = _fit_and_hold_out(hash_split(examples, "writer_id", DEFAULT_SEED), "lr_quick")
+    preds = logistic.predict(model, test, keep=["image_id", "writer_id", "label"])
+    _report(preds)
+    return preds
 
 
 def logistic_presets_compare(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 from kiln.functions.pixels import channels_first as chw_expr
 from kiln.functions.pixels import normalize
 from kiln.functions.resize import block_mean, resize
-from kiln.operators import network, sampling
+from kiln.operators import metrics, network, sampling
 from kiln.plans.report import note, store_rejects
+from kiln.plans.training_records import store_history
 from kiln.session import job_path, spread_small
-from kiln.sources.photos import decode_photos, path_label, photo_images, read_photos, read_species
+from kiln.sources.photos import check_photos, decode_photos, path_label, photo_images, read_photos, read_species
 from kiln.sources.tables import read_table
 
 TARGET = 128
@@ -43,6 +44,11 @@ def decoded_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.withColumn("label", path_label())
 
 
+def checked_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every photo file with its label and decoding error, without pixels."""
+    return check_photos(_files(spark, tables_dir)).withColumn("label", path_label())
+
+
 def photo_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable photos as RGB pixel arrays with the folder's species label; others reported."""
     decoded = decoded_photos(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -99,7 +105,7 @@ def photo_tensor_prep(spark: SparkSession, tables_dir: str, out_path: str | None
 
 def class_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct classes among labelled decodable photos, with a gap check for sizing a head."""
-    ok = decoded_photos(spark, tables_dir).where(F.col("error").isNull() & F.col("label").isNotNull())
+    ok = checked_photos(spark, tables_dir).where(F.col("error").isNull() & F.col("label").isNotNull())
     agg = ok.agg(F.count("*").alias("n_examples"), F.count_distinct("label").alias("n_classes"),
                  F.min("label").alias("min_label"), F.max("label").alias("max_label"))
     gapless = (F.col("min_label") == 0) & (F.col("n_classes") == F.col("max_label") + 1)
@@ -108,7 +114,7 @@ def class_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def photo_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per species folder (NULL: unsorted): species name, files and decodable photos."""
-    decoded = decoded_photos(spark, tables_dir)
+    decoded = checked_photos(spark, tables_dir)
     counts = decoded.groupBy("label").agg(F.count("*").alias("n_files"),
                                           F.count(F.when(F.col("error").isNull(), True)).alias("n_decodable"))
     species = read_species(spark, tables_dir).select(F.col("species_id").alias("label"), "name")
@@ -117,7 +123,7 @@ def photo_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled decodable photos: the first floor(0.8 n) by seeded md5 order are train, the rest val."""
-    ok = decoded_photos(spark, tables_dir).where(F.col("error").isNull() & F.col("label").isNotNull())
+    ok = checked_photos(spark, tables_dir).where(F.col("error").isNull() & F.col("label").isNotNull())
     return sampling.exact_split(ok.select("path"), "path", sampling.DEFAULT_SEED, 0.8, "train", "val").select(
         "path", "part")
 
@@ -141,46 +147,74 @@ def backbone_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return photo_features(spark, tables_dir).where(F.col("error").isNull()).select("path", "label", "features")
 
 
-def _train_head(spark: SparkSession, examples: DataFrame, n_classes: int, job: str, epochs: int,
-                weights_path: str | None, tables_dir: str):
+def _train_head(spark: SparkSession, examples: DataFrame, n_classes: int, run: str, epochs: int,
+                weights_path: str | None, tables_dir: str) -> tuple[network.DenseNet, DataFrame, list[tuple]]:
+    """Train on four fifths, validate on the rest in batches of 32, and store weights and history."""
     parted = sampling.exact_split(examples, "path", sampling.DEFAULT_SEED, 0.8, "train", "val")
     parted = parted.persist(StorageLevel.MEMORY_AND_DISK)
     train = network.TrainingData(parted.where(F.col("part") == "train"), "features", "label", width=32)
-    val = network.TrainingData(parted.where(F.col("part") == "val"), "features", "label", width=32)
+    val = sampling.mini_batches(parted.where(F.col("part") == "val"), "path", 32).persist(StorageLevel.MEMORY_AND_DISK)
     shards = network.shards_for(train.df.count())
     cfg = network.AveragedConfig(epochs=epochs, shards=shards, batch_size=32, lr=0.001, seed=12345)
     history = []
 
     def validate(epoch: int, net: network.DenseNet, train_loss: float) -> None:
-        val_loss, val_acc, _, _ = network.full_batch_pass(val, net, with_grad=False)
+        scored = network.score(val, net, "features", ["batch_id", "label"], outputs=("logits", "prediction"))
+        loss = metrics.row_cross_entropy_logits(F.col("logits"), F.col("label"))
+        batches = scored.groupBy("batch_id").agg(F.avg(loss).alias("loss"), F.sum(metrics.correct()).alias("right"), F.count("*").alias("n"))
+        val_loss, val_acc = batches.agg(F.avg("loss"), F.sum("right") / F.sum("n")).first()
         history.append((epoch, train_loss, val_loss, val_acc))
-        note(f"{job}: epoch {epoch} train loss {train_loss:.4f} val loss {val_loss:.4f} val acc {val_acc:.4f}")
 
     init = network.init_network([32, n_classes], cfg.seed)
     head, _ = network.train_averaged(train, "path", init, cfg, on_epoch=validate)
-    target = weights_path or job_path(spark, "weights", job, source=tables_dir)
-    network.write_weights(network.weights_frame(spark, head, f"{job}_head"), target)
-    note(f"{job}: head weights written to {target}")
+    val.unpersist()
+    target = weights_path or job_path(spark, "weights", run, source=tables_dir)
+    network.write_weights(network.weights_frame(spark, head, f"{run}_head"), target)
+    store_history(spark, run, history, tables_dir)
+    note(f"{run}: head weights written to {target}")
     return head, parted, history
 
 
+def _species_head(spark: SparkSession, tables_dir: str, feats: DataFrame, run: str, epochs: int, weights_path: str | None):
+    """Head trained on photos whose label is a species id, and those photos with their part."""
+    species = read_species(spark, tables_dir)
+    n_classes = int(species.agg(F.max("species_id")).first()[0]) + 1
+    examples = feats.where(F.col("error").isNull()).join(species.select(F.col("species_id").alias("label")), "label", "left_semi")
+    return _train_head(spark, examples.select("path", "label", "features"), n_classes, run, epochs, weights_path, tables_dir)[:2]
+
+
 def photo_head_train(spark: SparkSession, tables_dir: str, epochs: int = 10,
                      weights_path: str | None = None) -> DataFrame:
     """A new linear head over frozen backbone features of photos whose label is a species id.
 
     Split as in ``exact_split``; softmax cross-entropy, Adam 0.001, batch 32,
-    reshuffled each epoch; predicts the validation fifth.
+    reshuffled each epoch; predicts the validation fifth.  The metrics of all epochs are stored.
     """
-    species = read_species(spark, tables_dir)
-    n_classes = int(species.agg(F.max("species_id")).first()[0]) + 1
-    feats = photo_features(spark, tables_dir).where(F.col("error").isNull())
-    examples = feats.join(species.select(F.col("species_id").alias("label")), "label", "left_semi")
-    head, parted, _ = _train_head(spark, examples.select("path", "label", "features"), n_classes,
-                                  "photo_head_train", epochs, weights_path, tables_dir)
+    head, parted = _species_head(spark, tables_dir, photo_features(spark, tables_dir), "photo_head", epochs, weights_path)
     val = parted.where(F.col("part") == "val")
     return network.score(val, head, "features", ["path", "label"], outputs=("prediction",))
 
 
+def photo_species_assign(spark: SparkSession, tables_dir: str, epochs: int = 10, weights_path: str | None = None) -> DataFrame:
+    """Name the species of every decodable photo that did not train the head, unsorted ones included.
+
+    Only ids in ``plant_species`` are given, the most probable first and the lowest on
+    ties.  Returns path, label (NULL: unsorted), species_id, name, confidence.
+    """
+    feats = photo_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    _report_undecodable(feats, "photo_species_assign", tables_dir)
+    head, parted = _species_head(spark, tables_dir, feats, "photo_species_assign", epochs, weights_path)
+    unseen = feats.where(F.col("error").isNull()).join(parted.where(F.col("part") == "train").select("path"), "path", "left_anti")
+    scored = network.score(unseen, head, "features", ["path", "label"], outputs=("probabilities",))
+    species = read_species(spark, tables_dir).select("species_id", "name")
+    # One id for each output of the head at most.
+    ids = F.array(*[F.lit(row["species_id"]) for row in species.select("species_id").distinct().collect()])
+    choices = F.transform(ids, lambda k: F.struct(F.element_at("probabilities", k + 1).alias("confidence"), (-k).alias("at")))
+    best = scored.select("path", "label", F.array_max(choices).alias("best")).select(
+        "path", "label", (-F.col("best.at")).alias("species_id"), "best.confidence")
+    return best.join(species, "species_id").select("path", "label", "species_id", "name", "confidence")
+
+
 def plant_transfer_train(spark: SparkSession, tables_dir: str, epochs: int = 10,
                          weights_path: str | None = None) -> DataFrame:
     """Transfer learning on plant photos: frozen backbone, new linear head, per-epoch metrics.

@@ -50,6 +50,22 @@ def job_path(spark: SparkSession, *parts: str, source: str | None = None) -> str
     return "/".join([shared_dir(spark), "kiln", *tail])
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, hpath = _file_system(spark, path)
+    return bool(files.exists(hpath))
+
+
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """Size and time of a file or folder, which change when it is replaced or gains files."""
+    files, hpath = _file_system(spark, path)
+    return f"{files.getContentSummary(hpath).getLength()}-{files.getFileStatus(hpath).getModificationTime()}"
+
+
 def require_shared_path(spark: SparkSession, path: str) -> str:
     """Refuse a relative path off local mode, where nodes would not share it."""
     master = spark.sparkContext.master or ""

@@ -43,3 +43,10 @@ def test_ingest_ignores_partitioning_and_row_order(spark, odd_dir):
         bad = sorted(map(tuple, spark.read.parquet(f"{out}/quarantine").collect()))
         outs.append((clean, bad))
     assert outs[0] == outs[1]
+
+
+def test_reading_a_split_leaves_the_clean_table_as_it_is(spark, sf_tiny, tmp_path):
+    di.read_split(spark, sf_tiny, "train", str(tmp_path))
+    files = sorted((str(p), p.stat().st_mtime_ns) for p in tmp_path.rglob("*.parquet") if p.is_file())
+    di.read_split(spark, sf_tiny, "test", str(tmp_path))
+    assert files and sorted((str(p), p.stat().st_mtime_ns) for p in tmp_path.rglob("*.parquet") if p.is_file()) == files
