@@ -14,6 +14,8 @@ from kiln.session import ship_package
 
 SLOT_BITS = 16
 SLOTS = 1 << SLOT_BITS
+# Hashed ids are counted in 2 ** RANGE_BITS ranges for each label.
+RANGE_BITS = 12
 
 
 def gram_slots(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,6 +33,20 @@ def id_remainder(id: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(id.cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def lowest_hashed(labels: DataFrame, per_label: int) -> DataFrame:
+    """``id`` and ``label`` of the ``per_label`` rows of each label whose hashed id is lowest.
+
+    The rows are first counted by label and range of hashes; only ranges that can hold
+    such rows are ranked, so a label that most rows have does not end up in one task.
+    """
+    rows = labels.select("id", "label", F.xxhash64("id").alias("hash")).withColumn("range", F.shiftright("hash", 64 - RANGE_BITS))
+    before = F.sum("count").over(Window.partitionBy("label").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = rows.groupBy("label", "range").count().withColumn("before", before).where(F.coalesce("before", F.lit(0)) < per_label)
+    near = rows.join(F.broadcast(ranges.select("label", "range")), ["label", "range"], "left_semi")
+    place = F.row_number().over(Window.partitionBy("label").orderBy("hash", "id"))
+    return near.withColumn("place", place).where(F.col("place") <= per_label).select("id", "label")
+
+
 def labelled_grams(documents: DataFrame, labels: DataFrame, orders: tuple[int, ...], per_label: int) -> list[tuple[object, np.ndarray, np.ndarray]]:
     """Label, distinct slots and their counts, for at most ``per_label`` texts of each label.
 
@@ -39,8 +55,7 @@ def labelled_grams(documents: DataFrame, labels: DataFrame, orders: tuple[int, .
     sample does not depend on partitioning.  Rows with a NULL id or label are left out.
     """
     ship_package(documents.sparkSession)
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = labels.where("id IS NOT NULL AND label IS NOT NULL").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+    chosen = lowest_hashed(labels.where("id IS NOT NULL AND label IS NOT NULL"), per_label)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -54,7 +69,7 @@ def labelled_grams(documents: DataFrame, labels: DataFrame, orders: tuple[int, .
 
     kind = labels.schema["label"].dataType.simpleString()
     # At most per_label ids of each label: small enough to send to every executor.
-    texts = documents.join(F.broadcast(chosen.select("id", "label")), "id").select("label", "text")
+    texts = documents.join(F.broadcast(chosen), "id").select("label", "text")
     rows = texts.mapInArrow(count, f"label {kind}, slots binary, counts binary").toArrow().to_pylist()
     rows.sort(key=lambda row: (row["label"], row["slots"], row["counts"]))
     return [(row["label"], np.frombuffer(row["slots"], "<i4"), np.frombuffer(row["counts"], "<i4")) for row in rows]
