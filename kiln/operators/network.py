@@ -484,132 +484,77 @@ class AveragedConfig:
     lr: float = 0.001
     dropout: float = 0.0
     seed: int = 12345
-    steps_per_epoch: int | None = None
     shuffle: bool = True
-    # Epochs each task runs before weights are averaged.  Above 1 a task holds
-    # its shard in memory, so use it only with shards of bounded size (see
-    # :func:`shards_for`).
+    # Epochs that each shard runs before weights are averaged.
     local_epochs: int = 1
 
 
-def _shard_epoch(batches: Iterator[pa.RecordBatch], state: dict, data: TrainingData, cfg: AveragedConfig,
-                 epoch: int) -> Iterator[pa.RecordBatch]:
-    """Run one epoch of mini-batch Adam per shard over rows sorted by (shard, order)."""
-    base: DenseNet = state["net"]
-    n_w = base.n_weights
-    results = []
-    current = None  # (shard, weights, adam, rng, carry_x, carry_y, rows, loss_sum, steps)
-
-    def finish(cur):
-        shard, w, adam, _, cx, cy, rows, loss_sum, steps = cur
-        if len(cy) and (cfg.steps_per_epoch is None or steps < cfg.steps_per_epoch):
-            w, adam, rows, loss_sum, steps = _apply_batch(base, w, adam, cur[3], cx, cy, data, cfg, rows, loss_sum,
-                                                          steps)
-        results.append((shard, rows, loss_sum, steps, w, adam))
-
-    for batch in batches:
-        shard_col = batch.column(batch.schema.get_field_index("_shard")).to_numpy(zero_copy_only=False)
-        x_all, ok = batch_matrix(batch, data.input_col, data.width, data.divisor)
-        t = batch.column(batch.schema.get_field_index(data.target_col)).to_numpy(zero_copy_only=False)[ok]
-        y_all = t.astype(np.int64) if data.loss == "softmax" else t.astype(np.float64)
-        shards = shard_col[ok]
-        for shard in np.unique(shards):
-            sel = shards == shard
-            xs, ys = x_all[sel], y_all[sel]
-            if current is None or current[0] != shard:
-                if current is not None:
-                    finish(current)
-                adam = AdamState(state["m"].copy(), state["v"].copy(), state["t"], cfg.lr)
-                rng = np.random.default_rng([cfg.seed, epoch, int(shard)])
-                current = [int(shard), base.flat(), adam, rng, xs[:0], ys[:0], 0, 0.0, 0]
-            cx = np.concatenate([current[4], xs])
-            cy = np.concatenate([current[5], ys])
-            while len(cy) >= cfg.batch_size:
-                if cfg.steps_per_epoch is not None and current[8] >= cfg.steps_per_epoch:
-                    cx, cy = cx[:0], cy[:0]
-                    break
-                bx, by = cx[: cfg.batch_size], cy[: cfg.batch_size]
-                cx, cy = cx[cfg.batch_size:], cy[cfg.batch_size:]
-                w, adam, rows, loss_sum, steps = _apply_batch(base, current[1], current[2], current[3], bx, by, data,
-                                                              cfg, current[6], current[7], current[8])
-                current[1], current[2], current[6], current[7], current[8] = w, adam, rows, loss_sum, steps
-            current[4], current[5] = cx, cy
-    if current is not None:
-        finish(current)
-    for shard, rows, loss_sum, steps, w, adam in results:
-        values = [w, adam.m, adam.v]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([shard] * 3, pa.int32()), pa.array(["w", "m", "v"]),
-             pa.array([rows] * 3, pa.int64()), pa.array([loss_sum] * 3, pa.float64()),
-             pa.array([steps] * 3, pa.int64()), pa.array([adam.t] * 3, pa.int64()),
-             pa.array([np.ascontiguousarray(v, dtype=np.float64).tobytes() for v in values], pa.binary())],
+class _ShardRun:
+    """Weights, moments and sums of one shard while its rows stream by."""
+
+    def __init__(self, shard: int, state: dict, data: InputSpec, cfg: AveragedConfig):
+        self.shard, self.base, self.data, self.cfg = shard, state["net"], data, cfg
+        self.w = self.base.flat()
+        self.adam = AdamState(state["m"].copy(), state["v"].copy(), state["t"], cfg.lr)
+
+    def begin(self, epoch: int) -> None:
+        self.rng = np.random.default_rng([self.cfg.seed, epoch, self.shard])
+        self.held = None
+        self.rows, self.loss_sum, self.steps = 0, 0.0, 0
+
+    def add(self, x: np.ndarray, y: np.ndarray) -> None:
+        """Take a step for every whole mini-batch and hold the rest."""
+        if self.held is not None:
+            x, y = np.concatenate([self.held[0], x]), np.concatenate([self.held[1], y])
+        size = self.cfg.batch_size
+        whole = len(y) // size * size
+        for at in range(0, whole, size):
+            self.step(x[at : at + size], y[at : at + size])
+        self.held = (x[whole:], y[whole:])
+
+    def end(self) -> None:
+        if len(self.held[1]):
+            self.step(*self.held)
+
+    def step(self, x: np.ndarray, y: np.ndarray) -> None:
+        total, grad, _ = loss_and_grad(self.base.with_flat(self.w), x, y, self.data.loss, self.cfg.dropout, self.rng)
+        self.w = self.adam.step(self.w, grad / len(y))
+        self.rows, self.loss_sum, self.steps = self.rows + len(y), self.loss_sum + total / len(y), self.steps + 1
+
+    def result(self) -> pa.RecordBatch:
+        values = [np.ascontiguousarray(v, np.float64).tobytes() for v in (self.w, self.adam.m, self.adam.v)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([self.shard] * 3, pa.int32()), pa.array(["w", "m", "v"]),
+             pa.array([self.rows] * 3, pa.int64()), pa.array([self.loss_sum] * 3, pa.float64()),
+             pa.array([self.steps] * 3, pa.int64()), pa.array([self.adam.t] * 3, pa.int64()), pa.array(values, pa.binary())],
             names=["shard", "kind", "rows", "loss_sum", "steps", "t", "values"])
-    del n_w
-
 
-def _epoch_order(seed: int, epoch: int, keys: list) -> np.ndarray:
-    """Row order of one epoch: md5 hex of ``'<seed>:<epoch>:<key>'``, then key."""
-    import hashlib
 
-    digests = [hashlib.md5(f"{seed}:{epoch}:{k}".encode()).hexdigest() for k in keys]
-    return np.array(sorted(range(len(keys)), key=lambda i: (digests[i], keys[i])), dtype=np.int64)
-
-
-def _shard_local_epochs(batches: Iterator[pa.RecordBatch], state: dict, data: "InputSpec", cfg: "AveragedConfig",
-                        first_epoch: int, n_epochs: int, key: str) -> Iterator[pa.RecordBatch]:
-    """Run ``n_epochs`` epochs per shard on shards held in memory (bounded by shard sizing)."""
-    base: DenseNet = state["net"]
-    parts: dict[int, list] = {}
+def _shard_epochs(batches: Iterator[pa.RecordBatch], state: dict, data: InputSpec, cfg: AveragedConfig) -> Iterator[pa.RecordBatch]:
+    """Mini-batch Adam over rows sorted by shard, epoch and order; sums are those of a shard's last epoch."""
+    run, turn = None, None
     for batch in batches:
-        shard_col = batch.column(batch.schema.get_field_index("_shard")).to_numpy(zero_copy_only=False)
-        x_all, ok = batch_matrix(batch, data.input_col, data.width, data.divisor)
-        t = batch.column(batch.schema.get_field_index(data.target_col)).to_numpy(zero_copy_only=False)[ok]
-        y_all = t.astype(np.int64) if data.loss == "softmax" else t.astype(np.float64)
-        keys = [k for k, good in zip(batch.column(batch.schema.get_field_index(key)).to_pylist(), ok) if good]
-        shards = shard_col[ok]
-        for shard in np.unique(shards):
-            sel = np.flatnonzero(shards == shard)
-            parts.setdefault(int(shard), []).append((x_all[sel], y_all[sel], [keys[i] for i in sel]))
-    for shard in sorted(parts):
-        x = np.concatenate([p[0] for p in parts[shard]])
-        y = np.concatenate([p[1] for p in parts[shard]])
-        keys = [k for p in parts[shard] for k in p[2]]
-        w = base.flat()
-        adam = AdamState(state["m"].copy(), state["v"].copy(), state["t"], cfg.lr)
-        rows, loss_sum, steps = 0, 0.0, 0
-        for epoch in range(first_epoch, first_epoch + n_epochs):
-            rng = np.random.default_rng([cfg.seed, epoch, shard])
-            order = _epoch_order(cfg.seed, epoch, keys) if cfg.shuffle else np.argsort(np.array(keys), kind="stable")
-            rows, loss_sum, steps = 0, 0.0, 0
-            for start in range(0, len(order), cfg.batch_size):
-                if cfg.steps_per_epoch is not None and steps >= cfg.steps_per_epoch:
-                    break
-                idx = order[start: start + cfg.batch_size]
-                w, adam, rows, loss_sum, steps = _apply_batch(base, w, adam, rng, x[idx], y[idx], data, cfg, rows,
-                                                              loss_sum, steps)
-        values = [w, adam.m, adam.v]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([shard] * 3, pa.int32()), pa.array(["w", "m", "v"]),
-             pa.array([rows] * 3, pa.int64()), pa.array([loss_sum] * 3, pa.float64()),
-             pa.array([steps] * 3, pa.int64()), pa.array([adam.t] * 3, pa.int64()),
-             pa.array([np.ascontiguousarray(v, dtype=np.float64).tobytes() for v in values], pa.binary())],
-            names=["shard", "kind", "rows", "loss_sum", "steps", "t", "values"])
-
-
-def _apply_batch(base, w, adam, rng, bx, by, data, cfg, rows, loss_sum, steps):
-    net = base.with_flat(w)
-    total, grad, _ = loss_and_grad(net, bx, by, data.loss, cfg.dropout, rng)
-    w = adam.step(w, grad / len(by))
-    return w, adam, rows + len(by), loss_sum + total / len(by), steps + 1
-
-
-def shards_for(n_rows: int, rows_per_shard: int = 20000, max_shards: int = 256) -> int:
-    """Shard count for shard-averaged training: one shard per ``rows_per_shard`` rows.
-
-    Small inputs train as one sequential stream; large inputs are spread over
-    more shards so each task's epoch stays short.
-    """
-    return int(min(max_shards, max(1, -(-n_rows // rows_per_shard))))
+        x, ok = batch_matrix(batch, data.input_col, data.width, data.divisor)
+        y = batch.column(data.target_col).to_numpy(zero_copy_only=False)[ok].astype(np.int64 if data.loss == "softmax" else np.float64)
+        if not len(y):
+            continue
+        turns = np.stack([batch.column(name).to_numpy(zero_copy_only=False)[ok] for name in ("_shard", "_epoch")], 1)
+        edges = (np.flatnonzero((turns[1:] != turns[:-1]).any(1)) + 1).tolist()
+        for a, b in zip([0, *edges], [*edges, len(y)]):
+            shard, epoch = turns[a].tolist()
+            if (shard, epoch) != turn:
+                if run is not None:
+                    run.end()
+                if run is None or shard != run.shard:
+                    if run is not None:
+                        yield run.result()
+                    run = _ShardRun(shard, state, data, cfg)
+                turn = (shard, epoch)
+                run.begin(epoch)
+            run.add(x[a:b], y[a:b])
+    if run is not None:
+        run.end()
+        yield run.result()
 
 
 # Weight and moment vectors travel as raw float64 bytes: one buffer per vector.
@@ -655,24 +600,16 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
     history = []
     epoch = first_epoch
     while epoch <= cfg.epochs:
-        n_local = max(1, min(cfg.local_epochs, cfg.epochs - epoch + 1))
+        last = min(epoch + max(cfg.local_epochs, 1), cfg.epochs + 1) - 1
         shared = spark.sparkContext.broadcast({"net": net, "m": m, "v": v, "t": t})
-        if n_local > 1:
-            def run(batches, shared=shared, first=epoch, n_local=n_local, spec=data.spec()):
-                yield from _shard_local_epochs(batches, shared.value, spec, cfg, first, n_local, key)
-
-            epoch_rows = base.drop(*extra)
-        else:
-            if cfg.shuffle:
-                order_col = F.md5(seeded_text(cfg.seed, F.lit(epoch), key))
-                epoch_rows = base.sortWithinPartitions("_shard", order_col, key)
-            else:
-                epoch_rows = base.sortWithinPartitions("_shard", *(order or []), key)
+        # Each row comes once for every epoch until the next average; sorting spills to disk if need be.
+        epoch_rows = base.withColumn("_epoch", F.explode(F.sequence(F.lit(epoch), F.lit(last))))
+        places = [F.md5(seeded_text(cfg.seed, "_epoch", key))] if cfg.shuffle else order or []
+        epoch_rows = epoch_rows.sortWithinPartitions("_shard", "_epoch", *places, key).drop(key, *extra)
 
-            def run(batches, shared=shared, epoch=epoch, spec=data.spec()):
-                yield from _shard_epoch(batches, shared.value, spec, cfg, epoch)
+        def run(batches, shared=shared, spec=data.spec()):
+            yield from _shard_epochs(batches, shared.value, spec, cfg)
 
-            epoch_rows = epoch_rows.drop(key, *extra)
         out = epoch_rows.mapInArrow(run, _RESULT_SCHEMA).toArrow().to_pandas()
         shared.unpersist()
         if len(out) == 0:
@@ -690,10 +627,9 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
         t = int(round(float((rows["t"] * rows["rows"]).sum() / max(total, 1.0))))
         steps = rows["steps"].to_numpy(np.float64)
         train_loss = float(rows["loss_sum"].sum() / max(steps.sum(), 1.0))
-        last = epoch + n_local - 1
         history.append((last, train_loss))
         if on_epoch is not None:
             on_epoch(last, net, train_loss)
-        epoch += n_local
+        epoch = last + 1
     base.unpersist()
     return net, (m, v, t), history
