@@ -37,6 +37,19 @@ def test_matches_duckdb(spark, sf_small, odd_dir, name, job, sql):
         assert_same(job(spark, tables), tables, sql, digits=9)
 
 
+def test_scans_with_equal_pixels_are_grouped(spark, sf_tiny, tmp_path):
+    # Made-up copies: ten scans again under new ids, half of them in the other split.
+    scans = spark.read.parquet(f"{sf_tiny}/digit_images.parquet").where("pixels IS NOT NULL")
+    again = scans.orderBy("image_id").limit(10).selectExpr(
+        *[c for c in scans.columns if c not in ("image_id", "split")], "image_id + 1000000 AS image_id",
+        "if(image_id % 2 = 0, 'test', 'train') AS split")
+    scans.unionByName(again).write.parquet(str(tmp_path / "raw"))
+    spark.read.parquet(str(tmp_path / "raw")).toPandas().to_parquet(tmp_path / "digit_images.parquet", coerce_timestamps="us")
+    report = dt.duplicate_pixels_report(spark, str(tmp_path))
+    assert report.count() >= 5
+    assert_same(report, str(tmp_path), dt.DUPLICATE_PIXELS_REPORT_SQL)
+
+
 def test_assemble_refuses_labels_and_names_null_rows(spark):
     df = spark.createDataFrame([(1, 1.0, 0.5, 0.25), (2, 0.0, None, 0.75)], "id long, y_0 double, x_0 double, x_1 double")
     with pytest.raises(ValueError, match="label columns"):
