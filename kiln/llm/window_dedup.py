@@ -55,6 +55,11 @@ def later(hash: np.ndarray, check: np.ndarray, id: np.ndarray) -> np.ndarray:
     return result
 
 
+def parts_of(id: np.ndarray, digest: np.ndarray, parts: int) -> np.ndarray:
+    """The part that each document belongs to; copies with ids of their own go to different parts."""
+    return (mix(mix(id.view(np.uint64)) ^ digest.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
 def _span_rows(id: np.ndarray, digest: np.ndarray, at: np.ndarray, width: int) -> list[pa.Array]:
     """Ids, digests and packed spans of the windows at ``at``, one row per document."""
     order = np.lexsort((at, digest, id))
@@ -108,14 +113,19 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
 
         def judge() -> None:
             values = [np.concatenate([np.frombuffer(row[i], kind) for row in held]) for i, kind in enumerate(KINDS)]
-            hit = later(*values[:3])
-            hits.append([x[hit] for x in values[2:]])
+            hit = np.flatnonzero(later(*values[:3]))
+            id, digest, at = (x[hit] for x in values[2:])
+            # Rows equal in id and text are one document; each of its windows is needed once.
+            order = np.lexsort((at, digest, id))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(id[order]) != 0) | (np.diff(digest[order]) != 0) | (np.diff(at[order]) != 0)
+            hits.append([x[order[new]] for x in (id, digest, at)])
 
         def found() -> pa.RecordBatch:
             """Windows to remove, packed by part of the documents: fewer rows than one for each document."""
             values = [np.concatenate(x) for x in zip(*hits)]
             hits.clear()
-            part = (mix(values[1].view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+            part = parts_of(*values[:2], parts)
             order = np.argsort(part, kind="stable")
             edges = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(order))
             packed = [pa.array([x[order[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()) for x in values]
@@ -124,7 +134,7 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
 
         for batch in batches:
             own = batch.filter(batch.column("spans").is_valid())
-            part = pa.array((mix(own.column("own_digest").to_numpy().view(np.uint64)) % np.uint64(parts)).astype(np.int32))
+            part = pa.array(parts_of(own.column("own_id").fill_null(NO_ID).to_numpy(), own.column("own_digest").to_numpy(), parts))
             yield pa.RecordBatch.from_arrays([part, *[pa.nulls(own.num_rows, pa.binary())] * 3, *own.columns[-3:]], names=hit_names)
             batch = batch.filter(batch.column("hash").is_valid())
             for number, *row in zip(*(column.to_pylist() for column in batch.columns[:6])):

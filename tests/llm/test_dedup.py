@@ -8,11 +8,12 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from kiln.llm import byte_dedup, line_dedup, simhash, window_dedup
 from kiln.llm.components import components
 from kiln.llm.suffix_array import suffix_array
-from tests.llm.rows import SCHEMA, odd_documents, table
+from tests.llm.rows import SCHEMA, odd_documents, passage, table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LAST = 1 << 62
@@ -50,6 +51,20 @@ def test_words_of_windows_seen_with_a_smaller_id_go(spark):
     assert ordered(window_dedup.cut_repeated_windows(table(spark, rows)).collect()) == ordered(expected)
 
 
+def test_windows_of_copied_documents_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(window_dedup, "BUCKET_BYTES", 1 << 8)
+    monkeypatch.setattr(window_dedup, "TEXT_BYTES", 1)
+    body = passage(1, 60)
+    copies = spark.createDataFrame([(i, 7, body) for i in range(200)], "id long, digest long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = window_dedup.repeated_windows(copies, 13).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(row[1] for row in found) == 199
+    assert max(row[1] for row in found) < 100
+
+
 def test_bytes_of_strings_that_start_twice_go(spark):
     rows = odd_documents()
     texts = [(row[1] or "").encode() for row in rows]
