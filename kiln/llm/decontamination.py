@@ -10,19 +10,24 @@ stretches of text at once, as NumPy arrays.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.llm.spans import covered, pack, runs
 from kiln.llm.text_batches import SPACE, WordText, byte_blocks, pieces, row_sums, text_bytes
 from kiln.session import ship_package
 from kiln.sources.tables import read_table
 
-# Bytes of test texts that are sent to every executor at most.
-MAX_TEST_BYTES = 1 << 25
+# Bytes of test texts whose search tables are held at once; larger tests are searched for block by block.
+MAX_TEST_BYTES = 1 << 21
+# Words of a test text that stay in one block.
+BLOCK_WORDS = 1 << 13
+TEXT_KEY = "overlap_text_sha256"
 SHIFT_BITS = 20
 # Windows that start this many bytes apart move in step.
 STRIDE = 1024
@@ -113,8 +118,8 @@ class TestPassages:
         groups = [[w for w in owners if (len(w) < 16) == short] for short in (False, True)]
         self.searchers = [(Searcher(g), np.array([lengths[w] for w in g]), [sorted(owners[w]) for w in g]) for g in groups if g]
 
-    def measure(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
-        """Per text: its words, the words inside a test passage, and the items whose passages occur."""
+    def search(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
+        """First word of each text (one more than texts), whether each word is inside a test passage, and per text the items whose passages occur."""
         words = WordText(data, offsets, WORD_TABLE)
         cover = np.zeros(len(words.starts) + 1, np.int64)
         items: list[set[int]] = [set() for _ in offsets[1:]]
@@ -132,19 +137,99 @@ class TestPassages:
             for pair in np.unique(row * len(searcher.patterns) + number).tolist():
                 items[pair // len(searcher.patterns)].update(owners[pair % len(searcher.patterns)])
         hit = np.cumsum(cover[:-1]) > 0
-        return np.diff(words.rows), row_sums(hit, words.rows), [[self.names[i] for i in sorted(found)] for found in items]
+        return words.rows, hit, [[self.names[i] for i in sorted(found)] for found in items]
+
+    def measure(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
+        """Per text: its words, the words inside a test passage, and the items whose passages occur."""
+        rows, hit, items = self.search(data, offsets)
+        return np.diff(rows), row_sums(hit, rows), items
 
 
 def _passages(tests: DataFrame, width: int, item: str, text: str):
-    """The search tables of a test table, broadcast; refuses tables beyond the size bound."""
+    """The search tables of a test table, broadcast; None if they are too large to be held at once."""
+    ship_package(tests.sparkSession)
     size = tests.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     if size > MAX_TEST_BYTES:
-        raise ValueError(f"{size} bytes of test texts exceed {MAX_TEST_BYTES}; search for them in several calls")
+        return None
     rows = tests.select(F.col(item).cast("string"), F.col(text)).distinct().collect()
-    ship_package(tests.sparkSession)
     return tests.sparkSession.sparkContext.broadcast(TestPassages([tuple(row) for row in rows], width))
 
 
+def _test_blocks(tests: DataFrame, width: int, item: str, text: str) -> Iterator[list[tuple[str | None, str]]]:
+    """All passages of a test table, in blocks of about ``MAX_TEST_BYTES``; long texts are cut, with overlaps of ``width`` - 1 words."""
+    step = BLOCK_WORDS
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            words = WordText(*text_bytes(batch.column("text")), WORD_TABLE)
+            raw, ends, owners, parts = words.text.tobytes(), words.ends(), [], []
+            for row, (first, stop) in enumerate(zip(words.rows[:-1].tolist(), words.rows[1:].tolist())):
+                for word in range(first, max(first + 1, stop - width + 1) if stop > first else first, step):
+                    owners.append(row)
+                    parts.append(raw[words.starts[word] : ends[min(word + step + width - 1, stop) - 1]])
+            yield pa.RecordBatch.from_arrays([batch.column("item").take(pa.array(owners, pa.int64())), pa.array(parts, pa.binary()).cast(pa.string())], names=["item", "text"])
+
+    parts = tests.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).mapInArrow(cut, "item string, text string").distinct()
+    blocks = -(-(parts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // MAX_TEST_BYTES)
+    for block in range(blocks):
+        yield [tuple(row) for row in parts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()]
+
+
+def _text_key(text: str) -> Column:
+    return F.sha2(F.col(text).cast("binary"), 256)
+
+
+def _overlap_by_text(documents: DataFrame, tests: DataFrame, text: str, item: str, item_text: str, width: int) -> DataFrame:
+    """``n_words``, ``n_hit`` and ``items`` of every distinct text that holds a test passage, by the digest of the text.
+
+    The texts are searched once for each block of tests; each task builds the
+    tables of its block.  Words hit in several blocks count once.
+    """
+    spark = documents.sparkSession
+    rows = documents.select(_text_key(text).alias(TEXT_KEY), F.col(text).alias("text"))
+
+    def search_for(block) -> DataFrame:
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables = None
+            for batch in pieces(batches, "text"):
+                tables = tables or TestPassages(block.value, width)
+                first, hit, items = tables.search(*text_bytes(batch.column("text")))
+                where = np.flatnonzero(row_sums(hit, first))
+                spans = [pack(*runs(hit[first[row] : first[row + 1]])) for row in where]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(TEXT_KEY).take(pa.array(where)), pa.array(np.diff(first)[where], pa.int64()), pa.array(spans, pa.binary()), pa.array([items[row] for row in where], pa.list_(pa.string()))],
+                    names=[TEXT_KEY, "n_words", "spans", "items"],
+                )
+
+        return rows.mapInArrow(search, f"{TEXT_KEY} string, n_words long, spans binary, items array<string>")
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = np.concatenate([[0], np.cumsum(batch.column("n_words").to_numpy())]).astype(np.int64)
+            n_hit = row_sums(covered(batch.column("spans"), first), first)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n_hit, pa.int64()), batch.column("items")], names=[TEXT_KEY, "n_words", "n_hit", "items"])
+
+    schema = f"{TEXT_KEY} string, n_words long, n_hit long, items array<string>"
+    blocks = [search_for(spark.sparkContext.broadcast(block)) for block in _test_blocks(tests, width, item, item_text) if block]
+    if not blocks:
+        return spark.createDataFrame([], schema)
+    # Sets, since repeated texts find the same.
+    found = reduce(DataFrame.union, blocks).groupBy(TEXT_KEY, "n_words").agg(F.collect_set("spans").alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    return found.mapInArrow(count, schema)
+
+
+def _word_counts(documents: DataFrame, id: str, text: str) -> DataFrame:
+    """Id, digest of the text and number of words of every document."""
+    rows = documents.select(F.col(id).alias("id"), _text_key(text).alias(TEXT_KEY), F.col(text).alias("text"))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            words = WordText(*text_bytes(batch.column("text")), WORD_TABLE)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.diff(words.rows), pa.int64())], names=["id", TEXT_KEY, "n_words"])
+
+    return rows.mapInArrow(count, T.StructType([*rows.schema.fields[:2], T.StructField("n_words", T.LongType())]))
+
+
 def is_contaminated(n_words: np.ndarray, n_hit: np.ndarray, share: int) -> np.ndarray:
     """Whether at least one in ``share`` words, and one at all, lies in a test passage."""
     return (n_hit > 0) & (share * n_hit >= n_words)
@@ -165,6 +250,13 @@ def test_overlap(
     Repeated rows are judged each; other columns are ignored.
     """
     tables = _passages(tests, width, item, item_text)
+    if tables is None:
+        found = _overlap_by_text(documents, tests, text, item, item_text, width).drop("n_words").withColumnRenamed(TEXT_KEY, "found_key")
+        hit = F.coalesce("n_hit", F.lit(0))
+        return _word_counts(documents, id, text).join(found, F.col(TEXT_KEY) == F.col("found_key"), "left").select(
+            F.col("id").alias(id), "n_words", hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+            ((hit > 0) & (share * hit >= F.col("n_words"))).alias("contaminated"),
+        )
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -188,6 +280,9 @@ test_overlap.__test__ = False
 def drop_contaminated(documents: DataFrame, tests: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", width: int = 13, share: int = 20) -> DataFrame:
     """The documents that ``test_overlap`` finds clean, with all their columns."""
     tables = _passages(tests, width, item, item_text)
+    if tables is None:
+        found = _overlap_by_text(documents, tests, text, item, item_text, width).where(share * F.col("n_hit") >= F.col("n_words"))
+        return documents.join(found.select(TEXT_KEY), _text_key(text) == F.col(TEXT_KEY), "left_anti")
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):

@@ -20,7 +20,10 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_overlap_matches_a_search_for_every_window(spark):
+@pytest.mark.parametrize("held", [1 << 21, 300])
+def test_overlap_matches_a_search_for_every_window(spark, monkeypatch, held):
+    monkeypatch.setattr(decontamination, "MAX_TEST_BYTES", held)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 9, raising=False)
     tests = [(7, passage(1, 40)), (12, passage(2, 25).upper()), (7, passage(1, 40)), (3, "One"), (4, None), (5, ""), (None, "own line"), (8, "never there")]
     rows = odd_documents()
     windows: dict[tuple, set] = {}
