@@ -10,6 +10,11 @@ Each task builds a suffix array over its stretches, cut into blocks that start a
 fixed distances from the anchor.  Suffixes that agree far enough are neighbours in
 it, and a string is repeated if its blocks agree with a neighbour's and so do the
 bytes before its first block.
+
+An anchor inside a passage that very many texts share has more stretches than one
+task can hold, most of them with text of their own at one end.  Strings with such
+an anchor are counted by the sketch too, and those that may repeat are dealt out
+one by one, by their hashes.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.llm.count_sketch import count_repeats, row_bits
-from kiln.llm.rolling import Stretches, byte_codes
+from kiln.llm.rolling import Stretches, byte_codes, mix
 from kiln.llm.spans import DIGEST, covered, cut_texts, pack, runs, text_digest
 from kiln.llm.suffix_array import suffix_array
 from kiln.llm.text_batches import pieces, row_sums, text_bytes
@@ -36,6 +41,12 @@ BLOCK = 32
 CODES = byte_codes(2)
 # Bytes of stretches in one suffix array, unless one anchor has more.
 ARRAY_BYTES = 1 << 22
+# Anchors with more stretches than this have their strings compared one by one.
+MAX_STRETCHES = 1 << 14
+# Columns of what is dealt out: stretches by anchor, and strings by the hashes of their halves (``anchor`` and ``right``).
+SENT = ["anchor", "right", "at", "stretch", "id", DIGEST, "first", "spans"]
+# Share of the texts on which stretches are counted.
+SAMPLE = 1 / 32
 # Bytes of text that are searched for anchors at once.
 TEXT_BYTES = 1 << 21
 
@@ -144,22 +155,122 @@ def repeated_strings(texts: list[bytes], anchors: np.ndarray, width: int) -> tup
     return (np.concatenate(found_rows), np.concatenate(found_at)) if found_rows else (np.empty(0, np.int64), np.empty(0, np.int64))
 
 
+def common_anchors(rows: DataFrame, width: int) -> tuple[np.ndarray, float]:
+    """Hashes of anchors with about ``MAX_STRETCHES`` stretches or more, and how many strings have them, from a sample.
+
+    The choice decides how strings are compared, not which ones are found.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", TEXT_BYTES):
+            hash, _, first, stop, _ = stretches(*text_bytes(batch.column("text")), width)
+            anchor, place, counts = np.unique(hash, return_inverse=True, return_counts=True)
+            strings = np.bincount(place, stop - first - width + 1, len(anchor)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(counts), pa.array(strings)], names=["anchor", "n", "strings"])
+
+    counts = rows.select("text").sample(SAMPLE, 1).mapInArrow(count, "anchor long, n long, strings long").groupBy("anchor").agg(F.sum("n").alias("n"), F.sum("strings").alias("strings"))
+    found = counts.where(F.col("n") >= MAX_STRETCHES * SAMPLE).collect()
+    return np.array([row.anchor for row in found], np.int64).view(np.uint64), sum(row.strings for row in found) / SAMPLE
+
+
+def strings_of(data: np.ndarray, first: np.ndarray, stop: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of both halves, and the position, of every string in the stretches from ``first`` to ``stop``."""
+    sizes = stop - first - width + 1
+    at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    if not len(at):
+        return at.astype(np.uint64), at.astype(np.uint64), at
+    sums, half = Stretches(CODES[data]), at + width // 2
+    return sums.hash(at, half), sums.hash(half, at + width), at
+
+
+def _whole(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(left ^ mix(right))
+
+
+def _send_strings(batch: pa.RecordBatch, offsets: np.ndarray, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
+    """Rows for strings that are compared one by one: spans of those repeated in the batch, and one row for each distinct string."""
+    order = np.lexsort((right, left))
+    left, right, at = left[order], right[order], at[order]
+    head = np.flatnonzero(np.concatenate([[True], (left[1:] != left[:-1]) | (right[1:] != right[:-1])]))
+    copies = np.diff(np.append(head, len(at)))
+    # Equal strings in one batch repeat each other; one of them is sent on, for others to match.
+    solved = np.sort(at[np.repeat(copies > 1, copies)])
+    row = np.searchsorted(offsets, solved, "right") - 1
+    start = np.flatnonzero((np.diff(solved, prepend=-2) > 1) | (np.diff(row, prepend=-1) != 0))
+    last = np.append(start[1:], len(solved))[: len(start)] - 1
+    begin = offsets[row[start]]
+    spans = _solved_spans(batch, row[start], solved[start] - begin, solved[last] + width - begin)
+    yield _span_batch(spans)
+    where = np.searchsorted(offsets, at[head], "right") - 1
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array(left[head].view(np.int64)), pa.array(right[head].view(np.int64)), pa.nulls(len(head), pa.int32()), pa.nulls(len(head), pa.binary()),
+            batch.column("id").take(pa.array(where)), batch.column(DIGEST).take(pa.array(where)), pa.array(at[head] - offsets[where], pa.int32(), mask=copies > 1), pa.nulls(len(head), pa.binary()),
+        ],
+        names=SENT,
+    )
+
+
+def _span_batch(spans: list[pa.Array]) -> pa.RecordBatch:
+    """Spans found within a batch, as rows to send."""
+    blank = [pa.nulls(len(spans[0]), kind) for kind in (pa.int64(), pa.int64(), pa.int32(), pa.binary())]
+    return pa.RecordBatch.from_arrays([*blank, *spans[:2], pa.nulls(len(spans[0]), pa.int32()), spans[2]], names=SENT)
+
+
+class _Strings:
+    """Finds equal strings in sorted batches; the last one of a batch may occur again in the next."""
+
+    def __init__(self, width: int):
+        self.width, self.held, self.known = width, None, False
+
+    def add(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if not batch.num_rows:
+            return
+        table = pa.Table.from_batches([batch] if self.held is None else [self.held, batch]).combine_chunks()
+        left, right = table["anchor"].to_numpy(), table["right"].to_numpy()
+        equal = (left[1:] == left[:-1]) & (right[1:] == right[:-1])
+        twice = np.append(equal, False) | np.append(self.known, equal)
+        yield self._found(table.slice(0, len(left) - 1).filter(pa.array(twice[:-1])))
+        self.held, self.known = table.slice(len(left) - 1).to_batches()[0], bool(twice[-1])
+
+    def end(self) -> Iterator[pa.RecordBatch]:
+        if self.known:
+            yield self._found(pa.Table.from_batches([self.held]))
+
+    def _found(self, table: pa.Table) -> pa.RecordBatch:
+        table = table.filter(table["first"].is_valid())
+        first = table["first"].to_numpy()
+        raw = pack(first, first + self.width)
+        spans = pa.array([raw[a : a + 8] for a in range(0, len(raw), 8)], pa.binary())
+        return pa.RecordBatch.from_arrays([*(pa.array(table[name].to_pylist(), table.schema.field(name).type) for name in ("id", DIGEST)), spans], names=["id", DIGEST, "spans"])
+
+
 def repeated_bytes(rows: DataFrame, width: int) -> DataFrame:
     """Spans of bytes, per ``id`` and ``digest``, covered by strings that also start elsewhere."""
+    common, strings = common_anchors(rows, width)
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in pieces(batches, "text", TEXT_BYTES):
-            yield stretches(*text_bytes(batch.column("text")), width)[0]
+            data, offsets = text_bytes(batch.column("text"))
+            hash, _, first, stop, _ = stretches(data, offsets, width)
+            yield hash
+            if (own := np.isin(hash, common)).any():
+                yield _whole(*strings_of(data, first[own], stop[own], width)[:2])
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    repeated = count_repeats(rows.select("text"), anchors, row_bits(2 * size / (width - ANCHOR)))
-    names = ["anchor", "at", "stretch", "id", DIGEST, "first", "spans"]
+    repeated = count_repeats(rows.select("text"), anchors, row_bits(2 * size / (width - ANCHOR) + strings))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             hash, anchor, first, stop, content = stretches(data, offsets, width)
-            maybe = np.flatnonzero(repeated.value(hash))
+            own = np.isin(hash, common)
+            if own.any():
+                strings = strings_of(data, first[own], stop[own], width)
+                twice = repeated.value(_whole(*strings[:2]))
+                if twice.any():
+                    yield from _send_strings(batch, offsets, *(x[twice] for x in strings), width)
+            maybe = np.flatnonzero(repeated.value(hash) & ~own)
             if not len(maybe):
                 continue
             hash, anchor, first, stop, content = (x[maybe] for x in (hash, anchor, first, stop, content))
@@ -169,21 +280,23 @@ def repeated_bytes(rows: DataFrame, width: int) -> DataFrame:
             solved[one[copies == 1]] = False
             row = np.searchsorted(offsets, first, "right") - 1
             spans = _solved_spans(batch, row[solved], first[solved] - offsets[row[solved]], stop[solved] - offsets[row[solved]])
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(spans[0]), kind) for kind in (pa.int64(), pa.int32(), pa.binary())] + [*spans[:2], pa.nulls(len(spans[0]), pa.int32()), spans[2]], names=names)
+            yield _span_batch(spans)
             raw = data.tobytes()
             where = row[one]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(hash[one].view(np.int64)), pa.array((anchor - first)[one], pa.int32()), pa.array([raw[a:b] for a, b in zip(first[one].tolist(), stop[one].tolist())], pa.binary()),
+                    pa.array(hash[one].view(np.int64)), pa.nulls(len(one), pa.int64()), pa.array((anchor - first)[one], pa.int32()), pa.array([raw[a:b] for a, b in zip(first[one].tolist(), stop[one].tolist())], pa.binary()),
                     batch.column("id").take(pa.array(where)), batch.column(DIGEST).take(pa.array(where)),
                     pa.array((first[one] - offsets[where]), pa.int32(), mask=copies > 1), pa.nulls(len(one), pa.binary()),
                 ],
-                names=names,
+                names=SENT,
             )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        strings = _Strings(width)
         for batch in batches:
+            yield from strings.add(batch.filter(batch.column("right").is_valid()))
             own = batch.filter(batch.column("spans").is_valid())
             yield own.select(["id", DIGEST, "spans"])
             held.append(batch.filter(batch.column("stretch").is_valid()))
@@ -195,12 +308,13 @@ def repeated_bytes(rows: DataFrame, width: int) -> DataFrame:
                 if cut:
                     yield _array_spans(table.slice(0, cut), width)
                     held = table.slice(cut).combine_chunks().to_batches()
+        yield from strings.end()
         if sum(x.num_rows for x in held):
             yield _array_spans(pa.Table.from_batches(held), width)
 
     key = rows.schema["id"].dataType.simpleString()
-    sent = rows.mapInArrow(send, f"anchor long, at int, stretch binary, id {key}, {DIGEST} long, first int, spans binary")
-    return sent.repartition(F.coalesce("anchor", DIGEST)).sortWithinPartitions("anchor").mapInArrow(compare, f"id {key}, {DIGEST} long, spans binary")
+    sent = rows.mapInArrow(send, f"anchor long, right long, at int, stretch binary, id {key}, {DIGEST} long, first int, spans binary")
+    return sent.repartition(F.coalesce("anchor", DIGEST)).sortWithinPartitions("anchor", "right").mapInArrow(compare, f"id {key}, {DIGEST} long, spans binary")
 
 
 def _solved_spans(batch: pa.RecordBatch, row: np.ndarray, first: np.ndarray, stop: np.ndarray) -> list[pa.Array]:

@@ -65,7 +65,25 @@ def test_windows_of_copied_documents_are_spread_over_tasks(spark, monkeypatch):
     assert max(row[1] for row in found) < 100
 
 
-def test_bytes_of_strings_that_start_twice_go(spark):
+def test_strings_of_a_passage_in_many_texts_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(byte_dedup, "MAX_STRETCHES", 50, raising=False)
+    monkeypatch.setattr(byte_dedup, "SAMPLE", 1.0, raising=False)
+    monkeypatch.setattr(byte_dedup, "TEXT_BYTES", 1)
+    shared = passage(1, 60)[:230]
+    texts = spark.createDataFrame([(i, i, f"{passage(i + 10, 40)} {shared} {passage(i + 500, 40)}") for i in range(200)], "id long, digest long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = byte_dedup.repeated_bytes(texts, 200).select("id", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {row.id for row in found} == set(range(200))
+    assert max(Counter(row.part for row in found).values()) < len(found) / 2
+
+
+@pytest.mark.parametrize("most", [1 << 14, 3, 0])
+def test_bytes_of_strings_that_start_twice_go(spark, monkeypatch, most):
+    monkeypatch.setattr(byte_dedup, "MAX_STRETCHES", most, raising=False)
+    monkeypatch.setattr(byte_dedup, "SAMPLE", 1.0, raising=False)
     rows = odd_documents()
     texts = [(row[1] or "").encode() for row in rows]
     starts = Counter(text[k : k + 200] for text in texts for k in range(len(text) - 199))
