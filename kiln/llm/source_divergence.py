@@ -36,7 +36,7 @@ TOP_TERMS = 50
 # Terms that a task counts before it passes the counts on.
 HELD_TERMS = 400_000
 # A comparing task holds the counts of at most this many terms, for two blocks of sources.
-SEGMENT_TERMS, BLOCK_SOURCES = 1 << 16, 16
+SEGMENT_TERMS, BLOCK_SOURCES = 1 << 12, 16
 GROUP = ["lang", "source"]
 
 
