@@ -396,38 +396,53 @@ def full_batch_pass(data: TrainingData, net: DenseNet, with_grad: bool = True, d
                 total, n_correct = _batch_loss(model, x, y, spec.loss)
             sums[:3] += total, n_correct, len(y)
         if sums[2]:
-            yield _pieces({i: sums[at : at + PIECE] for i, at in enumerate(range(0, len(sums), PIECE))})
+            yield _pieces(TaskContext.get().partitionId(), sums)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _summed(batches)
-        if sums:
-            yield _pieces(sums)
-
-    schema = "piece int, values binary"
-    partial = df.select(data.input_col, data.target_col).mapInArrow(run, schema)
-    sums = _summed(partial.repartition("piece").mapInArrow(add_up, schema).toArrow().to_batches())
-    if not sums:
+    vec = _added_up(df.select(data.input_col, data.target_col).mapInArrow(run, PIECES_SCHEMA))
+    if vec is None:
         raise ValueError("no training rows")
-    vec = np.concatenate([sums[i] for i in sorted(sums)])
     loss_sum, n_correct, n_rows = vec[:3]
     return float(loss_sum / n_rows), float(n_correct / n_rows), int(n_rows), vec[3:] / n_rows if with_grad else None
 
 
-def _pieces(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+# A vector of one task or shard, ``source``, in pieces of PIECE values.
+PIECES_SCHEMA = "source int, piece int, values binary"
+
+
+def _pieces(source: int, vector: np.ndarray) -> pa.RecordBatch:
+    parts = [vector[at : at + PIECE].tobytes() for at in range(0, len(vector), PIECE)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
-        names=["piece", "values"])
+        [pa.array([source] * len(parts), pa.int32()), pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
+        names=["source", "piece", "values"])
 
 
 def _summed(batches) -> dict[int, np.ndarray]:
     """Sum of all vectors of each piece."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for piece, values in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for piece, values in zip(batch.column(1).to_pylist(), batch.column(2)):
             sums[piece] = sums.get(piece, 0.0) + np.frombuffer(values.as_buffer())
     return sums
 
 
+def _added_up(parts: DataFrame) -> np.ndarray | None:
+    """Sum of the vectors of all sources; None if there is none.
+
+    Every piece is added up by one task, in the order of the sources, so the result
+    does not depend on which task ends first, and the Spark driver receives one
+    vector however many sources there are.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, values in sorted(_summed(batches).items()):
+            yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([piece], pa.int32()), pa.array([values.tobytes()], pa.binary())],
+                                             names=["source", "piece", "values"])
+
+    ordered = parts.repartition("piece").sortWithinPartitions("piece", "source")
+    sums = _summed(ordered.mapInArrow(add_up, PIECES_SCHEMA).toArrow().to_batches())
+    return np.concatenate([sums[i] for i in sorted(sums)]) if sums else None
+
+
 def sync_steps(data: TrainingData, net: DenseNet, steps: int, adam: AdamState):
     """Full-batch synchronous Adam: one distributed gradient pass per step.
 
@@ -474,12 +489,18 @@ def stepped_epochs(data: TrainingData, key: str, net: DenseNet, epochs: int, ste
 
 # ---------------------------------------------------------------- shard-averaged training
 
+# Rows that one shard of a growing training takes at most, on average.
+SHARD_ROWS = 100_000
+
+
 @dataclass
 class AveragedConfig:
     """Settings of shard-local mini-batch Adam with averaging after each epoch."""
 
     epochs: int = 5
     shards: int = 4
+    # With a number here, there is a shard for every so many rows, and ``shards`` at least.
+    shard_rows: int | None = None
     batch_size: int = 32
     lr: float = 0.001
     dropout: float = 0.0
@@ -522,12 +543,9 @@ class _ShardRun:
         self.rows, self.loss_sum, self.steps = self.rows + len(y), self.loss_sum + total / len(y), self.steps + 1
 
     def result(self) -> pa.RecordBatch:
-        values = [np.ascontiguousarray(v, np.float64).tobytes() for v in (self.w, self.adam.m, self.adam.v)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([self.shard] * 3, pa.int32()), pa.array(["w", "m", "v"]),
-             pa.array([self.rows] * 3, pa.int64()), pa.array([self.loss_sum] * 3, pa.float64()),
-             pa.array([self.steps] * 3, pa.int64()), pa.array([self.adam.t] * 3, pa.int64()), pa.array(values, pa.binary())],
-            names=["shard", "kind", "rows", "loss_sum", "steps", "t", "values"])
+        """Rows, loss, steps, and the row-weighted count of steps, weights and moments, as one vector."""
+        averaged = np.concatenate([[self.adam.t], self.w, self.adam.m, self.adam.v])
+        return _pieces(self.shard, np.concatenate([[self.rows, self.loss_sum, self.steps], self.rows * averaged]))
 
 
 def _shard_epochs(batches: Iterator[pa.RecordBatch], state: dict, data: InputSpec, cfg: AveragedConfig) -> Iterator[pa.RecordBatch]:
@@ -557,10 +575,6 @@ def _shard_epochs(batches: Iterator[pa.RecordBatch], state: dict, data: InputSpe
         yield run.result()
 
 
-# Weight and moment vectors travel as raw float64 bytes: one buffer per vector.
-_RESULT_SCHEMA = "shard int, kind string, rows bigint, loss_sum double, steps bigint, t bigint, values binary"
-
-
 def train_averaged(data: TrainingData, key: str, init: DenseNet, cfg: AveragedConfig,
                    on_epoch=None) -> tuple[DenseNet, list[tuple[int, float]]]:
     """Shard-averaged training from fresh Adam moments; see :func:`train_averaged_state`."""
@@ -573,12 +587,12 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
                          order: list[str] | None = None, first_epoch: int = 1):
     """Shard-local mini-batch Adam epochs, averaged across shards by row count.
 
-    Rows go to ``cfg.shards`` shards by a seeded md5 of ``key``; each epoch
+    Rows go to shards by a seeded md5 of ``key``; each epoch
     orders every shard by the md5 of ``'<seed>:<epoch>:<key>'`` and streams it
     through one task in Arrow batches, so memory stays bounded by the batch
-    size.  After each epoch, weights and Adam moments are averaged by shard
-    row count on the Spark driver (shard count x model size).  Results depend
-    on the shard count and seed, not on the cluster size.  ``on_epoch(epoch,
+    size.  After each epoch, weights and Adam moments are averaged by shard row
+    count on executors, so the Spark driver receives one model however many shards
+    there are.  Results depend on the shard count and seed, not on the cluster size.  ``on_epoch(epoch,
     net, train_loss)`` runs after each epoch, e.g. for validation.  A run that
     starts from the ``moments`` and network of epoch ``first_epoch - 1`` goes on as
     if it had never stopped.
@@ -588,10 +602,11 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
     df = data.df
     spark = df.sparkSession
     ship_package(spark)
-    shard = F.pmod(md5_prefix_int(seeded_text(cfg.seed, F.lit("shard"), key)), F.lit(cfg.shards)).cast("int")
+    shards = cfg.shards if cfg.shard_rows is None else max(cfg.shards, -(-df.count() // cfg.shard_rows))
+    shard = F.pmod(md5_prefix_int(seeded_text(cfg.seed, F.lit("shard"), key)), F.lit(shards)).cast("int")
     extra = [c for c in (order or []) if c not in (key, data.input_col, data.target_col)]
     base = df.select(key, *extra, data.input_col, data.target_col).withColumn("_shard", shard)
-    base = base.repartitionByRange(cfg.shards, "_shard").persist(StorageLevel.MEMORY_AND_DISK)
+    base = base.repartitionByRange(shards, "_shard").persist(StorageLevel.MEMORY_AND_DISK)
     net = init
     if moments is None:
         m, v, t = np.zeros(init.n_weights), np.zeros(init.n_weights), 0
@@ -610,23 +625,15 @@ def train_averaged_state(data: TrainingData, key: str, init: DenseNet, cfg: Aver
         def run(batches, shared=shared, spec=data.spec()):
             yield from _shard_epochs(batches, shared.value, spec, cfg)
 
-        out = epoch_rows.mapInArrow(run, _RESULT_SCHEMA).toArrow().to_pandas()
+        vec = _added_up(epoch_rows.mapInArrow(run, PIECES_SCHEMA))
         shared.unpersist()
-        if len(out) == 0:
+        if vec is None:
             raise ValueError("no training rows")
-        rows = out[out["kind"] == "w"]
-        weights = rows["rows"].to_numpy(np.float64)
-        total = weights.sum()
-        avg = {}
-        for kind in ("w", "m", "v"):
-            part = out[out["kind"] == kind].sort_values("shard")
-            mat = np.vstack([np.frombuffer(x, dtype=np.float64) for x in part["values"]])
-            avg[kind] = (mat * part["rows"].to_numpy(np.float64)[:, None]).sum(axis=0) / max(total, 1.0)
-        net = init.with_flat(avg["w"])
-        m, v = avg["m"], avg["v"]
-        t = int(round(float((rows["t"] * rows["rows"]).sum() / max(total, 1.0))))
-        steps = rows["steps"].to_numpy(np.float64)
-        train_loss = float(rows["loss_sum"].sum() / max(steps.sum(), 1.0))
+        n_rows, loss_sum, steps = vec[:3]
+        mean_t, *vectors = np.split(vec[3:] / n_rows, 1 + np.arange(3) * init.n_weights)
+        weights, m, v = vectors
+        net, t = init.with_flat(weights), int(round(float(mean_t[0])))
+        train_loss = float(loss_sum / max(steps, 1.0))
         history.append((last, train_loss))
         if on_epoch is not None:
             on_epoch(last, net, train_loss)

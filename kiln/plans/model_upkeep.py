@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import network, sampling
-from kiln.plans.digit_training import AVERAGED, DIGIT_SIZES, line_mlp_regressor
+from kiln.plans.digit_training import AVERAGED, DIGIT_SIZES, GROWING, line_mlp_regressor
 from kiln.plans.photo_jobs import photo_head_train
 from kiln.plans.report import note
 from kiln.plans.training_records import read_history
@@ -26,7 +26,7 @@ def digit_model_refresh(spark: SparkSession, tables_dir: str, weights_path: str
     """
     saved = network.read_network(read_table(spark, tables_dir, "net_weights"), "digit_mlp")
     train = network.TrainingData(clean_digits(spark, tables_dir, split="train"), "pixels", "label", divisor=255.0)
-    candidate, _ = network.train_averaged(train, "image_id", network.init_network(DIGIT_SIZES, AVERAGED.seed), AVERAGED)
+    candidate, _ = network.train_averaged(train, "image_id", network.init_network(DIGIT_SIZES, GROWING.seed), GROWING)
     scored = clean_digits(spark, tables_dir, split="test")
     for name, net, keep in (("saved", saved, ["label", "pixels"]), ("candidate", candidate, ["label", "saved"])):
         scored = network.score(scored, net, "pixels", keep, divisor=255.0, outputs=("prediction",)).withColumnRenamed(

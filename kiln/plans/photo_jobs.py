@@ -148,17 +148,17 @@ def backbone_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train_head(spark: SparkSession, examples: DataFrame, n_classes: int, run: str, epochs: int,
-                weights_path: str | None, tables_dir: str, shards: int = 4) -> tuple[network.DenseNet, DataFrame, list[tuple]]:
+                weights_path: str | None, tables_dir: str) -> tuple[network.DenseNet, DataFrame, list[tuple]]:
     """Train on four fifths, validate on the rest in batches of 32, and store weights and history.
 
-    A training batch of 32 is dealt over ``shards`` tasks, so an epoch takes as many
-    steps as in one task; weights are averaged after each epoch.
+    Batches of 32 features train in one task, which takes little memory; above 100,000
+    photos more tasks do so side by side, and their weights are averaged after each epoch.
     """
     parted = sampling.exact_split(examples, "path", sampling.DEFAULT_SEED, 0.8, "train", "val")
     parted = parted.persist(StorageLevel.MEMORY_AND_DISK)
     train = network.TrainingData(parted.where(F.col("part") == "train"), "features", "label", width=32)
     val = sampling.mini_batches(parted.where(F.col("part") == "val"), "path", 32).persist(StorageLevel.MEMORY_AND_DISK)
-    cfg = network.AveragedConfig(epochs=epochs, shards=shards, batch_size=32 // shards, lr=0.001, seed=12345)
+    cfg = network.AveragedConfig(epochs=epochs, shards=1, shard_rows=network.SHARD_ROWS, batch_size=32, lr=0.001, seed=12345)
     history = []
 
     def validate(epoch: int, net: network.DenseNet, train_loss: float) -> None:

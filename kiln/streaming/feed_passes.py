@@ -44,7 +44,7 @@ def train_in_passes(spark: SparkSession, source: str, out_dir: str, epochs: int
     if done:
         net, moments, _ = network.read_state(spark, f"{folder}/state/{done}")
     for epoch in range(done + 1, min(epochs, stop_after or epochs) + 1):
-        cfg = network.AveragedConfig(epochs=epoch, shards=shards, batch_size=1, lr=lr, dropout=dropout, seed=seed)
+        cfg = network.AveragedConfig(epochs=epoch, shards=shards, shard_rows=network.SHARD_ROWS, batch_size=1, lr=lr, dropout=dropout, seed=seed)
         net, moments, _ = network.train_averaged_state(train, "record_id", net, cfg, moments=moments, first_epoch=epoch)
         scored = network.score(held, net, "image", ["record_id", "label"], outputs=("prediction",))
         scored.write.mode("overwrite").parquet(f"{folder}/predictions/epoch={epoch}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators import network
@@ -102,3 +103,38 @@ def test_validated_network_laws(spark, sf_small, tmp_path):
     assert all(0 < r.train_loss < math.inf and 0 < r.val_loss < math.inf for r in rows)
     assert rows[-1].val_accuracy >= 0.6
     assert network.read_weights(spark, str(tmp_path / "w")).count() == 784 * 128 + 128 + 128 * 10 + 10
+
+
+@pytest.mark.parametrize("settings", [
+    {"shards": 4, "epochs": 6}, {"shards": 1, "shard_rows": 200, "epochs": 6},
+    {"shards": 64, "epochs": 60, "local_epochs": 10},  # as many steps in each of the smaller shards
+])
+def test_any_number_of_shards_learns(spark, sf_small, settings):
+    ex = clean_digits(spark, sf_small, split="train").persist()
+    data = network.TrainingData(ex, "pixels", "label", divisor=255.0)
+    cfg = network.AveragedConfig(batch_size=4, lr=0.003, seed=5, **settings)
+    net, history = network.train_averaged(data, "image_id", network.init_network([784, 32, 10], 5), cfg)
+    _, accuracy, _, _ = network.full_batch_pass(data, net, with_grad=False)
+    ex.unpersist()
+    assert accuracy >= 0.9 and history[-1][1] < history[0][1]
+
+
+def test_averages_weigh_shards_by_their_rows(spark, sf_tiny):
+    """One step for each shard from the same start: the average must equal that of steps taken one by one."""
+    from kiln.functions.hashing import md5_prefix_int, seeded_text
+
+    shards = 7
+    shard = F.pmod(md5_prefix_int(seeded_text(5, F.lit("shard"), "image_id")), F.lit(shards))
+    ex = clean_digits(spark, sf_tiny, split="train").withColumn("shard", shard)
+    init = network.init_network([784, 8, 10], 5)
+    cfg = network.AveragedConfig(epochs=1, shards=shards, batch_size=10**6, seed=5)
+    net, _ = network.train_averaged(network.TrainingData(ex, "pixels", "label", divisor=255.0), "image_id", init, cfg)
+    expected, total = np.zeros(init.n_weights), 0
+    for own in range(shards):
+        rows = ex.where(F.col("shard") == own).collect()
+        if rows:
+            x = np.stack([np.frombuffer(row.pixels, np.uint8) for row in rows]) / 255
+            _, grad, _ = network.loss_and_grad(init, x, np.array([row.label for row in rows]))
+            expected += len(rows) * network.AdamState.zeros(init.n_weights).step(init.flat(), grad / len(rows))
+            total += len(rows)
+    assert np.allclose(net.flat(), expected / total, atol=1e-9)
