@@ -472,15 +472,18 @@ def stepped_epochs(data: TrainingData, key: str, net: DenseNet, epochs: int, ste
     """
     history, w = [], net.flat()
     for epoch in range(1, epochs + 1):
-        turn = F.pmod(F.xxhash64(F.lit(epoch), F.col(key)), F.lit(steps))
+        turn = F.pmod(F.xxhash64(F.lit(epoch), F.col(key)), F.lit(steps)).alias("_step")
+        # Every task keeps its rows in the order of the steps, so that a step passes over the cached batches of others.
+        rows = data.df.select(data.input_col, data.target_col, turn).sortWithinPartitions("_step").persist(StorageLevel.MEMORY_AND_DISK)
         losses = []
         # A few rows may leave steps without any.
-        for step in sorted(row[0] for row in data.df.select(turn).distinct().collect()):
-            part = replace(data, df=data.df.where(turn == step))
+        for step in sorted(row[0] for row in rows.select("_step").distinct().collect()):
+            part = replace(data, df=rows.where(F.col("_step") == step))
             loss, _, _, grad = full_batch_pass(part, net, dropout=dropout, seed=seed + epoch * steps + step)
             w = adam.step(w, grad)
             net = net.with_flat(w)
             losses.append(loss)
+        rows.unpersist()
         history.append((epoch, float(np.mean(losses)) if losses else float("nan")))
         if on_epoch is not None:
             on_epoch(epoch, net, history[-1][1])

@@ -1,17 +1,17 @@
 """Splits, prefixes, shuffles and batches that do not depend on partitioning.
 
-Anything that needs a global position (a prefix of the first k rows, an
-exact-size split, consecutive batches) is ranked with :func:`global_rank`:
-keys are sorted in ranges, each range is counted, and the running offsets of
-the ranges (one number per range) are added to each key's place in its range.  No step puts all
-rows in one task, unlike a window without ``partitionBy``, and the ranks are
-a function of the data alone.
+Anything that needs a global position (a prefix of the first k rows, an exact-size
+split, consecutive batches) counts the rows in ranges of the sort key and sorts only
+within a range.  No step puts all rows in one task, unlike a window without
+``partitionBy``, and the results are a function of the data alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from kiln.functions.hashing import seeded_text, split_bucket
 from kiln.session import shared_dir
@@ -65,15 +65,72 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "rank",
     return df.join(ranks, order).select(*df.columns, rank_col)
 
 
+# Rows of a range that are sorted together, on average, and the most ranges there can be.
+RANGE_ROWS, MOST_RANGES = 1_000_000, 10_000
+# Parts that a span of numbers is cut into when looking for one place in it.
+PARTS = 4096
+
+
+def rank_by_number(df: DataFrame, number: str, order: list[str], rank_col: str = "rank", groups: list[str] | None = None,
+                   counted: DataFrame | None = None) -> DataFrame:
+    """Append ``rank_col``: the 0-based place of each row in ``order``, within each of a few ``groups``.
+
+    ``number`` is a numeric column that grows with ``order``.  Quantiles of it cut the
+    rows into ranges; counting the ranges gives the place of each range's first row, and
+    rows are sorted only within their range.  They move across the cluster once.
+    ``order`` must be unique within a group, so the result depends on the data alone.
+    Where ``df`` is costly, ``counted`` is a cheaper table with the same numbers and groups.
+    """
+    groups = groups or []
+    at = F.col(number).cast("double")
+    counted = df if counted is None else counted
+    n = counted.count()
+    ranges = min(-(-n // RANGE_ROWS), MOST_RANGES)
+    cuts = counted.select(at.alias("_at")).approxQuantile("_at", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    ranged = df.withColumn("_range", F.lit(0.0))
+    before = F.lit(0)
+    if len(splits) > 2:
+        bucketizer = Bucketizer(splits=splits, inputCol="_at", outputCol="_range")
+        ranged, sizes = (bucketizer.transform(rows.withColumn("_at", at)).drop("_at") for rows in (df, counted))
+        sizes = sizes.groupBy(*groups, "_range").count()
+        earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        starts = sizes.select(*groups, "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+        # One row for each range of each group.
+        ranged, before = ranged.join(F.broadcast(starts), [*groups, "_range"]), F.col("_before")
+    place = F.row_number().over(Window.partitionBy(*groups, "_range").orderBy(*order)) - 1
+    return ranged.withColumn(rank_col, before + place).select(*df.columns, rank_col)
+
+
+def key_at(df: DataFrame, number: Column, order: list[str], place: int) -> Row:
+    """The columns ``order`` of the row at 0-based ``place`` in that order.
+
+    ``number`` is a whole number that grows with ``order``.  Counting the rows in parts
+    of its span tells which part holds the place; that part is cut again until few
+    rows are left to sort.
+    """
+    rows = df.select(*order, number.cast("decimal(20,0)").alias("_at"))
+    low, high = (int(value) for value in rows.agg(F.min("_at"), F.max("_at")).first())
+    while True:
+        width = -(-(high - low + 1) // PARTS)
+        counts = rows.groupBy(F.expr(f"(_at - {low}BD) DIV {width}BD").alias("part")).count().collect()
+        for number_of_part, count in sorted(map(tuple, counts)):
+            if place < count:
+                break
+            place -= count
+        low, high = low + number_of_part * width, min(high, low + (number_of_part + 1) * width - 1)
+        rows = rows.where(f"_at BETWEEN {low}BD AND {high}BD")
+        if count <= PARTS or width == 1:
+            return rows.select(*order).orderBy(*order).offset(place).first()
+
+
 def head_percent(df: DataFrame, key: str, pct: float) -> DataFrame:
-    """The ``round(n * pct / 100)`` rows (halves up) with the smallest ``key``."""
+    """The ``round(n * pct / 100)`` rows (halves up) with the smallest ``key``, a whole number."""
     n = df.count()
-    k = int(n * pct / 100.0 + 0.5)
+    k = min(int(n * pct / 100.0 + 0.5), n)
     if k <= 0:
         return df.limit(0)
-    # The last key kept is found on keys alone, so that it can filter the scan.
-    last = global_rank(df.select(key), [key], "_rank").where(F.col("_rank") == min(k, n) - 1).first()
-    return df.where(F.col(key) <= F.lit(last[key]))
+    return df.where(F.col(key) <= F.lit(key_at(df, F.col(key), [key], k - 1)[key]))
 
 
 def exact_split(df: DataFrame, key: str, seed: int = DEFAULT_SEED, fraction: float = 0.8,
@@ -82,12 +139,13 @@ def exact_split(df: DataFrame, key: str, seed: int = DEFAULT_SEED, fraction: flo
 
     Rows are ordered by the lower-case hex md5 of ``'<seed>:<key>'``, then by key.
     """
-    keyed = df.withColumn("_h", F.md5(seeded_text(seed, key)))
-    n = keyed.count()
-    cut = int(fraction * n)
-    ranked = global_rank(keyed, ["_h", key], "_rank")
-    part = F.when(F.col("_rank") < cut, F.lit(train_name)).otherwise(F.lit(rest_name))
-    return ranked.withColumn("part", part).drop("_h", "_rank")
+    hashed = F.md5(seeded_text(seed, key))
+    cut = int(fraction * df.count())
+    if cut <= 0:
+        return df.withColumn("part", F.lit(rest_name))
+    last = key_at(df.select(key, hashed.alias("_h")), F.conv(F.substring("_h", 1, 15), 16, 10), ["_h", key], cut - 1)
+    within = (hashed < last["_h"]) | ((hashed == last["_h"]) & (F.col(key) <= F.lit(last[key])))
+    return df.withColumn("part", F.when(within, F.lit(train_name)).otherwise(F.lit(rest_name)))
 
 
 def epoch_order_key(seed: int, epoch: Column | int, key: str) -> Column:
@@ -100,20 +158,18 @@ def epoch_shuffle(df: DataFrame, key: str, epochs: int, seed: int = DEFAULT_SEED
     """One row per epoch and row with ``position``: 1-based place in that epoch's order.
 
     The order is the md5 of ``'<seed>:<epoch>:<key>'``, ties broken by key.
-    Ranking is partitioned by epoch and range-split within each epoch.
     """
     per_epoch = df.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), key)
     keyed = per_epoch.withColumn("_h", epoch_order_key(seed, F.col("epoch"), key))
-    ranked = global_rank(keyed, ["epoch", "_h", key], "_rank")
-    first = ranked.groupBy("epoch").agg(F.min("_rank").alias("_first"))
-    # One row per epoch (a parameter), so it is broadcast.
-    return ranked.join(F.broadcast(first), "epoch").select(
-        "epoch", key, (F.col("_rank") - F.col("_first") + 1).alias("position"))
+    keyed = keyed.withColumn("_at", F.conv(F.substring("_h", 1, 12), 16, 10).cast("long"))
+    ranked = rank_by_number(keyed, "_at", ["_h", key], "_rank", ["epoch"])
+    return ranked.select("epoch", key, (F.col("_rank") + 1).alias("position"))
 
 
 def mini_batches(df: DataFrame, key: str, size: int = 32) -> DataFrame:
     """Append ``batch_id = rank div size`` for rows ranked by ``key``."""
-    ranked = global_rank(df, [key], "_rank")
+    numeric = isinstance(df.schema[key].dataType, NumericType)
+    ranked = rank_by_number(df, key, [key], "_rank") if numeric else global_rank(df, [key], "_rank")
     return ranked.withColumn("batch_id", F.floor(F.col("_rank") / size).cast("bigint")).drop("_rank")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kiln.operators import metrics, network, sampling
 from kiln.plans.report import note
 from kiln.session import job_path
-from kiln.sources.digits import digit_examples, one_row_per_copy, read_digits
+from kiln.sources.digits import clean_digits, digit_examples, one_row_per_copy, read_digits
 from kiln.sources.tables import read_table
 
 DIGIT_MODEL = "digit_mlp"
@@ -94,11 +94,9 @@ def epoch_metrics(spark: SparkSession, tables_dir: str, batch_size: int = 32) ->
     rows = parted.select(
         "image_id", "part", metrics.correct().alias("ok"),
         metrics.row_cross_entropy_probs(F.col("probabilities"), F.col("label")).alias("loss"))
-    ranked = sampling.global_rank(rows, ["part", "image_id"], "_rank")
-    first = ranked.groupBy("part").agg(F.min("_rank").alias("_first"))
-    # One row per part (train, test), so it is broadcast.
-    ranked = ranked.join(F.broadcast(first), "part").withColumn(
-        "batch_id", F.floor((F.col("_rank") - F.col("_first")) / batch_size))
+    ids = sampling.hash_split(clean_digits(spark, tables_dir, columns=("image_id",)), "image_id")
+    ranked = sampling.rank_by_number(rows, "image_id", ["image_id"], "_rank", ["part"], counted=ids).withColumn(
+        "batch_id", F.floor(F.col("_rank") / batch_size))
     batches = ranked.groupBy("part", "batch_id").agg(
         F.avg("loss").alias("batch_loss"), F.count("*").alias("n"), F.sum("loss").alias("loss_sum"),
         F.sum("ok").alias("n_ok"))

@@ -138,3 +138,23 @@ def test_averages_weigh_shards_by_their_rows(spark, sf_tiny):
             expected += len(rows) * network.AdamState.zeros(init.n_weights).step(init.flat(), grad / len(rows))
             total += len(rows)
     assert np.allclose(net.flat(), expected / total, atol=1e-9)
+
+
+def test_stepped_epochs_use_each_row_once(spark):
+    """Two epochs of three steps must equal the same steps taken one by one."""
+    rows = spark.range(60).select("id", F.array((F.col("id") / 60)).alias("x"), (F.col("id") / 30).alias("y"))
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda values: reads.add(1) or values, "array<double>")
+    data = network.TrainingData(rows.withColumn("x", counted("x")), "x", "y", width=1, loss="mse")
+    init = network.init_network([1, 4, 1], 2)
+    net, history = network.stepped_epochs(data, "id", init, 2, 3, network.AdamState.zeros(init.n_weights, lr=0.01))
+    assert reads.value == 2 * 60  # once for each epoch
+    adam, w, losses = network.AdamState.zeros(init.n_weights, lr=0.01), init.flat(), []
+    for epoch in (1, 2):
+        turns = rows.withColumn("turn", F.pmod(F.xxhash64(F.lit(epoch), "id"), F.lit(3))).collect()
+        for step in range(3):
+            own = [row for row in turns if row.turn == step]
+            total, grad, _ = network.loss_and_grad(init.with_flat(w), np.array([row.x for row in own]), np.array([row.y for row in own]), "mse")
+            w = adam.step(w, grad / len(own))
+            losses.append(total / len(own))
+    assert np.allclose(net.flat(), w, atol=1e-9) and np.allclose([loss for _, loss in history], np.reshape(losses, (2, 3)).mean(1))

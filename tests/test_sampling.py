@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators import sampling
@@ -22,6 +23,27 @@ def test_global_rank_is_a_permutation_and_partition_free(spark):
     assert [k for k, _ in ranks[0]] == ordered and [r for _, r in ranks[0]] == list(range(1000))
 
 
+@pytest.mark.parametrize("rows,ranges", [(1_000_000, 10_000), (30, 10_000), (1, 7)])
+def test_rank_by_number_in_any_ranges(spark, monkeypatch, rows, ranges):
+    monkeypatch.setattr(sampling, "RANGE_ROWS", rows)
+    monkeypatch.setattr(sampling, "MOST_RANGES", ranges)
+    # Half of the rows share one number; the second key orders them.
+    df = _ids(spark, 400).withColumn("n", F.when(F.col("k") < 50_000, F.col("k")).otherwise(F.lit(50_000)))
+    out = sampling.rank_by_number(df.repartition(5), "n", ["n", "k"], "r", ["label"], counted=df.drop("k")).collect()
+    for label in range(10):
+        own = sorted((row.n, row.k, row.r) for row in out if row.label == label)
+        assert [r for *_, r in own] == list(range(40))
+
+
+@pytest.mark.parametrize("parts", [4096, 3])
+def test_key_at_any_place(spark, monkeypatch, parts):
+    monkeypatch.setattr(sampling, "PARTS", parts)
+    df = spark.createDataFrame([(k,) for k in [-(2**63), -5, -5, 0, 1, 2, 3, 4, 2**62, 2**63 - 1]], "k long").cache()
+    keys = [row.k for row in df.orderBy("k").collect()]
+    for place in (0, 1, 2, 6, 8, 9):
+        assert sampling.key_at(df, F.col("k"), ["k"], place).k == keys[place]
+
+
 def test_head_percent_rounds_halves_up(spark):
     df = spark.range(25).withColumnRenamed("id", "k")
     assert sampling.head_percent(df, "k", 10).count() == 3
