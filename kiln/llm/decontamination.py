@@ -282,7 +282,10 @@ def drop_contaminated(documents: DataFrame, tests: DataFrame, text: str = "text"
     tables = _passages(tests, width, item, item_text)
     if tables is None:
         found = _overlap_by_text(documents, tests, text, item, item_text, width).where(share * F.col("n_hit") >= F.col("n_words"))
-        return documents.join(found.select(TEXT_KEY), _text_key(text) == F.col(TEXT_KEY), "left_anti")
+        key = TEXT_KEY
+        while key in map(str.lower, documents.columns):
+            key += "_"
+        return documents.join(found.select(F.col(TEXT_KEY).alias(key)), _text_key(text) == F.col(key), "left_anti")
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):

@@ -54,11 +54,13 @@ def fit_language(sample: list[tuple[str, np.ndarray, np.ndarray]], size: int = 1
     """Train on (language, distinct slots, counts) rows.
 
     Every fifth text is left out to temper the probabilities and to find the
-    lowest ``bound`` at which accepted predictions are right with ``precision``.
+    lowest ``bound`` at which accepted predictions are right with ``precision``;
+    with fewer than 50 texts, all of them serve for both.  Without any text, the model
+    finds no language.
     """
     languages = sorted({language for language, *_ in sample})
     if not languages:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel([UNDETERMINED], np.zeros((SLOTS, 1), np.float32), np.zeros(1))
     truth = np.array([languages.index(language) for language, *_ in sample])
     shares = [counts / max(counts.sum(), 1) for *_, counts in sample]
     random = np.random.default_rng(seed)
@@ -101,7 +103,8 @@ def identify_language(documents: DataFrame, model: LanguageModel, id: str = "doc
     """Columns: the id, ``lang_pred``, ``score`` (its probability) and ``reliable``.
 
     ``reliable`` is false where the probability is below the model's bound.  NULL
-    texts and texts without a letter are ``und`` with score 0.  Repeated rows are
+    texts and texts without a letter are ``und`` with score 0, and so are all texts if
+    the model learned from none.  Repeated rows are
     judged each; other columns are ignored.
     """
     ship_package(documents.sparkSession)
@@ -118,7 +121,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, id: str = "doc
                 sums += row_sums(model.logits[slots], starts)
                 counts += np.diff(starts)
             chances = model.chances(sums / np.maximum(counts, 1)[:, None])
-            letters = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool)
+            letters = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool) & (model.languages != [UNDETERMINED])
             best, score = np.where(letters, chances.argmax(1), len(model.languages)), np.where(letters, chances.max(1), 0.0)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(letters & (score >= model.bound))], names=[id, "lang_pred", "score", "reliable"])
 
