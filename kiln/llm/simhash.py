@@ -154,11 +154,22 @@ def near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text", wi
 def drop_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Of each group of near-copies the document with the smallest id, with all its columns.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Rows without an id come after all others, those with the same text as one document.
+    Of repeated rows (equal id and text) one stays, the smallest in the order of its
+    columns; different texts under one id stay or go together.
     """
-    copies = near_copies(documents, id, text, width, max_bits)
-    extra = copies.where(F.col("component_id") != F.col(id)).select(F.col(id).alias("extra")).distinct()
-    return documents.join(extra, documents[id] == extra["extra"], "left_anti")
+    key = "near_copy_key"
+    while key in map(str.lower, documents.columns):
+        key += "_"
+    # Ids are far below these stand-ins.
+    keyed = documents.withColumn(key, F.coalesce(F.col(id).cast("long"), F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62)))
+    copies = near_copies(keyed, key, text, width, max_bits).select(key, "print", "component_id").checkpoint()
+    kept = keyed.join(copies.where(F.col("component_id") != F.col(key)).select(key).distinct(), key, "left_anti")
+    repeated = copies.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
+        return kept.select(*documents.columns)
+    one = kept.join(repeated, key, "left_semi").groupBy(key, F.sha2(F.col(text).cast("binary"), 256)).agg(F.min(F.struct(*documents.columns)).alias("row"))
+    return kept.join(repeated, key, "left_anti").select(*documents.columns).unionByName(one.select("row.*"))
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,7 +137,10 @@ def test_near_copies_match_all_pairs(spark):
     assert ordered(simhash.near_copies(documents).collect()) == ordered(expected)
     kept = simhash.drop_near_copies(documents)
     assert kept.columns == documents.columns
-    assert {row[0] for row in kept.collect()} == {row[0] for row, g in zip(rows, group) if row[0] in (None, g)} - {i for i in (3000,) if any(r[0] == i != g for r, g in zip(rows, group))}
+    # The row without an id is a copy of the first document, and goes; so does the repeated row.
+    wanted = {row[0] for row, g in zip(rows, group) if row[0] == g} - {i for i in (3000,) if any(r[0] == i != g for r, g in zip(rows, group))}
+    left = [(row[0], row[1]) for row in kept.collect()]
+    assert {id for id, _ in left} == wanted and len(set(left)) == len(left)
 
 
 @pytest.mark.parametrize("links,expected", [

@@ -134,3 +134,13 @@ def test_pipeline(spark, sf_tiny, texts):
     assert copies.where(F.col("doc_id").isin(list(left))).count() == len(left)
     tokens = {row.doc_id: row for row in corpus_pipeline.run(spark, sf_tiny).collect()}
     assert set(tokens) == left and all(row.n_tokens == len(row.token_ids) for row in tokens.values())
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    """Repeated rows and rows without an id are copies like any other; the texts are made up."""
+    text, other, lonely = (" ".join(f"{word}{k}" for k in range(60)) for word in ("alpha", "beta", "gamma"))
+    rows = [(5, text, "b"), (5, text, "a"), (None, text, "c"), (7, text, "d"), (9, other, "e"), (None, lonely, "g"), (None, lonely, "f"), (9, lonely[:9], "h")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, near_copy_key string").repartition(3)
+    found = simhash.drop_near_copies(table)
+    assert found.columns == table.columns
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([(5, text, "a"), (9, other, "e"), (9, lonely[:9], "h"), (None, lonely, "f")], key=repr)
