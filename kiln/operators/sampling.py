@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, LongType, NumericType, StructField, StructType
 
 from kiln.functions.hashing import seeded_text, split_bucket
 from kiln.session import shared_dir
@@ -65,41 +65,38 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "rank",
     return df.join(ranks, order).select(*df.columns, rank_col)
 
 
-# Rows of a range that are sorted together, on average, and the most ranges there can be.
-RANGE_ROWS, MOST_RANGES = 1_000_000, 10_000
 # Parts that a span of numbers is cut into when looking for one place in it.
 PARTS = 4096
 
 
+_RANGE_START = [StructField("_range", DoubleType()), StructField("_before", LongType())]
+
+
 def rank_by_number(df: DataFrame, number: str, order: list[str], rank_col: str = "rank", groups: list[str] | None = None,
                    counted: DataFrame | None = None) -> DataFrame:
     """Append ``rank_col``: the 0-based place of each row in ``order``, within each of a few ``groups``.
 
     ``number`` is a numeric column that grows with ``order``.  Quantiles of it cut the
     rows into ranges; counting the ranges gives the place of each range's first row, and
-    rows are sorted only within their range.  They move across the cluster once.
+    rows are sorted only within their range.  There are as many ranges as shuffle partitions.
     ``order`` must be unique within a group, so the result depends on the data alone.
     Where ``df`` is costly, ``counted`` is a cheaper table with the same numbers and groups.
     """
     groups = groups or []
     at = F.col(number).cast("double")
     counted = df if counted is None else counted
-    n = counted.count()
-    ranges = min(-(-n // RANGE_ROWS), MOST_RANGES)
-    cuts = counted.select(at.alias("_at")).approxQuantile("_at", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    ranged = df.withColumn("_range", F.lit(0.0))
-    before = F.lit(0)
-    if len(splits) > 2:
-        bucketizer = Bucketizer(splits=splits, inputCol="_at", outputCol="_range")
-        ranged, sizes = (bucketizer.transform(rows.withColumn("_at", at)).drop("_at") for rows in (df, counted))
-        sizes = sizes.groupBy(*groups, "_range").count()
-        earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        starts = sizes.select(*groups, "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
-        # One row for each range of each group.
-        ranged, before = ranged.join(F.broadcast(starts), [*groups, "_range"]), F.col("_before")
+    ranges = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cuts = counted.select(at.alias("_number")).approxQuantile("_number", [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    bucketizer = Bucketizer(splits=[float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")], inputCol="_number", outputCol="_range")
+    ranged, sizes = (bucketizer.transform(rows.withColumn("_number", at)).drop("_number") for rows in (df, counted))
+    # One number for each range of each group goes through the Spark driver.
+    sizes, before, starts = sizes.groupBy(*groups, "_range").count(), {}, []
+    for *group, part, count in sorted(map(tuple, sizes.collect())):
+        starts.append((*group, part, before.get(tuple(group), 0)))
+        before[tuple(group)] = starts[-1][-1] + count
+    starts = df.sparkSession.createDataFrame(starts, StructType([*(df.schema[name] for name in groups), *_RANGE_START]))
     place = F.row_number().over(Window.partitionBy(*groups, "_range").orderBy(*order)) - 1
-    return ranged.withColumn(rank_col, before + place).select(*df.columns, rank_col)
+    return ranged.join(F.broadcast(starts), [*groups, "_range"]).withColumn(rank_col, F.col("_before") + place).select(*df.columns, rank_col)
 
 
 def key_at(df: DataFrame, number: Column, order: list[str], place: int) -> Row:

@@ -23,10 +23,15 @@ def test_global_rank_is_a_permutation_and_partition_free(spark):
     assert [k for k, _ in ranks[0]] == ordered and [r for _, r in ranks[0]] == list(range(1000))
 
 
-@pytest.mark.parametrize("rows,ranges", [(1_000_000, 10_000), (30, 10_000), (1, 7)])
-def test_rank_by_number_in_any_ranges(spark, monkeypatch, rows, ranges):
-    monkeypatch.setattr(sampling, "RANGE_ROWS", rows)
-    monkeypatch.setattr(sampling, "MOST_RANGES", ranges)
+@pytest.fixture(params=[1, 7, 300])
+def shuffle_partitions(spark, request):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_rank_by_number_in_any_ranges(spark, shuffle_partitions):
     # Half of the rows share one number; the second key orders them.
     df = _ids(spark, 400).withColumn("n", F.when(F.col("k") < 50_000, F.col("k")).otherwise(F.lit(50_000)))
     out = sampling.rank_by_number(df.repartition(5), "n", ["n", "k"], "r", ["label"], counted=df.drop("k")).collect()
