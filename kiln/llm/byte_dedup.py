@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.llm.count_sketch import count_repeats, row_bits
-from kiln.llm.rolling import Stretches, byte_codes, mix
+from kiln.llm.count_sketch import Repeated, send_repeated
+from kiln.llm.rolling import Stretches, byte_codes, mix, window_minima
 from kiln.llm.spans import DIGEST, covered, cut_texts, pack, runs, text_digest
 from kiln.llm.suffix_array import suffix_array
 from kiln.llm.text_batches import pieces, row_sums, text_bytes
@@ -51,17 +51,6 @@ SAMPLE = 1 / 32
 TEXT_BYTES = 1 << 21
 
 
-def _window_minima(values: np.ndarray, size: int) -> np.ndarray:
-    """Smallest of each ``size`` consecutive values."""
-    padded = np.full(-(-len(values) // size) * size, np.iinfo(values.dtype).max, values.dtype)
-    padded[: len(values)] = values
-    blocks = padded.reshape(-1, size)
-    forward = np.minimum.accumulate(blocks, 1).ravel()
-    backward = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    count = len(values) - size + 1
-    return np.minimum(backward[:count], forward[size - 1 : size - 1 + count])
-
-
 def stretches(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Anchor hash, anchor position, first byte and one past the last byte of every stretch, and its hash.
 
@@ -76,7 +65,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     # Low bits hold the position, so that of equal hashes the first one counts; as
     # many in every batch, so that equal strings get the same anchor.
     bits = np.uint64(max(len(data).bit_length(), 24))
-    lowest = _window_minima((hashes >> bits << bits) | at.astype(np.uint64), width - ANCHOR + 1)
+    lowest = window_minima((hashes >> bits << bits) | at.astype(np.uint64), width - ANCHOR + 1)
     anchor = (lowest & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
     whole = np.zeros(len(data) + 1, np.int64)
     long = np.diff(offsets) >= width
@@ -258,19 +247,18 @@ def repeated_bytes(rows: DataFrame, width: int) -> DataFrame:
                 yield _whole(*strings_of(data, first[own], stop[own], width)[:2])
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    repeated = count_repeats(rows.select("text"), anchors, row_bits(2 * size / (width - ANCHOR) + strings))
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterable[pa.RecordBatch], repeated: Repeated) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", TEXT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             hash, anchor, first, stop, content = stretches(data, offsets, width)
             own = np.isin(hash, common)
             if own.any():
                 strings = strings_of(data, first[own], stop[own], width)
-                twice = repeated.value(_whole(*strings[:2]))
+                twice = repeated(_whole(*strings[:2]))
                 if twice.any():
                     yield from _send_strings(batch, offsets, *(x[twice] for x in strings), width)
-            maybe = np.flatnonzero(repeated.value(hash) & ~own)
+            maybe = np.flatnonzero(repeated(hash) & ~own)
             if not len(maybe):
                 continue
             hash, anchor, first, stop, content = (x[maybe] for x in (hash, anchor, first, stop, content))
@@ -313,7 +301,8 @@ def repeated_bytes(rows: DataFrame, width: int) -> DataFrame:
             yield _array_spans(pa.Table.from_batches(held), width)
 
     key = rows.schema["id"].dataType.simpleString()
-    sent = rows.mapInArrow(send, f"anchor long, right long, at int, stretch binary, id {key}, {DIGEST} long, first int, spans binary")
+    schema = f"anchor long, right long, at int, stretch binary, id {key}, {DIGEST} long, first int, spans binary"
+    sent = send_repeated(rows, anchors, 2 * size / (width - ANCHOR) + strings, send, schema)
     return sent.repartition(F.coalesce("anchor", DIGEST)).sortWithinPartitions("anchor", "right").mapInArrow(compare, f"id {key}, {DIGEST} long, spans binary")
 
 

@@ -3,11 +3,18 @@
 Counters stop at two.  Each task sends its sketch as the sorted places of counters
 that it raised, cut into segments; the segments are merged on the executors, and
 one bit per counter (raised twice or more) is sent to all of them.
+
+A sketch has at least three counters for each hash, so that under a tenth of the
+hashes that occur once pass it.  Where that takes more memory than a sketch may
+use, the hashes are split into ranges with a sketch each, and rows are read once
+for each range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +25,16 @@ from kiln.llm.spans import dropping_shuffles
 
 ROWS = 2
 SEGMENT_BITS = 22
-# Each row of counters takes 2**30 bits at most, 256 MB for both rows.  A corpus
-# with more hashes than that gets more false alarms, never a miss.
+# Each row of counters of one sketch takes 2**30 bits at most, 256 MB for both rows.
 MAX_BITS = 30
+COUNTERS = 3
 FLUSH = 1 << 22
 
 
-def row_bits(hashes: float) -> int:
-    """Size of a row of counters, as a power of two, for so many hashes: about three counters for each."""
-    return min(max(int(np.ceil(np.log2(max(3 * hashes, 2)) - 0.5)), 16), MAX_BITS)
+def sketch_sizes(hashes: float) -> tuple[int, int]:
+    """Size of a row of counters, as a power of two, and the number of sketches, for so many hashes."""
+    ranges = max(math.ceil(COUNTERS * hashes / (1 << MAX_BITS)), 1)
+    return min(max(math.ceil(math.log2(max(COUNTERS * hashes / ranges, 2))), min(16, MAX_BITS)), MAX_BITS), ranges
 
 
 def _places(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -47,32 +55,55 @@ def _task_sketch(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, int, byte
                 yield row, part, pack_places(own), pack_places(own[more[a:b]])
 
 
+def _inside(hashes: np.ndarray, part: int, parts: int) -> np.ndarray:
+    """Whether each hash belongs to a range; places follow from the upper bits, ranges from the lower ones."""
+    return (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(parts) == part
+
+
 class Repeated:
-    """The merged sketch."""
+    """The merged sketch of one range of hashes."""
 
-    def __init__(self, tables: np.ndarray, bits: int):
-        self.tables, self.bits = tables, bits
+    def __init__(self, tables: np.ndarray, bits: int, part: int, parts: int):
+        self.tables, self.bits, self.part, self.parts = tables, bits, part, parts
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether each hash may occur more than once."""
-        result = np.ones(len(hashes), bool)
+        """Whether each hash is in the range and may occur more than once."""
+        result = _inside(hashes, self.part, self.parts)
         for row in range(ROWS):
             places = _places(hashes, row, self.bits)
             result &= (self.tables[row][places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
         return result
 
 
-def count_repeats(rows: DataFrame, hashes_of, bits: int):
-    """Broadcast ``Repeated`` of all hashes that ``hashes_of`` (Arrow batches to hash arrays) makes of ``rows``."""
+Batches = Iterable[pa.RecordBatch]
+
+
+def send_repeated(rows: DataFrame, hashes_of: Callable[[Batches], Iterator[np.ndarray]], hashes: float, send: Callable[[Batches, Repeated], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``send`` makes of ``rows``, told by a sketch which hashes may occur more than once.
+
+    ``hashes_of`` makes the hashes to count of column ``text``, about ``hashes`` in
+    all.  ``send`` is called for each range of hashes; a hash passes in one of them.
+    """
+    bits, parts = sketch_sizes(hashes)
+
+    def part_of(part: int) -> DataFrame:
+        repeated = _count_repeats(rows.select("text"), hashes_of, bits, part, parts)
+        return rows.mapInArrow(lambda batches: send(batches, repeated.value), schema)
+
+    return reduce(DataFrame.unionAll, map(part_of, range(parts)))
+
+
+def _count_repeats(rows: DataFrame, hashes_of: Callable[[Batches], Iterator[np.ndarray]], bits: int, part: int, parts: int):
+    """Broadcast ``Repeated`` of the hashes of one range."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
             found = list(_task_sketch(np.concatenate(held), bits))
-            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["row", "part", "once", "more"])
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["row", "segment", "once", "more"])
 
         held: list[np.ndarray] = []
         for hashes in hashes_of(batches):
-            held.append(hashes)
+            held.append(hashes[_inside(hashes, part, parts)] if parts > 1 else hashes)
             if sum(map(len, held)) >= FLUSH:
                 yield flush()
                 held = []
@@ -81,15 +112,15 @@ def count_repeats(rows: DataFrame, hashes_of, bits: int):
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([key[0]], pa.int32()), pa.array([key[1]], pa.int32()), pa.array([np.packbits(more, bitorder="little").tobytes()])], names=["row", "part", "bits"])
+            return pa.RecordBatch.from_arrays([pa.array([key[0]], pa.int32()), pa.array([key[1]], pa.int32()), pa.array([np.packbits(more, bitorder="little").tobytes()])], names=["row", "segment", "bits"])
 
         key, once, more = None, None, None
         for batch in batches:
-            for row, part, first, again in zip(*(column.to_pylist() for column in batch.columns)):
-                if (row, part) != key:
+            for row, segment, first, again in zip(*(column.to_pylist() for column in batch.columns)):
+                if (row, segment) != key:
                     if key is not None:
                         yield result()
-                    key, once, more = (row, part), np.zeros(1 << min(bits, SEGMENT_BITS), bool), np.zeros(1 << min(bits, SEGMENT_BITS), bool)
+                    key, once, more = (row, segment), np.zeros(1 << min(bits, SEGMENT_BITS), bool), np.zeros(1 << min(bits, SEGMENT_BITS), bool)
                 places = unpack_places(first)
                 more[places[once[places]]] = True
                 more[unpack_places(again)] = True
@@ -97,14 +128,14 @@ def count_repeats(rows: DataFrame, hashes_of, bits: int):
         if key is not None:
             yield result()
 
-    parts = rows.mapInArrow(sketch, "row int, part int, once binary, more binary")
-    merged = parts.repartition("row", "part").sortWithinPartitions("row", "part").mapInArrow(merge, "row int, part int, bits binary")
+    raised = rows.mapInArrow(sketch, "row int, segment int, once binary, more binary")
+    merged = raised.repartition("row", "segment").sortWithinPartitions("row", "segment").mapInArrow(merge, "row int, segment int, bits binary")
     tables = np.zeros((ROWS, 1 << (bits - 3)), np.uint8)
     with dropping_shuffles(rows.sparkSession):
         found = merged.toArrow()
     for batch in found.to_batches():
-        for row, part, packed in zip(*batch.columns):
+        for row, segment, packed in zip(*batch.columns):
             own = np.frombuffer(packed.as_buffer(), np.uint8)
-            tables[row.as_py(), part.as_py() * len(own) : (part.as_py() + 1) * len(own)] = own
+            tables[row.as_py(), segment.as_py() * len(own) : (segment.as_py() + 1) * len(own)] = own
     found = batch = packed = own = None  # as large as the tables
-    return rows.sparkSession.sparkContext.broadcast(Repeated(tables, bits))
+    return rows.sparkSession.sparkContext.broadcast(Repeated(tables, bits, part, parts))

@@ -46,3 +46,14 @@ class Stretches:
 def byte_codes(seed: int) -> np.ndarray:
     """A random 64-bit number for each byte value."""
     return np.random.default_rng(seed).integers(0, 1 << 64, 256, np.uint64)
+
+
+def window_minima(values: np.ndarray, size: int) -> np.ndarray:
+    """Smallest of each ``size`` consecutive values."""
+    padded = np.full(-(-len(values) // size) * size, np.iinfo(values.dtype).max, values.dtype)
+    padded[: len(values)] = values
+    blocks = padded.reshape(-1, size)
+    forward = np.minimum.accumulate(blocks, 1).ravel()
+    backward = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
+    count = len(values) - size + 1
+    return np.minimum(backward[:count], forward[size - 1 : size - 1 + count])

@@ -1,9 +1,11 @@
 """Remove word passages that also occur in a document with a smaller id.
 
-Most word windows of a corpus occur once.  A count-min sketch of all windows finds
-those that may occur more often; only these are sent across the cluster and grouped
-exactly.  Within a task, a window is sent for its first document only: its other
-documents there are known to repeat it.
+Most word windows of a corpus occur once.  A count-min sketch finds those that may
+occur more often; only these are sent across the cluster and grouped exactly.  The
+sketch counts a window by its anchor, the seven words in it whose hash is lowest:
+neighbouring windows mostly share one, so it takes a quarter of the counters, and
+no window occurs more often than its anchor.  Within a task, a window is sent for
+its first document only: its other documents there are known to repeat it.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.llm.count_sketch import count_repeats, row_bits
-from kiln.llm.rolling import Stretches, byte_codes, mix
+from kiln.llm.count_sketch import Repeated, send_repeated
+from kiln.llm.rolling import Stretches, byte_codes, mix, window_minima
 from kiln.llm.spans import DIGEST, covered, cut_texts, pack, text_digest
 from kiln.llm.text_batches import WordText, blank_table, pieces, row_sums, text_bytes
 from kiln.session import ship_package
 from kiln.sources.tables import read_table
 
 WIDTH = 13
+# Words whose hash stands for a window in the sketch.
+ANCHOR = 7
 WORD_TABLE = blank_table(lower=False)
 NO_ID = np.iinfo(np.int64).max
 # Bytes of text for which one bucket of windows is made.
@@ -34,15 +38,34 @@ COLUMNS = ("hash", "check", "id", DIGEST, "at")
 KINDS = (np.uint64, np.uint32, np.int64, np.int64, np.int32)
 
 
-def window_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Two hashes, the text and the first word (counted in its text) of each window of ``width`` words."""
-    text = WordText(data, offsets, WORD_TABLE)
-    words = Stretches(byte_codes(1)[text.text]).hash(text.starts, text.ends())
-    counts = np.maximum(np.diff(text.rows) - width + 1, 0)
-    row = np.repeat(np.arange(len(counts)), counts)
-    at = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
-    first = text.rows[row] + at
-    return Stretches(words).hash(first, first + width), (Stretches(mix(words + np.uint64(1))).hash(first, first + width) >> np.uint64(32)).astype(np.uint32), row, at.astype(np.int32)
+class Windows:
+    """All windows of ``width`` words in a batch of texts.
+
+    ``row`` and ``at``: the text of each window, and its first word, counted in its text.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, width: int):
+        text = WordText(data, offsets, WORD_TABLE)
+        self.width = width
+        self.words = Stretches(byte_codes(1)[text.text]).hash(text.starts, text.ends())
+        counts = np.maximum(np.diff(text.rows) - width + 1, 0)
+        self.row = np.repeat(np.arange(len(counts)), counts)
+        at = np.arange(len(self.row)) - (np.cumsum(counts) - counts)[self.row]
+        self.first = text.rows[self.row] + at
+        self.at = at.astype(np.int32)
+
+    def anchors(self) -> np.ndarray:
+        """The lowest hash of a few consecutive words in each window; equal windows have equal anchors."""
+        if not len(self.row):
+            return np.empty(0, np.uint64)
+        size = min(ANCHOR, self.width)
+        start = np.arange(len(self.words) - size + 1)
+        return window_minima(Stretches(self.words).hash(start, start + size), self.width - size + 1)[self.first]
+
+    def hashes(self, pick: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two hashes of each window picked."""
+        first, stop = self.first[pick], self.first[pick] + self.width
+        return Stretches(self.words).hash(first, stop), (Stretches(mix(self.words + np.uint64(1))).hash(first, stop) >> np.uint64(32)).astype(np.uint32)
 
 
 def later(hash: np.ndarray, check: np.ndarray, id: np.ndarray) -> np.ndarray:
@@ -79,22 +102,25 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // BUCKET_BYTES, 1)
 
-    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in pieces(batches, "text", TEXT_BYTES):
-            yield window_hashes(*text_bytes(batch.column("text")), width)[0]
+            windows = Windows(*text_bytes(batch.column("text")), width)
+            found = windows.anchors()
+            # Neighbours with one anchor hold the same words; repeats within a text don't count.
+            yield found[np.diff(found, prepend=~found[:1]).astype(bool) | (np.diff(windows.row, prepend=-1) != 0)]
 
-    repeated = count_repeats(rows.select("text"), hashes, row_bits(size / 6))
     names = ["bucket", *COLUMNS, "own_id", "own_digest", "spans"]
     parts, hit_names = -(-buckets // 16), ["part", *COLUMNS[2:], "own_id", "own_digest", "spans"]
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterable[pa.RecordBatch], repeated: Repeated) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", TEXT_BYTES):
-            hash, check, row, at = window_hashes(*text_bytes(batch.column("text")), width)
-            maybe = np.flatnonzero(repeated.value(hash))
+            windows = Windows(*text_bytes(batch.column("text")), width)
+            maybe = np.flatnonzero(repeated(windows.anchors()))
             if not len(maybe):
                 continue
             ids, digests = batch.column("id").fill_null(NO_ID).to_numpy(), batch.column(DIGEST).fill_null(0).to_numpy()
-            values = [hash[maybe], check[maybe], ids[row[maybe]], digests[row[maybe]], at[maybe]]
+            row = windows.row[maybe]
+            values = [*windows.hashes(maybe), ids[row], digests[row], windows.at[maybe]]
             known = later(*values[:3])
             if known.any():
                 own = _span_rows(*(x[known] for x in values[2:]), width)
@@ -171,7 +197,8 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
             yield found()
 
     own = "own_id long, own_digest long, spans binary"
-    sent = rows.mapInArrow(send, f"bucket int, hash binary, check binary, id binary, digest binary, at binary, {own}")
+    # A text has about six bytes a word, and a new anchor every four words or so.
+    sent = send_repeated(rows, anchors, size / 24, send, f"bucket int, hash binary, check binary, id binary, digest binary, at binary, {own}")
     hits = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(group, f"part int, id binary, digest binary, at binary, {own}")
     return hits.repartition("part").sortWithinPartitions("part").mapInArrow(unpack, f"id long, {DIGEST} long, spans binary")
 

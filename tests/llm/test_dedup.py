@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from kiln.llm import byte_dedup, line_dedup, simhash, window_dedup
+from kiln.llm import byte_dedup, count_sketch, line_dedup, simhash, window_dedup
 from kiln.llm.components import components
+from kiln.llm.rolling import mix
 from kiln.llm.suffix_array import suffix_array
 from tests.llm.rows import SCHEMA, odd_documents, passage, table
 
@@ -32,7 +34,29 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(symbols).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_words_of_windows_seen_with_a_smaller_id_go(spark):
+def test_sketches_of_any_number_pass_few_single_hashes(spark, monkeypatch):
+    monkeypatch.setattr(count_sketch, "MAX_BITS", 14)
+    singles, twice = 20_000, 500
+    texts = spark.range(singles + 2 * twice).select((F.col("id") - F.when(F.col("id") >= singles + twice, twice).otherwise(0)).cast("string").alias("text")).repartition(5)
+
+    def hashes(batches):
+        for batch in batches:
+            yield mix(np.array(batch.column("text").to_pylist(), np.uint64))
+
+    def send(batches, repeated):
+        for batch in batches:
+            numbers = np.array(batch.column("text").to_pylist(), np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(numbers[repeated(mix(numbers))].astype(np.int64))], names=["n"])
+
+    assert count_sketch.sketch_sizes(singles + 2 * twice) == (14, 4)
+    found = Counter(row.n for row in count_sketch.send_repeated(texts, hashes, singles + 2 * twice, send, "n long").collect())
+    assert all(found[n] == 2 for n in range(singles, singles + twice))
+    assert sum(n < singles for n in found) < singles / 10 and max(found.values()) == 2
+
+
+@pytest.mark.parametrize("bits", [30, 12])
+def test_words_of_windows_seen_with_a_smaller_id_go(spark, monkeypatch, bits):
+    monkeypatch.setattr(count_sketch, "MAX_BITS", bits)
     rows = odd_documents()
     first: dict[tuple, int] = {}
     words = [WORD.findall(row[1] or "") for row in rows]
@@ -80,8 +104,9 @@ def test_strings_of_a_passage_in_many_texts_are_spread_over_tasks(spark, monkeyp
     assert max(Counter(row.part for row in found).values()) < len(found) / 2
 
 
-@pytest.mark.parametrize("most", [1 << 14, 3, 0])
-def test_bytes_of_strings_that_start_twice_go(spark, monkeypatch, most):
+@pytest.mark.parametrize("most,bits", [(1 << 14, 30), (3, 30), (0, 30), (3, 12)])
+def test_bytes_of_strings_that_start_twice_go(spark, monkeypatch, most, bits):
+    monkeypatch.setattr(count_sketch, "MAX_BITS", bits)
     monkeypatch.setattr(byte_dedup, "MAX_STRETCHES", most, raising=False)
     monkeypatch.setattr(byte_dedup, "SAMPLE", 1.0, raising=False)
     rows = odd_documents()
