@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
@@ -82,6 +83,13 @@ def list_array(matrix: np.ndarray, ok: np.ndarray, value_type: pa.DataType) -> p
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=pa.array(~ok))
 
 
+def bytes_array(matrix: np.ndarray, ok: np.ndarray) -> pa.Array:
+    """A binary column with row ``i`` = next row of ``matrix`` (uint8) where ``ok[i]``, else NULL."""
+    offsets = np.concatenate([[0], np.cumsum(np.where(ok, matrix.shape[1], 0))]).astype(np.int32)
+    rows = pa.Array.from_buffers(pa.binary(), len(ok), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(matrix, np.uint8))])
+    return pc.if_else(pa.array(ok), rows, pa.scalar(None, pa.binary()))
+
+
 def spread(values: np.ndarray, ok: np.ndarray, fill=None) -> list:
     """Python list with ``values`` at the true positions of ``ok`` and ``fill`` elsewhere."""
     out = [fill] * len(ok)

@@ -12,6 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.dates import utc_month
 from kiln.functions.hashing import md5_prefix_int, seeded_text
 from kiln.operators import logistic, metrics
 from kiln.operators.stages import LabelCaster, PixelScaler
@@ -169,6 +170,33 @@ def kfold_logistic_cv(spark: SparkSession, tables_dir: str, folds: int = 5) -> D
     return spark.createDataFrame(rows, "fold int, n_test bigint, accuracy double")
 
 
+def digit_monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well would ``lr_quick`` have read each month's scans, trained on what was known when the month began?
+
+    One row per UTC month in which a clean scan was captured.  It is tested on these
+    scans and trained on all that were both captured and loaded in earlier months, so
+    a scan that came late is not known before it came.  Without any such scan,
+    ``n_correct`` and ``accuracy`` are NULL.
+    """
+    scans = clean_digits(spark, tables_dir, columns=("image_id", "label", "pixels", "captured_at", "loaded_at"))
+    captured, loaded = (utc_month(F.col(name)) for name in ("captured_at", "loaded_at"))
+    data = scans.select("image_id", "label", "pixels", captured.alias("month"), F.greatest(captured, loaded).alias("known"))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = data.groupBy("month", "known").count().collect()  # months, not scans
+    rows = []
+    for month in sorted({row["month"] for row in counts}):
+        n_test = sum(row["count"] for row in counts if row["month"] == month)
+        n_train = sum(row["count"] for row in counts if row["known"] < month)
+        right = None
+        if n_train:
+            model = logistic.fit_logistic(with_features(data.where(F.col("known") < F.lit(month))), "lr_quick")
+            preds = logistic.predict(model, with_features(data.where(F.col("month") == F.lit(month))), keep=["label"])
+            right = preds.agg(F.sum(metrics.correct())).first()[0]
+        rows.append((month, n_train, n_test, right, None if right is None else right / n_test))
+    data.unpersist()
+    return spark.createDataFrame(rows, "month date, n_train bigint, n_test bigint, n_correct bigint, accuracy double")
+
+
 def noise_logistic_control(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """Negative control: ``lr_strong`` on seeded random features with independent labels.
 

@@ -27,6 +27,7 @@ from kiln.sources.tables import read_table
 TARGET = 128
 BACKBONE = "photo_backbone"
 POOL_BLOCKS = 8
+SEED = 12345
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,8 +148,8 @@ def backbone_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return photo_features(spark, tables_dir).where(F.col("error").isNull()).select("path", "label", "features")
 
 
-def _train_head(spark: SparkSession, examples: DataFrame, n_classes: int, run: str, epochs: int,
-                weights_path: str | None, tables_dir: str) -> tuple[network.DenseNet, DataFrame, list[tuple]]:
+def _train_photos(spark: SparkSession, examples: DataFrame, init: network.DenseNet, run: str, epochs: int,
+                  weights_path: str | None, tables_dir: str) -> tuple[network.DenseNet, DataFrame, list[tuple]]:
     """Train on four fifths, validate on the rest in batches of 32, and store weights and history.
 
     Batches of 32 features train in one task, which takes little memory; above 100,000
@@ -156,9 +157,9 @@ def _train_head(spark: SparkSession, examples: DataFrame, n_classes: int, run: s
     """
     parted = sampling.exact_split(examples, "path", sampling.DEFAULT_SEED, 0.8, "train", "val")
     parted = parted.persist(StorageLevel.MEMORY_AND_DISK)
-    train = network.TrainingData(parted.where(F.col("part") == "train"), "features", "label", width=32)
+    train = network.TrainingData(parted.where(F.col("part") == "train"), "features", "label", width=init.sizes[0])
     val = sampling.mini_batches(parted.where(F.col("part") == "val"), "path", 32).persist(StorageLevel.MEMORY_AND_DISK)
-    cfg = network.AveragedConfig(epochs=epochs, shards=1, shard_rows=network.SHARD_ROWS, batch_size=32, lr=0.001, seed=12345)
+    cfg = network.AveragedConfig(epochs=epochs, shards=1, shard_rows=network.SHARD_ROWS, batch_size=32, lr=0.001, seed=SEED)
     history = []
 
     def validate(epoch: int, net: network.DenseNet, train_loss: float) -> None:
@@ -168,14 +169,13 @@ def _train_head(spark: SparkSession, examples: DataFrame, n_classes: int, run: s
         val_loss, val_acc = batches.agg(F.avg("loss"), F.sum("right") / F.sum("n")).first()
         history.append((epoch, train_loss, val_loss, val_acc))
 
-    init = network.init_network([32, n_classes], cfg.seed)
-    head, _ = network.train_averaged(train, "path", init, cfg, on_epoch=validate)
+    net, _ = network.train_averaged(train, "path", init, cfg, on_epoch=validate)
     val.unpersist()
     target = weights_path or job_path(spark, "weights", run, source=tables_dir)
-    network.write_weights(network.weights_frame(spark, head, f"{run}_head"), target)
+    network.write_weights(network.weights_frame(spark, net, f"{run}_head" if len(init.kernels) == 1 else run), target)
     store_history(spark, run, history, tables_dir)
-    note(f"{run}: head weights written to {target}")
-    return head, parted, history
+    note(f"{run}: weights written to {target}")
+    return net, parted, history
 
 
 def _species_head(spark: SparkSession, tables_dir: str, feats: DataFrame, run: str, epochs: int, weights_path: str | None):
@@ -183,7 +183,7 @@ def _species_head(spark: SparkSession, tables_dir: str, feats: DataFrame, run: s
     species = read_species(spark, tables_dir)
     n_classes = int(species.agg(F.max("species_id")).first()[0]) + 1
     examples = feats.where(F.col("error").isNull()).join(species.select(F.col("species_id").alias("label")), "label", "left_semi")
-    return _train_head(spark, examples.select("path", "label", "features"), n_classes, run, epochs, weights_path, tables_dir)[:2]
+    return _train_photos(spark, examples.select("path", "label", "features"), network.init_network([32, n_classes], SEED), run, epochs, weights_path, tables_dir)[:2]
 
 
 def photo_head_train(spark: SparkSession, tables_dir: str, epochs: int = 10,
@@ -229,6 +229,32 @@ def plant_transfer_train(spark: SparkSession, tables_dir: str, epochs: int = 10,
     feats = photo_features(spark, tables_dir).where(F.col("error").isNull() & F.col("label").isNotNull())
     feats = feats.select("path", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     n_classes = int(feats.agg(F.max("label")).first()[0]) + 1
-    _, _, history = _train_head(spark, feats, n_classes, "plant_transfer_train", epochs, weights_path,
-                                  tables_dir)
+    init = network.init_network([32, n_classes], SEED)
+    _, _, history = _train_photos(spark, feats, init, "plant_transfer_train", epochs, weights_path, tables_dir)
     return spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, val_accuracy double")
+
+
+def _pooled_values(img: np.ndarray, _ctx) -> tuple:
+    return (block_mean(normalized_tensor(img), POOL_BLOCKS),)
+
+
+def photo_finetune_train(spark: SparkSession, tables_dir: str, epochs: int = 10, weights_path: str | None = None) -> DataFrame:
+    """Train the feature layer too, not only a new head: 192 pooled values, 32 ReLU units, one output per species.
+
+    The first layer starts from the stored backbone and the last one is new; photos,
+    split and training are those of ``photo_head_train``.  Predicts the validation
+    fifth, the lowest species id on ties; stores both layers and the metrics of all epochs.
+    """
+    ids = sorted(row[0] for row in read_species(spark, tables_dir).select("species_id").distinct().collect())
+    outputs = spark.createDataFrame(list(enumerate(ids)), "output int, species_id int")
+    pooled = photo_images(_files(spark, tables_dir), [T.StructField("features", T.ArrayType(T.DoubleType()))], _pooled_values)
+    examples = pooled.where(F.col("error").isNull()).withColumn("species_id", path_label()).join(outputs, "species_id")
+
+    backbone = network.read_network(read_table(spark, tables_dir, "net_weights"), BACKBONE)
+    head = network.init_network([backbone.sizes[-1], len(ids)], SEED)
+    init = network.DenseNet([*backbone.kernels, *head.kernels], [*backbone.biases, *head.biases])
+    net, parted, _ = _train_photos(spark, examples.select("path", F.col("output").alias("label"), "features"), init, "photo_finetune", epochs, weights_path, tables_dir)
+
+    scored = network.score(parted.where(F.col("part") == "val"), net, "features", ["path", "label"], outputs=("prediction",))
+    named = F.array(*map(F.lit, ids))
+    return scored.select("path", *(F.element_at(named, F.col(name) + 1).alias(name) for name in ("label", "prediction")))
