@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from kiln.operators import network
+from kiln.plans import archive_jobs
 
 
 def _numbers(spark, rows: int, width: int = 2):
@@ -49,3 +50,10 @@ def test_a_step_changes_weights_in_place():
     expected = network.AdamState.zeros(net.n_weights).step(net.flat(), network.loss_and_grad(net, x, y)[1] / 6)
     np.testing.assert_allclose(weights, expected, atol=1e-5)
     assert not zeros.any()
+
+
+def test_archive_training_moves_a_byte_a_pixel(spark, sf_tiny, tmp_path, monkeypatch):
+    kinds, train = [], network.train_averaged
+    monkeypatch.setattr(network, "train_averaged", lambda data, *rest: kinds.append(dict(data.df.dtypes)["pixels"]) or train(data, *rest))
+    archive_jobs.digit_mlp_dropout_archives(spark, sf_tiny, iterations=1, weights_path=str(tmp_path / "weights"))
+    assert kinds == ["binary"]
