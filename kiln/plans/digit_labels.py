@@ -13,7 +13,7 @@ from kiln.functions.pixels import unpack_bytes
 from kiln.operators import logistic
 from kiln.operators.sampling import DEFAULT_SEED
 from kiln.session import job_path
-from kiln.sources.digits import digit_examples, digit_label_ok, read_digits, with_features
+from kiln.sources.digits import digit_examples, digit_label_ok, in_small_parts, read_digits, with_features
 from kiln.sources.keyed_tables import store_keyed
 
 
@@ -24,7 +24,7 @@ def predicted_labels(scans: DataFrame, folds: int = 5) -> DataFrame:
     learns from the stored labels of all others.
     """
     fold = F.pmod(md5_prefix_int(seeded_text(DEFAULT_SEED, "image_id")), F.lit(folds)).cast("int")
-    data = scans.withColumn("fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
+    data = in_small_parts(scans, scans.count()).withColumn("fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
     found = []
     for own in range(folds):
         learned = data.where((F.col("fold") != own) & F.col("stored_label").isNotNull())

@@ -19,16 +19,22 @@ from kiln.operators.stages import LabelCaster, PixelScaler
 from kiln.operators.sampling import DEFAULT_SEED, hash_split, head_percent
 from kiln.plans.report import note, preview
 from kiln.session import job_path, path_exists, require_shared_path
-from kiln.sources.digits import clean_digits, read_digits, with_features
+from kiln.sources.digits import clean_digits, in_small_parts, read_digits, with_features
 from kiln.sources.synthetic import random_labeled
 
 
+def _training_digits(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Clean examples in parts small enough to train on."""
+    return in_small_parts(clean_digits(spark, tables_dir, **options), read_digits(spark, tables_dir).count())
+
+
 def _split_examples(spark: SparkSession, tables_dir: str, split: str | None,
                     head_pct: float | None = None) -> DataFrame:
     """Clean examples with their hash-split part; pixels stay compact bytes."""
-    examples = clean_digits(spark, tables_dir, split=split)
-    if head_pct is not None:
-        examples = head_percent(examples, "image_id", head_pct)
+    if head_pct is None:
+        examples = _training_digits(spark, tables_dir, split=split)
+    else:
+        examples = head_percent(clean_digits(spark, tables_dir, split=split), "image_id", head_pct)
     return hash_split(examples, "image_id", DEFAULT_SEED)
 
 
@@ -133,7 +139,7 @@ def writer_holdout_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     A writer's seeded md5 bucket decides for all their scans, so the accuracy tells how
     well the classifier reads people it has never seen.  Returns image_id, writer_id, label, prediction.
     """
-    examples = clean_digits(spark, tables_dir, columns=("image_id", "writer_id", "label", "pixels"))
+    examples = _training_digits(spark, tables_dir, columns=("image_id", "writer_id", "label", "pixels"))
     model, test, _ = _fit_and_hold_out(hash_split(examples, "writer_id", DEFAULT_SEED), "lr_quick")
     preds = logistic.predict(model, test, keep=["image_id", "writer_id", "label"])
     _report(preds)
@@ -157,7 +163,7 @@ def logistic_presets_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kfold_logistic_cv(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
     """Five-fold cross-validation of ``lr_quick`` on clean train rows, folds by seeded md5."""
-    examples = clean_digits(spark, tables_dir, split="train")
+    examples = _training_digits(spark, tables_dir, split="train")
     fold = F.pmod(md5_prefix_int(seeded_text(DEFAULT_SEED, "image_id")), F.lit(folds)).cast("int")
     data = examples.withColumn("fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
@@ -178,7 +184,7 @@ def digit_monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     a scan that came late is not known before it came.  Without any such scan,
     ``n_correct`` and ``accuracy`` are NULL.
     """
-    scans = clean_digits(spark, tables_dir, columns=("image_id", "label", "pixels", "captured_at", "loaded_at"))
+    scans = _training_digits(spark, tables_dir, columns=("image_id", "label", "pixels", "captured_at", "loaded_at"))
     captured, loaded = (utc_month(F.col(name)) for name in ("captured_at", "loaded_at"))
     data = scans.select("image_id", "label", "pixels", captured.alias("month"), F.greatest(captured, loaded).alias("known"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
