@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from kiln.operators import network
-from kiln.plans import archive_jobs
+from kiln.plans import archive_jobs, digit_training
 
 
 def _numbers(spark, rows: int, width: int = 2):
@@ -57,3 +57,10 @@ def test_archive_training_moves_a_byte_a_pixel(spark, sf_tiny, tmp_path, monkeyp
     monkeypatch.setattr(network, "train_averaged", lambda data, *rest: kinds.append(dict(data.df.dtypes)["pixels"]) or train(data, *rest))
     archive_jobs.digit_mlp_dropout_archives(spark, sf_tiny, iterations=1, weights_path=str(tmp_path / "weights"))
     assert kinds == ["binary"]
+
+
+def test_staged_training_moves_a_byte_a_pixel(spark, sf_tiny, tmp_path, monkeypatch):
+    kinds, train = [], network.train_averaged
+    monkeypatch.setattr(network, "train_averaged", lambda data, *rest: kinds.append(data.df.schema[data.input_col].dataType.typeName()) or train(data, *rest))
+    digit_training.digit_mlp_deep_staged(spark, sf_tiny, str(tmp_path / "model"), iterations=1)
+    assert kinds == ["binary"]
