@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from kiln.operators import network, sampling
 from kiln.plans.digit_training import AVERAGED, DIGIT_SIZES, GROWING, line_mlp_regressor
 from kiln.plans.photo_jobs import photo_head_train
 from kiln.plans.report import note
 from kiln.plans.training_records import read_history
-from kiln.session import job_path
+from kiln.session import job_path, ship_package
 from kiln.sources.digits import clean_digits
 from kiln.sources.tables import read_table
 
@@ -59,11 +61,20 @@ def mlp_checkpoint_resume(spark: SparkSession, tables_dir: str, state_path: str
     parted = sampling.hash_split(clean_digits(spark, tables_dir, split="train"), "image_id").persist(StorageLevel.MEMORY_AND_DISK)
     data = network.TrainingData(parted.where(F.col("part") == "train"), "pixels", "label", divisor=255.0)
     init = network.init_network(DIGIT_SIZES, AVERAGED.seed)
-    straight, _ = network.train_averaged(data, "image_id", init, AVERAGED)
-    net, moments, _ = network.train_averaged_state(data, "image_id", init, replace(AVERAGED, epochs=stop_after))
     target = state_path or job_path(spark, "states", "mlp_checkpoint_resume", source=tables_dir)
-    network.write_state(spark, target, net, moments, stop_after)
-    resumed = resume_averaged(data, "image_id", target, AVERAGED)
+
+    @inheritable_thread_target(spark)
+    def train_straight() -> network.DenseNet:
+        return network.train_averaged(data, "image_id", init, AVERAGED)[0]
+
+    ship_package(spark)  # once, before there are two threads
+    # Four shards keep four cores busy, so both runs train side by side.
+    with ThreadPoolExecutor(1) as other:
+        run = other.submit(train_straight)
+        net, moments, _ = network.train_averaged_state(data, "image_id", init, replace(AVERAGED, epochs=stop_after))
+        network.write_state(spark, target, net, moments, stop_after)
+        resumed = resume_averaged(data, "image_id", target, AVERAGED)
+        straight = run.result()
     parted.unpersist()
     scored = parted.where(F.col("part") == "test")
     for name, net, keep in (("straight", straight, ["image_id", "label", "pixels"]), ("resumed", resumed, ["image_id", "label", "straight"])):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -45,6 +46,15 @@ def test_resumed_training_equals_an_uninterrupted_one(spark, sf_small, tmp_path)
     assert np.mean(resumed.argmax(axis=1) == [r.label for r in rows]) >= 0.85
 
 
+def test_straight_and_stopped_runs_train_side_by_side(spark, sf_tiny, tmp_path, monkeypatch):
+    stored, seen = threading.Event(), []
+    train, write = network.train_averaged, network.write_state
+    monkeypatch.setattr(network, "write_state", lambda *args: write(*args) or stored.set())
+    monkeypatch.setattr(network, "train_averaged", lambda *args: seen.append(stored.wait(60)) or train(*args))
+    model_upkeep.mlp_checkpoint_resume(spark, sf_tiny, str(tmp_path / "state"))
+    assert seen == [True]
+
+
 def test_better_network_is_kept(spark, sf_small, tmp_path):
     path = str(tmp_path / "weights")
     rows = {r.model: r for r in model_upkeep.digit_model_refresh(spark, sf_small, path).collect()}
