@@ -1,8 +1,8 @@
 """Multinomial logistic regression presets on MLlib.
 
 MLlib fits on executors (gradients are tree-aggregated), so only the
-coefficient matrix reaches the Spark driver.  Features arrive as arrays of doubles
-and are converted to ML vectors at this boundary.
+coefficient matrix reaches the Spark driver.  Features arrive as ML vectors, or as
+arrays of doubles, which are converted at this boundary.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,20 +42,20 @@ def estimator(preset: str | LogisticPreset, features: str = "features", label: s
 
 
 def as_vectors(df: DataFrame, src: str = "features", dst: str = "features") -> DataFrame:
-    """Replace the array column ``src`` by an ML vector column ``dst``."""
-    return df.withColumn(dst, to_vector(F.col(src)))
+    """Set ``dst`` to the column ``src`` as ML vectors."""
+    return df.withColumn(dst, F.col(src) if isinstance(df.schema[src].dataType, VectorUDT) else to_vector(F.col(src)))
 
 
 def fit_logistic(train: DataFrame, preset: str | LogisticPreset = "lr_quick",
                  features: str = "features", label: str = "label") -> LogisticRegressionModel:
-    """Fit the preset on ``train`` (features as an array of doubles, integer label)."""
+    """Fit the preset on ``train`` (features as vectors or arrays of doubles, integer label)."""
     data = as_vectors(train.select(features, F.col(label).cast("double").alias(label)), features, features)
     return estimator(preset, features, label).fit(data)
 
 
 def predict(model: LogisticRegressionModel, df: DataFrame, features: str = "features",
             keep: list[str] | None = None) -> DataFrame:
-    """Append an integer ``prediction`` to ``df`` (features as an array of doubles)."""
+    """Append an integer ``prediction`` to ``df`` (features as vectors or arrays of doubles)."""
     keep = [c for c in df.columns if c != features] if keep is None else keep
     scored = model.transform(as_vectors(df.select(*keep, features), features, features))
     return scored.select(*keep, F.col("prediction").cast("int").alias("prediction"))

@@ -19,7 +19,7 @@ from kiln.operators.stages import LabelCaster, PixelScaler
 from kiln.operators.sampling import DEFAULT_SEED, hash_split, head_percent
 from kiln.plans.report import note, preview
 from kiln.session import job_path, path_exists, require_shared_path
-from kiln.sources.digits import clean_digits, in_small_parts, read_digits, with_features
+from kiln.sources.digits import clean_digits, in_small_parts, read_digits, with_vectors
 from kiln.sources.synthetic import random_labeled
 
 
@@ -47,7 +47,7 @@ def _fit_and_hold_out(parted: DataFrame, preset: str, featurize: bool = True):
     train = parted.where(F.col("part") == "train")
     test = parted.where(F.col("part") == "test")
     if featurize:
-        train, test = with_features(train), with_features(test)
+        train, test = with_vectors(train), with_vectors(test)
     model = logistic.fit_logistic(train, preset)
     return model, test, parted
 
@@ -129,7 +129,7 @@ def model_reload_score(spark: SparkSession, tables_dir: str, model_path: str | N
         if not path_exists(spark, path):
             digit_logistic_full(spark, tables_dir, path)
     model = logistic.load_model(require_shared_path(spark, path))
-    test = with_features(clean_digits(spark, tables_dir, split="test"))
+    test = with_vectors(clean_digits(spark, tables_dir, split="test"))
     return logistic.predict(model, test, keep=["image_id", "label"])
 
 
@@ -149,8 +149,8 @@ def writer_holdout_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logistic_presets_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out accuracy of the three logistic presets on one clean train-split division."""
     parted = _split_examples(spark, tables_dir, "train").persist(StorageLevel.MEMORY_AND_DISK)
-    train = with_features(parted.where(F.col("part") == "train"))
-    test = with_features(parted.where(F.col("part") == "test"))
+    train = with_vectors(parted.where(F.col("part") == "train"))
+    test = with_vectors(parted.where(F.col("part") == "test"))
     rows = []
     for name in ("lr_strong", "lr_full", "lr_quick"):
         model = logistic.fit_logistic(train, name)
@@ -168,8 +168,8 @@ def kfold_logistic_cv(spark: SparkSession, tables_dir: str, folds: int = 5) -> D
     data = examples.withColumn("fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     for f in range(folds):
-        model = logistic.fit_logistic(with_features(data.where(F.col("fold") != f)), "lr_quick")
-        preds = logistic.predict(model, with_features(data.where(F.col("fold") == f)), keep=["image_id", "label"])
+        model = logistic.fit_logistic(with_vectors(data.where(F.col("fold") != f)), "lr_quick")
+        preds = logistic.predict(model, with_vectors(data.where(F.col("fold") == f)), keep=["image_id", "label"])
         agg = preds.agg(F.count("*").alias("n"), F.avg(metrics.correct().cast("double")).alias("a")).first()
         rows.append((f, int(agg["n"]), float(agg["a"]) if agg["a"] is not None else None))
     data.unpersist()
@@ -195,8 +195,8 @@ def digit_monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
         n_train = sum(row["count"] for row in counts if row["known"] < month)
         right = None
         if n_train:
-            model = logistic.fit_logistic(with_features(data.where(F.col("known") < F.lit(month))), "lr_quick")
-            preds = logistic.predict(model, with_features(data.where(F.col("month") == F.lit(month))), keep=["label"])
+            model = logistic.fit_logistic(with_vectors(data.where(F.col("known") < F.lit(month))), "lr_quick")
+            preds = logistic.predict(model, with_vectors(data.where(F.col("month") == F.lit(month))), keep=["label"])
             right = preds.agg(F.sum(metrics.correct())).first()[0]
         rows.append((month, n_train, n_test, right, None if right is None else right / n_test))
     data.unpersist()
