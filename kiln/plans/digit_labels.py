@@ -13,7 +13,7 @@ from kiln.functions.pixels import unpack_bytes
 from kiln.operators import logistic
 from kiln.operators.sampling import DEFAULT_SEED
 from kiln.session import job_path
-from kiln.sources.digits import digit_examples, digit_label_ok, in_small_parts, read_digits, with_features
+from kiln.sources.digits import digit_examples, digit_label_ok, in_small_parts, read_digits, with_vectors
 from kiln.sources.keyed_tables import store_keyed
 
 
@@ -28,8 +28,8 @@ def predicted_labels(scans: DataFrame, folds: int = 5) -> DataFrame:
     found = []
     for own in range(folds):
         learned = data.where((F.col("fold") != own) & F.col("stored_label").isNotNull())
-        model = logistic.fit_logistic(with_features(learned), "lr_quick", label="stored_label")
-        found.append(logistic.predict(model, with_features(data.where(F.col("fold") == own)), keep=["image_id", "stored_label"]))
+        model = logistic.fit_logistic(with_vectors(learned), "lr_quick", label="stored_label")
+        found.append(logistic.predict(model, with_vectors(data.where(F.col("fold") == own)), keep=["image_id", "stored_label"]))
     data.unpersist()
     return reduce(DataFrame.unionAll, found)
 
