@@ -52,6 +52,22 @@ def test_a_step_changes_weights_in_place():
     assert not zeros.any()
 
 
+def test_a_step_is_taken_in_small_parts(monkeypatch):
+    net = network.init_network([50, 4, 3], 1)
+    x, y = np.random.default_rng(1).random((6, 50)), np.array([0, 1, 2, 0, 1, 2])
+    expected = network.AdamState.zeros(net.n_weights).step(net.flat(), network.loss_and_grad(net, x, y)[1] / 6)
+    sizes, apply = [], network.AdamState.apply
+    monkeypatch.setattr(network, "ADAM_PART", 40)
+    monkeypatch.setattr(network.AdamState, "apply", lambda self, w, *rest: sizes.append(w.size) or apply(self, w, *rest))
+    zeros = np.zeros(net.n_weights)
+    run = network._ShardRun(0, {"net": net, "m": zeros, "v": zeros, "t": 0}, network.InputSpec("x", "y", 50, None, "softmax"),
+                            network.AveragedConfig(batch_size=6))
+    run.begin(1)
+    run.add(x.astype(np.float32), y)
+    assert max(sizes) == 40 and sum(sizes) == net.n_weights
+    np.testing.assert_allclose(run.w, expected, atol=1e-5)
+
+
 def test_archive_training_moves_a_byte_a_pixel(spark, sf_tiny, tmp_path, monkeypatch):
     kinds, train = [], network.train_averaged
     monkeypatch.setattr(network, "train_averaged", lambda data, *rest: kinds.append(dict(data.df.dtypes)["pixels"]) or train(data, *rest))
