@@ -37,6 +37,16 @@ def test_a_growing_training_adds_shards_early(spark, monkeypatch):
     assert seen[0].select("source").distinct().count() == 6
 
 
+def test_the_place_of_a_row_in_an_epoch_is_computed_once(spark, monkeypatch, capsys):
+    seen = _captured(monkeypatch)
+    data = network.TrainingData(_numbers(spark, 400), "x", "y", width=2)
+    network.train_averaged(data, "id", network.init_network([2, 3, 2], 1), network.AveragedConfig(epochs=1))
+    capsys.readouterr()
+    seen[0].explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [_shard" in line]
+    assert sorts and not any("md5" in line for line in sorts)
+
+
 def test_a_step_changes_weights_in_place():
     net = network.init_network([5, 4, 3], 1)
     x, y = np.random.default_rng(1).random((6, 5)), np.array([0, 1, 2, 0, 1, 2])
